@@ -7,6 +7,15 @@ streaming refreshes around them.  Everything is expressed with the public
 DataFrame API so that Catalyst plans it and the work scales with the cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from runlens.session import DEFAULT_AS_OF, as_timestamp, use_utc
 
+# Python code that runs inside tasks (the JSON printer, per-partition
+# summaries) is shipped by value with each job, so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["DEFAULT_AS_OF", "as_timestamp", "use_utc"]

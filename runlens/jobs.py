@@ -10,8 +10,10 @@ ingestion, streaming) work below the shared folder named by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runlens.plans import reports
+from runlens.functions import columns as C
+from runlens.plans import checks, fetches, monitoring, reports
 from runlens.session import DEFAULT_AS_OF, use_utc
 from runlens.sources import logs
 
@@ -65,3 +67,306 @@ def run_overview_bounded_history(spark: SparkSession, data_dir: str, as_of=DEFAU
     init, execs = _logs(spark, data_dir)
     return reports.run_overview(init, execs, as_of, batch_id, max_history=k).select(
         "Id", "Status", "MoreRecentSuccessfulFetchDates", "PipelineDuration", "SurrogateKey")
+
+
+# --- summaries of the run overview -----------------------------------------
+
+def _runs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    init, execs = _logs(spark, data_dir)
+    return reports.latest_runs(init, execs, as_of)
+
+
+def lost_runs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Runs whose overview status is lost, with their last report."""
+    return monitoring.lost_runs(_runs(spark, data_dir, as_of), as_of)
+
+
+def feed_status_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Runs per overview status for each feed version."""
+    return monitoring.feed_status_counts(_runs(spark, data_dir, as_of))
+
+
+def daily_run_outcomes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Runs per overview status for each feed and day."""
+    return monitoring.daily_run_outcomes(_runs(spark, data_dir, as_of))
+
+
+def run_duration_percentiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Exact run-duration percentiles per feed version (succeeded or failed runs)."""
+    return monitoring.run_duration_percentiles(_runs(spark, data_dir, as_of))
+
+
+def version_outcomes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """First and last run and failure rate of each feed version."""
+    return monitoring.version_outcomes(_runs(spark, data_dir, as_of))
+
+
+def top_failing_feeds(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    """The k feeds with most failed runs."""
+    return monitoring.top_failing_feeds(_runs(spark, data_dir, as_of), k)
+
+
+def duration_outliers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Runs with a robust z-score of their duration above 3.5 within their feed version."""
+    return monitoring.duration_outliers(_runs(spark, data_dir, as_of))
+
+
+def instance_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Runs, successes and the newest run's status per feed instance."""
+    return monitoring.instance_history(_runs(spark, data_dir, as_of))
+
+
+def status_changes_between(spark: SparkSession, data_dir: str, as_of_1="2026-08-29T23:50:00",
+                           as_of_2=DEFAULT_AS_OF) -> DataFrame:
+    """Runs whose overview status differs between two evaluation times."""
+    return monitoring.status_changes_between(_runs(spark, data_dir, as_of_2), as_of_1, as_of_2)
+
+
+def date_refetch_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Successful fetches of each date of each feed version."""
+    return fetches.date_refetch_counts(_runs(spark, data_dir, as_of))
+
+
+def fetch_date_coverage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Maximal runs of consecutive dates fetched successfully, per feed."""
+    return fetches.fetch_date_coverage(_runs(spark, data_dir, as_of))
+
+
+def missing_fetch_dates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Dates in a feed's range that no successful run fetched."""
+    return fetches.missing_fetch_dates(_runs(spark, data_dir, as_of))
+
+
+def superseded_runs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Runs whose every date was fetched again by a newer successful run."""
+    return fetches.superseded_runs(_runs(spark, data_dir, as_of))
+
+
+def concurrent_run_peaks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Largest number of simultaneously active runs per feed."""
+    return fetches.concurrent_run_peaks(_runs(spark, data_dir, as_of))
+
+
+def runs_per_day_interval(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Runs, failures and lost runs per time-of-day band."""
+    runs = _runs(spark, data_dir, as_of)
+    return fetches.runs_per_day_interval(runs, logs.read_seed_table(spark, data_dir, "day_intervals"))
+
+
+# --- audits of the raw logs --------------------------------------------------
+
+def failed_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed step report of runs with a header, for triage."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.failed_runs_report(reports.event_log(init, execs))
+
+
+def reversed_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Init headers with a reversed fetch range."""
+    use_utc(spark)
+    return monitoring.reversed_date_ranges(logs.read_init_log(spark, data_dir))
+
+
+def header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose init rows disagree on name, version or dates."""
+    use_utc(spark)
+    return monitoring.header_conflicts(logs.read_init_log(spark, data_dir))
+
+
+def orphan_exec_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exec-log runs without any init report."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.orphan_exec_runs(init, execs)
+
+
+def renamed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exec reports whose name differs from their run's header name."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.renamed_runs(execs, reports.run_headers(init))
+
+
+def duplicate_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact and re-sent duplicate deliveries per log."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.duplicate_log_rows(init, "init").unionByName(monitoring.duplicate_log_rows(execs, "exec"))
+
+
+def future_dated_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Reports stamped after the evaluation time."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.future_dated_events(monitoring.both_logs(init, execs), as_of)
+
+
+def late_rows_report(spark: SparkSession, data_dir: str, threshold_s: int = 3600) -> DataFrame:
+    """Rows stored long after they were written, per log and day."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.late_rows_report(monitoring.both_logs(init, execs), threshold_s)
+
+
+def ingestion_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact storage-lag percentiles per log and day."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.ingestion_lag_stats(monitoring.both_logs(init, execs))
+
+
+def hourly_log_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, runs and late rows per log and storage hour."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.hourly_log_volume(monitoring.both_logs(init, execs))
+
+
+def unknown_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and runs per status value outside start/success/fail."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.unknown_statuses(monitoring.both_logs(init, execs))
+
+
+def null_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with NULL required fields, naming the fields."""
+    init, execs = _logs(spark, data_dir)
+    init_req = ["Id", "Name", "Version", "StartDate", "EndDate", "CurrentDateTime", "Event",
+                "Event.Name", "Event.StartDateTime", "Event.Status"]
+    exec_req = ["Id", "Name", "CurrentDateTime", "EndDate", "Event", "Event.Name",
+                "Event.StartDateTime", "Event.Status"]
+    return (monitoring.null_required_fields(init, "init", init_req)
+            .unionByName(monitoring.null_required_fields(execs, "exec", exec_req)))
+
+
+def duplicate_run_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ids carried by more than one row of a log."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.duplicate_run_ids(monitoring.both_logs(init, execs))
+
+
+def forbidden_name_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Init rows with the forbidden feed name."""
+    use_utc(spark)
+    return monitoring.forbidden_name_rows(logs.read_init_log(spark, data_dir))
+
+
+def overlapping_step_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished step reports of a run that overlap or touch the next one."""
+    use_utc(spark)
+    return monitoring.overlapping_step_ranges(logs.read_exec_log(spark, data_dir))
+
+
+# --- step statistics ---------------------------------------------------------
+
+def step_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact duration statistics per feed and step."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.step_duration_stats(monitoring.step_attempts(monitoring.both_logs(init, execs, True)))
+
+
+def approx_step_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate duration quantiles per feed and step of the exec log."""
+    use_utc(spark)
+    execs = monitoring.flat_reports(logs.read_exec_log(spark, data_dir), "exec", True)
+    return monitoring.approx_step_duration_quantiles(monitoring.step_attempts(execs))
+
+
+def step_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps attempted more than once within a run."""
+    use_utc(spark)
+    return monitoring.step_retries(monitoring.flat_reports(logs.read_exec_log(spark, data_dir), "exec"))
+
+
+def stuck_steps(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, timeout_s: int = 3600) -> DataFrame:
+    """Started steps without an outcome after the timeout."""
+    use_utc(spark)
+    execs = monitoring.flat_reports(logs.read_exec_log(spark, data_dir), "exec")
+    return monitoring.stuck_steps(execs, as_of, timeout_s)
+
+
+def step_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of consecutive (step, outcome) pairs within runs."""
+    use_utc(spark)
+    return monitoring.step_transition_counts(logs.read_exec_log(spark, data_dir))
+
+
+def traceback_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures grouped by their last traceback line."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.traceback_signatures(monitoring.both_logs(init, execs, True))
+
+
+def details_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level keys and value types of the details documents."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.details_key_profile(monitoring.both_logs(init, execs))
+
+
+def loaded_row_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded per feed and end date from the final steps' details."""
+    use_utc(spark)
+    return monitoring.loaded_row_totals(logs.read_exec_log(spark, data_dir))
+
+
+def approx_distinct_runs_per_feed_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct runs per feed and day of the exec log."""
+    use_utc(spark)
+    execs = monitoring.flat_reports(logs.read_exec_log(spark, data_dir), "exec")
+    return monitoring.approx_distinct_runs_per_feed_day(execs)
+
+
+def approx_failure_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feeds with the most failure reports, from a bounded-memory summary."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.failure_heavy_hitters(monitoring.both_logs(init, execs))
+
+
+def approx_ingestion_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate storage-lag quantiles per log and hour."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.approx_ingestion_lag_quantiles(monitoring.both_logs(init, execs))
+
+
+# --- checks and seeds --------------------------------------------------------
+
+def check_init_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure count of every declared init-log test, in one scan."""
+    use_utc(spark)
+    return checks.check_init_log(logs.read_init_log(spark, data_dir))
+
+
+def check_exec_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure count of every declared exec-log test, in one scan."""
+    use_utc(spark)
+    return checks.check_exec_log(logs.read_exec_log(spark, data_dir))
+
+
+def check_day_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed tests of the time-of-day bands."""
+    return checks.check_day_intervals(logs.read_seed_table(spark, data_dir, "day_intervals"))
+
+
+def check_job_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed tests of the salary table."""
+    return checks.check_job_salary(logs.read_seed_table(spark, data_dir, "job_salary"))
+
+
+def log_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Freshness grade of each log."""
+    init, execs = _logs(spark, data_dir)
+    return checks.log_freshness(init, execs, as_of)
+
+
+def load_day_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-of-day bands with seconds since midnight."""
+    return fetches.load_day_intervals(logs.read_seed_table(spark, data_dir, "day_intervals"))
+
+
+def load_job_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salary seed with typed columns."""
+    return checks.load_job_salary(logs.read_seed_table(spark, data_dir, "job_salary"))
+
+
+def default_date_bounds(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The declared default dates and text relative to the evaluation time.
+
+    The row depends only on ``as_of``; the init log is read with a count so
+    that the row is produced even for an empty log.
+    """
+    use_utc(spark)
+    one_row = logs.read_init_log(spark, data_dir).agg(F.count(F.lit(1)).alias("__n"))
+    return one_row.select(*C.default_bounds(as_of))
