@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens import schemas
 from runlens.functions import columns as C
-from runlens.plans import checks, fetches, monitoring, reports
-from runlens.session import DEFAULT_AS_OF, use_utc
-from runlens.sources import logs
+from runlens.plans import checks, fetches, monitoring, publish, reports
+from runlens.session import DEFAULT_AS_OF, new_work_dir, use_utc
+from runlens.sources import landing, logs
+from runlens.sources import tables as TB
+from runlens.streaming import ingest as stream_ingest
+from runlens.streaming import reports as stream_reports
 
 
 def _logs(spark: SparkSession, data_dir: str):
@@ -370,3 +374,153 @@ def default_date_bounds(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     use_utc(spark)
     one_row = logs.read_init_log(spark, data_dir).agg(F.count(F.lit(1)).alias("__n"))
     return one_row.select(*C.default_bounds(as_of))
+
+
+# --- landing, sinks and the scheduled build ----------------------------------
+
+def _exact_glob(path: str) -> str:
+    """A glob matching exactly ``path``, so a single-file table can feed a file stream."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _store(spark: SparkSession, data_dir: str, label: str) -> TB.LogStore:
+    """A log store over the folder's logs, appending below a fresh shared work folder."""
+    return TB.LogStore(spark, new_work_dir(spark, label), schemas.LOG_SCHEMAS,
+                       base={"init": logs.table_path(data_dir, "init_log"),
+                             "exec": logs.table_path(data_dir, "exec_log")})
+
+
+def typed_landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing text records converted to typed values without a zone shift."""
+    use_utc(spark)
+    return landing.typed_records(logs.read_landing(spark, data_dir))
+
+
+def quarantine_landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid landing records with the first rule they break, stored as a quarantine table."""
+    use_utc(spark)
+    bad = landing.quarantine(logs.read_landing(spark, data_dir))
+    root = new_work_dir(spark, "quarantine")
+    TB.publish_table(bad, root, "quarantine_landing_records",
+                     "Landing records rejected by validation, with the first broken rule.")
+    return spark.table("quarantine_landing_records")
+
+
+def append_log_batches(spark: SparkSession, data_dir: str, ingested_at=None) -> DataFrame:
+    """Append the valid landing batches to their logs, all or nothing per batch."""
+    use_utc(spark)
+    store = _store(spark, data_dir, "append")
+    verdicts = publish.append_batches(store, logs.read_landing(spark, data_dir), "batch-run", ingested_at)
+    return verdicts
+
+
+def ensure_log_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the two logs with their declared schema where absent; report their row counts."""
+    use_utc(spark)
+    out = None
+    for name, schema in (("init_log", schemas.INIT_LOG), ("exec_log", schemas.EXEC_LOG)):
+        path = logs.table_path(data_dir, name)
+        created = TB.ensure_log_table(spark, path, schema)
+        part = (logs.read_log(spark, path, schema).agg(F.count(F.lit(1)).alias("row_count"))
+                .select(F.lit(name).alias("log"), F.lit(created).alias("created"), "row_count"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _compact(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    use_utc(spark)
+    compacted = publish.compact_log(logs.read_log(spark, logs.table_path(data_dir, name), schema))
+    root = new_work_dir(spark, f"compact-{name}")
+    TB.publish_table(compacted.select("StructField", "timestamp"), root, name,
+                     "Log without duplicate deliveries; earliest storage time kept.")
+    return publish.flatten_log(spark.table(name))
+
+
+def compact_exec_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the exec log without duplicate deliveries and return its rows, flattened."""
+    return _compact(spark, data_dir, "exec_log", schemas.EXEC_LOG)
+
+
+def compact_init_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the init log without duplicate deliveries and return its rows, flattened."""
+    return _compact(spark, data_dir, "init_log", schemas.INIT_LOG)
+
+
+def build_status_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                         batch_id: int = 0) -> DataFrame:
+    """The scheduled build: checks, staging views, event table and the three reports."""
+    init, execs = _logs(spark, data_dir)
+    return publish.build_status_reports(
+        spark, init, execs, logs.read_seed_table(spark, data_dir, "day_intervals"),
+        logs.read_seed_table(spark, data_dir, "job_salary"), new_work_dir(spark, "build"), as_of, batch_id)
+
+
+def gated_publish_run_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Publish the run overview only when its gate checks pass."""
+    init, execs = _logs(spark, data_dir)
+    return publish.gated_publish(reports.run_overview(init, execs, as_of), new_work_dir(spark, "gate"),
+                                 "run_overview", publish.overview_gate)
+
+
+def upsert_run_overview(spark: SparkSession, data_dir: str, as_of="2026-09-01T00:00:00",
+                        ingested_at=None) -> DataFrame:
+    """Merge the accepted landing reports into a stored overview, touching only affected runs."""
+    init, execs = _logs(spark, data_dir)
+    root = new_work_dir(spark, "upsert")
+    TB.publish_table(reports.run_overview(init, execs, as_of), root, "run_overview_stored")
+    stored = spark.table("run_overview_stored")
+    store = TB.LogStore(spark, f"{root}/new", schemas.LOG_SCHEMAS)
+    publish.append_batches(store, logs.read_landing(spark, data_dir), "landing", ingested_at)
+    merged = publish.upsert_run_overview(stored, init, execs, store.read("init"), store.read("exec"), as_of)
+    TB.publish_table(merged.drop("change"), root, "run_overview_stored")
+    return merged.select("Id", "Status", "PipelineDuration", "change")
+
+
+# --- streaming ---------------------------------------------------------------
+
+def _streamed_logs(spark: SparkSession, data_dir: str):
+    use_utc(spark)
+    store = new_work_dir(spark, "stream")
+    stream_reports.run_until_caught_up(spark, _exact_glob(logs.table_path(data_dir, "init_log")),
+                                       _exact_glob(logs.table_path(data_dir, "exec_log")), store)
+    return stream_reports.summary_logs(spark, store)
+
+
+def stream_run_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The run overview kept by the log streams, read at ``as_of``."""
+    init, execs = _streamed_logs(spark, data_dir)
+    return reports.run_overview(init, execs, as_of).select("Id", "Status", "PipelineDuration")
+
+
+def stream_instance_status(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The instance status kept by the log streams, read at ``as_of``."""
+    init, execs = _streamed_logs(spark, data_dir)
+    return reports.instance_status(reports.event_log(init, execs), as_of, nested=False)
+
+
+def stream_step_matrix(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The step matrix kept by the log streams, read at ``as_of``."""
+    init, execs = _streamed_logs(spark, data_dir)
+    return reports.step_matrix(reports.event_log(init, execs), as_of).select(
+        "Id", "Name", "ErrorMessage", *schemas.MATRIX_STEPS)
+
+
+def stream_ingest_landing(spark: SparkSession, data_dir: str, ingested_at=None) -> DataFrame:
+    """Stream the landing table into the logs; rows and appended batches per log afterwards."""
+    use_utc(spark)
+    store = _store(spark, data_dir, "ingest")
+    query = stream_ingest.start_ingest(spark, _exact_glob(logs.table_path(data_dir, "log_landing")), store,
+                                       f"{store.root}/_checkpoint", {"availableNow": True},
+                                       ingested_at=ingested_at)
+    query.awaitTermination()
+    batches = store.ledger().groupBy(F.col("target_log").alias("log")).agg(
+        F.count(F.lit(1)).alias("batches_appended"))
+    out = None
+    for kind in ("init", "exec"):
+        part = (store.read(kind).agg(F.count(F.lit(1)).alias("rows_after"))
+                .select(F.lit(kind).alias("log"), "rows_after"))
+        out = part if out is None else out.unionByName(part)
+    return (out.join(batches, "log", "left")
+            .select("log", "rows_after", F.coalesce(F.col("batches_appended"), F.lit(0)).cast("long")
+                    .alias("batches_appended")))

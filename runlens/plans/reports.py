@@ -183,6 +183,25 @@ def history_order() -> list:
     return [F.col("CurrentDateTime").desc_nulls_last(), F.col("Id").desc_nulls_last()]
 
 
+def overview_columns(runs: DataFrame, batch_id: int = 0) -> DataFrame:
+    """The run overview's derived columns (title, JSON value, row counts, keys) of latest runs."""
+    return (runs
+            .withColumn("Title", C.run_title("Id", "StartDate"))
+            .withColumn("JsonValue", J.json_scalar("Details", "$.JsonKey"))
+            .withColumn("RowCounts", J.json_text("ExecDetails"))
+            .withColumn("parse_id", C.extract_id("Name"))
+            .withColumn("CloudRunId", C.batch_id_column(batch_id))
+            .withColumn("SurrogateKey", C.surrogate_key("Id", "Version")))
+
+
+def with_history(overview: DataFrame, max_history: int | None = None) -> DataFrame:
+    """Add ``MoreRecentSuccessfulFetchDates`` to overview rows (newest first per feed version)."""
+    fetched = F.struct(C.date_range("StartDate", "EndDate", F.col("Status") == "success")
+                       .alias("SuccessfulFetchDates"))
+    return R.collect_newer(overview, ["Name", "Version"], history_order(), fetched,
+                           "MoreRecentSuccessfulFetchDates", max_history)
+
+
 def run_overview(init_log: DataFrame, exec_log: DataFrame, as_of, batch_id: int = 0,
                  terminal: str = "LAST_EVENT", timeout_s: int = 300,
                  max_history: int | None = None) -> DataFrame:
@@ -194,15 +213,5 @@ def run_overview(init_log: DataFrame, exec_log: DataFrame, as_of, batch_id: int
     feed version; ``max_history=k`` keeps the k nearest newer runs.
     """
     runs = latest_runs(init_log, exec_log, as_of, terminal, timeout_s)
-    fetched = F.struct(C.date_range("StartDate", "EndDate", F.col("Status") == "success")
-                       .alias("SuccessfulFetchDates"))
-    with_history = R.collect_newer(runs, ["Name", "Version"], history_order(), fetched,
-                                   "MoreRecentSuccessfulFetchDates", max_history)
-    out = (with_history
-           .withColumn("Title", C.run_title("Id", "StartDate"))
-           .withColumn("JsonValue", J.json_scalar("Details", "$.JsonKey"))
-           .withColumn("RowCounts", J.json_text("ExecDetails"))
-           .withColumn("parse_id", C.extract_id("Name"))
-           .withColumn("CloudRunId", C.batch_id_column(batch_id))
-           .withColumn("SurrogateKey", C.surrogate_key("Id", "Version")))
+    out = with_history(overview_columns(runs, batch_id), max_history)
     return out.select(*RUN_OVERVIEW_COLUMNS)
