@@ -17,14 +17,17 @@ def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
-def newest_first(start="Event.StartDateTime", end="Event.EndDateTime") -> list[Column]:
+def newest_first(start="Event.StartDateTime", end="Event.EndDateTime", tiebreak=()) -> list[Column]:
     """"Newest report" order: start descending, then end descending, NULLs last.
 
-    A finished report beats an open one with the same start.
+    A finished report beats an open one with the same start.  ``tiebreak``
+    columns (descending, NULLs last) make the choice among reports with equal
+    times deterministic.
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return [s.desc_nulls_last(), e.desc_nulls_last()]
+    extra = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in tiebreak]
+    return [s.desc_nulls_last(), e.desc_nulls_last(), *extra]
 
 
 def _top_per_key(df: DataFrame, keys: Sequence, order: Sequence[Column], fn) -> DataFrame:

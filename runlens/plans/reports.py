@@ -23,6 +23,10 @@ from runlens.schemas import MATRIX_STEPS
 
 HEADER_COLUMNS = ["Id", "CurrentDatetime", "ExecutionName", "Version", "StartDate", "EndDate"]
 
+# Reports with equal start and end times are ordered by these fields (descending),
+# so that the choice of "newest report" does not depend on partitioning.
+EVENT_TIEBREAK = ["Event.Status", "Event.Traceback", "Name", "Details"]
+
 
 def run_headers(init_log: DataFrame) -> DataFrame:
     """One header per run: the run's earliest init report, flattened.
@@ -81,10 +85,11 @@ def step_matrix(events: DataFrame, as_of, steps=MATRIX_STEPS, timeout_s: int = 6
     report's end (or ``as_of`` while open).  Both are computed over all of a
     run's reports before the newest report per step is kept.
     """
-    newest = R.newest_first()
+    newest = R.newest_first(tiebreak=EVENT_TIEBREAK)
     by_run = Window.partitionBy("Id")
     w_newest = by_run.orderBy(*newest).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    w_end = by_run.orderBy(F.col("Event.EndDateTime").desc_nulls_last()).rowsBetween(
+    w_end = by_run.orderBy(F.col("Event.EndDateTime").desc_nulls_last(),
+                           F.col("Event.Name").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     w_step = Window.partitionBy("Id", F.col("Event.Name")).orderBy(*newest)
     staged = (events
@@ -118,7 +123,7 @@ def instance_status(events: DataFrame, as_of, terminal: str = "FINAL_EVENT", sta
     map-side) joined back null-safely, instead of a window over the
     instance, so that one busy instance is never sorted in a single task.
     """
-    newest = R.latest_per_key(events, ["Id"])
+    newest = R.latest_per_key(events, ["Id"], R.newest_first(tiebreak=EVENT_TIEBREAK))
     inst_max = (events.groupBy("Name", "Version", "EndDate")
                 .agg(F.max("CurrentDatetime").alias("__inst_max"))
                 .select(F.col("Name").alias("__n"), F.col("Version").alias("__v"),
@@ -161,12 +166,14 @@ def latest_runs(init_log: DataFrame, exec_log: DataFrame, as_of, terminal: str =
     This is the core of the run overview without the newer-runs history and
     keys; status summaries build on it directly.
     """
-    init_latest = R.latest_per_key(init_log.select("StructField.*"), ["Id"])
+    init_latest = R.latest_per_key(init_log.select("StructField.*"), ["Id"],
+                                   R.newest_first(tiebreak=EVENT_TIEBREAK))
     exec_latest = R.latest_per_key(
         exec_log.select(F.col("StructField.Id").alias("Id"),
                         F.col("StructField.Event").alias("ExecEvent"),
                         F.col("StructField.Details").alias("ExecDetails")),
-        ["Id"], R.newest_first("ExecEvent.StartDateTime", "ExecEvent.EndDateTime"))
+        ["Id"], R.newest_first("ExecEvent.StartDateTime", "ExecEvent.EndDateTime",
+                               ["ExecEvent.Status", "ExecEvent.Traceback", "ExecDetails"]))
     runs = R.attach_latest(init_latest, exec_latest, "Id")
     latest = F.coalesce(F.col("ExecEvent"), F.col("Event"))
     status = S.classify_run("LatestEvent", as_of, terminal, timeout_s)
