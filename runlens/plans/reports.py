@@ -25,7 +25,7 @@ HEADER_COLUMNS = ["Id", "CurrentDatetime", "ExecutionName", "Version", "StartDat
 
 # Reports with equal start and end times are ordered by these fields (descending),
 # so that the choice of "newest report" does not depend on partitioning.
-EVENT_TIEBREAK = ["Event.Status", "Event.Traceback", "Name", "Details"]
+EVENT_TIEBREAK = ["Event.Status", "Event.Traceback", "Event.Description", "Name", "Details"]
 
 
 def run_headers(init_log: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def latest_runs(init_log: DataFrame, exec_log: DataFrame, as_of, terminal: str =
                         F.col("StructField.Event").alias("ExecEvent"),
                         F.col("StructField.Details").alias("ExecDetails")),
         ["Id"], R.newest_first("ExecEvent.StartDateTime", "ExecEvent.EndDateTime",
-                               ["ExecEvent.Status", "ExecEvent.Traceback", "ExecDetails"]))
+                               ["ExecEvent.Status", "ExecEvent.Traceback", "ExecEvent.Description", "ExecDetails"]))
     runs = R.attach_latest(init_latest, exec_latest, "Id")
     latest = F.coalesce(F.col("ExecEvent"), F.col("Event"))
     status = S.classify_run("LatestEvent", as_of, terminal, timeout_s)
