@@ -27,6 +27,15 @@ HEADER_COLUMNS = ["Id", "CurrentDatetime", "ExecutionName", "Version", "StartDat
 # so that the choice of "newest report" does not depend on partitioning.
 EVENT_TIEBREAK = ["Event.Status", "Event.Traceback", "Event.Description", "Name", "Details"]
 
+# Init reports written at the same time are ordered by these fields (ascending) when picking a header.
+HEADER_TIEBREAK = ["Name", "Version", "StartDate", "EndDate"]
+
+
+def header_order(prefix: str = "") -> list:
+    """Earliest-written first; equal times ordered by the header fields."""
+    return [F.col(f"{prefix}CurrentDateTime").asc_nulls_last(),
+            *[F.col(f"{prefix}{c}").asc_nulls_last() for c in HEADER_TIEBREAK]]
+
 
 def run_headers(init_log: DataFrame) -> DataFrame:
     """One header per run: the run's earliest init report, flattened.
@@ -41,7 +50,9 @@ def run_headers(init_log: DataFrame) -> DataFrame:
         "StartDate": "StructField.StartDate",
         "EndDate": "StructField.EndDate",
     })
-    return R.earliest_per_key(flat, ["Id"], ["CurrentDatetime"])
+    order = [F.col(c).asc_nulls_last() for c in ["CurrentDatetime", "ExecutionName", "Version", "StartDate",
+                                                   "EndDate"]]
+    return R.earliest_per_key(flat, ["Id"], order)
 
 
 def first_executions(exec_log: DataFrame) -> DataFrame:
@@ -170,10 +181,12 @@ def latest_runs(init_log: DataFrame, exec_log: DataFrame, as_of, terminal: str =
                                    R.newest_first(tiebreak=EVENT_TIEBREAK))
     exec_latest = R.latest_per_key(
         exec_log.select(F.col("StructField.Id").alias("Id"),
+                        F.col("StructField.Name").alias("ExecName"),
                         F.col("StructField.Event").alias("ExecEvent"),
                         F.col("StructField.Details").alias("ExecDetails")),
         ["Id"], R.newest_first("ExecEvent.StartDateTime", "ExecEvent.EndDateTime",
-                               ["ExecEvent.Status", "ExecEvent.Traceback", "ExecEvent.Description", "ExecDetails"]))
+                               ["ExecEvent.Status", "ExecEvent.Traceback", "ExecEvent.Description", "ExecName",
+                                "ExecDetails"])).drop("ExecName")
     runs = R.attach_latest(init_latest, exec_latest, "Id")
     latest = F.coalesce(F.col("ExecEvent"), F.col("Event"))
     status = S.classify_run("LatestEvent", as_of, terminal, timeout_s)

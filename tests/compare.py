@@ -10,7 +10,8 @@ from pathlib import Path
 
 import duckdb
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "runlens" / "plans" / "sql"
+from runlens.plans import sql as reference_sql
+
 TABLES = ["init_log", "exec_log", "log_landing", "day_intervals", "job_salary"]
 
 
@@ -72,4 +73,4 @@ def diff(spark_df, data_dir: str, sql: str, limit: int = 5):
 
 
 def read_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return reference_sql.load(name)
