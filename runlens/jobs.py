@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.functions import columns as C
-from runlens.plans import checks, fetches, monitoring, publish, reports
+from runlens.plans import checks, fetches, models, monitoring, publish, reports
 from runlens.session import DEFAULT_AS_OF, new_work_dir, use_utc
 from runlens.sources import landing, logs
 from runlens.sources import tables as TB
@@ -524,3 +524,16 @@ def stream_ingest_landing(spark: SparkSession, data_dir: str, ingested_at=None)
     return (out.join(batches, "log", "left")
             .select("log", "rows_after", F.coalesce(F.col("batches_appended"), F.lit(0)).cast("long")
                     .alias("batches_appended")))
+
+
+# --- predictive monitoring ---------------------------------------------------
+
+def failure_risk_model(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Failure probability of every unfinished run, from a model fitted on finished runs."""
+    scores, _, _ = models.failure_risk(_runs(spark, data_dir, as_of))
+    return scores
+
+
+def duration_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Expected remaining time of running runs from their feed's past successful runs."""
+    return models.duration_forecast(_runs(spark, data_dir, as_of), as_of)
