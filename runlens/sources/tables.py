@@ -133,3 +133,41 @@ class LogStore:
     def record_batches(self, batches: DataFrame, label: str) -> None:
         (batches.select("batch_id", "target_log", F.lit(label).alias("label"))
          .write.mode("overwrite").parquet(f"{self.root}/_batches/part-{label}"))
+
+
+def validate_log_rows(rows: DataFrame, required: list[str], max_lengths: dict[str, int] | None = None) -> DataFrame:
+    """Rows that break the log's declared constraints, with the first broken one as ``violation``.
+
+    ``required`` are paths below ``StructField`` that must not be NULL;
+    ``max_lengths`` maps text paths to their longest allowed length.
+    """
+    checks = [(f"not_null:{p}", F.col(f"StructField.{p}").isNull()) for p in required]
+    checks += [(f"max_length:{p}", F.length(F.col(f"StructField.{p}")) > n) for p, n in (max_lengths or {}).items()]
+    violation = None
+    for name, bad in reversed(checks):
+        violation = F.when(F.coalesce(bad, F.lit(False)), F.lit(name)).otherwise(
+            violation if violation is not None else F.lit(None).cast("string"))
+    return rows.withColumn("violation", violation).where(F.col("violation").isNotNull())
+
+
+def append_log(rows: DataFrame, path: str, schema: T.StructType, required: list[str],
+               max_lengths: dict[str, int] | None = None, as_of=None) -> int:
+    """Append typed report rows to a log, all or nothing.
+
+    Every row is checked against the declared constraints first; if any row
+    breaks one, nothing is written and ``ValueError`` names the first
+    violation.  Accepted rows get the storage time ``as_of`` (or the session
+    clock).  Returns the number of rows appended.
+    """
+    bad = validate_log_rows(rows, required, max_lengths).select("violation").limit(1).collect()
+    if bad:
+        raise ValueError(f"batch rejected: {bad[0]['violation']}")
+    stamp = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    out = rows.select(F.col("StructField").cast(schema["StructField"].dataType), stamp.alias("timestamp"))
+    out.cache()
+    try:
+        appended = out.count()
+        out.write.mode("append").parquet(path)
+    finally:
+        out.unpersist()
+    return appended

@@ -166,3 +166,21 @@ def test_upsert_equals_full_rebuild(spark, sf001, tmp_path):
     assert m.exceptAll(full).count() == 0 and full.exceptAll(m).count() == 0
     changes = dict(merged.groupBy("change").count().collect())
     assert changes.get("inserted", 0) > 0 and changes.get("unchanged", 0) > 0
+
+
+def test_append_log_rejects_a_bad_batch_and_keeps_the_table(spark, tmp_path):
+    path = str(tmp_path / "init_log")
+    TB.ensure_log_table(spark, path, schemas.INIT_LOG)
+    ok = dt.datetime(2024, 1, 1, 10)
+    event = ("INITIALIZATION_EVENT", None, ok, ok, "success", None)
+    good = spark.createDataFrame([((f"r{i}", "feed", "v1", dt.date(2024, 1, 1), dt.date(2024, 1, 1), ok, event, None),
+                                   None) for i in range(3)], schemas.INIT_LOG)
+    required = ["Id", "Name", "Version", "StartDate", "EndDate", "CurrentDateTime", "Event", "Event.Name"]
+    assert TB.append_log(good, path, schemas.INIT_LOG, required, {"Version": 14}, ok) == 3
+    # made-up bad rows: a NULL id and a 15-character version
+    for record in [(None, "feed", "v1", dt.date(2024, 1, 1), dt.date(2024, 1, 1), ok, event, None),
+                   ("r9", "feed", "v" * 15, dt.date(2024, 1, 1), dt.date(2024, 1, 1), ok, event, None)]:
+        bad = spark.createDataFrame([(record, None)], schemas.INIT_LOG).unionByName(good)
+        with pytest.raises(ValueError):
+            TB.append_log(bad, path, schemas.INIT_LOG, required, {"Version": 14}, ok)
+    assert spark.read.parquet(path).count() == 3
