@@ -67,9 +67,9 @@ def run_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, batch_
 
 def run_overview_bounded_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                  batch_id: int = 0, k: int = 50) -> DataFrame:
-    """The run overview with the history capped at the k nearest newer runs."""
+    """The run overview with the history capped at the k nearest newer runs, nearest first."""
     init, execs = _logs(spark, data_dir)
-    return reports.run_overview(init, execs, as_of, batch_id, max_history=k).select(
+    return reports.run_overview_bounded(init, execs, as_of, k, batch_id).select(
         "Id", "Status", "MoreRecentSuccessfulFetchDates", "PipelineDuration", "SurrogateKey")
 
 

@@ -12,6 +12,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.session import shared_dir
+
 
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -119,3 +121,64 @@ def expand_struct(df: DataFrame, column: str) -> DataFrame:
 def filter_nested(df: DataFrame, predicate: Column | str) -> DataFrame:
     """Filter rows, also on nested fields; the predicate reaches the Parquet scan."""
     return df.where(predicate)
+
+
+def collect_next(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, alias: str,
+                 k: int, partitions: int | None = None) -> DataFrame:
+    """Array of ``value`` over the (at most) k rows that follow each row in ``order`` within its key.
+
+    Nearest first.  Unlike a window partitioned by ``keys``, this never puts
+    a whole key into one task: rows are range-partitioned on (keys, order),
+    so a hot key is spread over many partitions in order, and each partition
+    borrows the first k rows of the partitions after it (a "halo", at most k
+    rows per partition) to finish the arrays of its last rows.  The halo is
+    found with small tables only (k rows per partition).
+
+    ``order`` must be a total order within a key (add a unique column) and
+    is given ascending (use ``asc_nulls_first`` / ``asc_nulls_last``).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    key_cols = [F.col(c) for c in keys]
+    sort_cols = [c.asc_nulls_first() for c in key_cols] + list(order)
+    pos_bits = 33
+    ranged = (df.withColumn("__value", value)
+              .repartitionByRange(n, *sort_cols)
+              .sortWithinPartitions(*sort_cols)
+              .withColumn("__mid", F.monotonically_increasing_id())
+              .withColumn("__pid", F.shiftright(F.col("__mid"), pos_bits))
+              .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit((1 << pos_bits) - 1))))
+    # Range bounds come from a sample; pin one partitioning (and cut the lineage) so that
+    # every branch below sees the same partition numbers, also after a lost executor.
+    ranged = ranged.checkpoint(eager=True)
+    # The first k rows of every partition, numbered in order within each key.
+    heads = ranged.where(F.col("__pos") < k).select(*keys, "__pid", "__pos", "__value")
+    head_order = Window.partitionBy(*key_cols).orderBy("__pid", "__pos")
+    heads = heads.withColumn("__seq", F.row_number().over(head_order))
+    # Each partition's last key: only that key can continue into later partitions.
+    lasts = (ranged.groupBy("__pid")
+             .agg(F.max_by(F.struct(*key_cols), F.col("__pos")).alias("__last"))
+             .select("__pid", *[F.col(f"__last.{c}").alias(c) for c in keys]))
+    # Number of head rows of the key in partitions up to p, for every partition p.
+    upto = heads.groupBy(*keys, "__pid").agg(F.max("__seq").alias("__upto"))
+    marks = (lasts.withColumn("__upto", F.lit(None).cast("int")).withColumn("__is_last", F.lit(1))
+             .unionByName(upto.withColumn("__is_last", F.lit(0))))
+    running = Window.partitionBy(*key_cols).orderBy("__pid", "__is_last").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    starts = (marks.withColumn("__before", F.coalesce(F.max("__upto").over(running), F.lit(0)))
+              .where(F.col("__is_last") == 1)
+              .select(*keys, F.col("__pid").alias("__target"),
+                      F.explode(F.sequence(F.col("__before") + 1, F.col("__before") + k)).alias("__want")))
+    halo_src = heads.select(*[F.col(c).alias(f"__h_{c}") for c in keys], "__seq", "__value")
+    cond = [F.col(c).eqNullSafe(F.col(f"__h_{c}")) for c in keys] + [F.col("__want") == F.col("__seq")]
+    halo = (starts.join(halo_src, cond, "inner")
+            .select(*keys, F.col("__target").alias("__pid"),
+                    (F.lit(1 << pos_bits) + F.col("__seq")).alias("__pos"), "__value",
+                    F.lit(False).alias("__own")))
+    own = ranged.withColumn("__own", F.lit(True))
+    rows = own.unionByName(halo, allowMissingColumns=True)
+    following = (Window.partitionBy("__pid", *key_cols).orderBy("__pos").rowsBetween(1, int(k)))
+    return (rows.withColumn(alias, F.collect_list("__value").over(following))
+            .where(F.col("__own"))
+            .drop("__value", "__mid", "__pid", "__pos", "__own"))

@@ -222,6 +222,28 @@ def with_history(overview: DataFrame, max_history: int | None = None) -> DataFra
                            "MoreRecentSuccessfulFetchDates", max_history)
 
 
+def with_bounded_history(overview: DataFrame, k: int, partitions: int | None = None) -> DataFrame:
+    """Add the fetched dates of the k nearest newer runs of the same feed version, nearest first.
+
+    Built with :func:`runlens.operators.relational.collect_next`, so a busy
+    feed version is spread over many tasks instead of being sorted in one.
+    """
+    fetched = F.struct(C.date_range("StartDate", "EndDate", F.col("Status") == "success")
+                       .alias("SuccessfulFetchDates"))
+    order = [F.col("CurrentDateTime").asc_nulls_first(), F.col("Id").asc_nulls_first()]
+    return R.collect_next(overview, ["Name", "Version"], order, fetched, "MoreRecentSuccessfulFetchDates", k,
+                          partitions)
+
+
+def run_overview_bounded(init_log: DataFrame, exec_log: DataFrame, as_of, k: int = 50, batch_id: int = 0,
+                         terminal: str = "LAST_EVENT", timeout_s: int = 300,
+                         partitions: int | None = None) -> DataFrame:
+    """The run overview whose history holds only the k nearest newer runs, nearest first."""
+    runs = latest_runs(init_log, exec_log, as_of, terminal, timeout_s)
+    out = with_bounded_history(overview_columns(runs, batch_id), k, partitions)
+    return out.select(*RUN_OVERVIEW_COLUMNS)
+
+
 def run_overview(init_log: DataFrame, exec_log: DataFrame, as_of, batch_id: int = 0,
                  terminal: str = "LAST_EVENT", timeout_s: int = 300,
                  max_history: int | None = None) -> DataFrame:

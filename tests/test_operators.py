@@ -96,3 +96,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = reports.step_matrix(reports.event_log(init, execs), "2026-08-30T00:00:00")
     b = reports.step_matrix(reports.event_log(init.repartition(3), execs.repartition(11)), "2026-08-30T00:00:00")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_collect_next_matches_brute_force_with_a_hot_key(spark):
+    rng = random.Random(11)
+    # made-up rows: key "hot" holds most rows; NULL keys form their own group
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), i, rng.randint(0, 40)) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, id int, t int")
+    order = [F.col("t").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    for k, parts in [(1, 3), (5, 64), (20, 7)]:
+        got = {r["id"]: list(r["next"]) for r in
+               R.collect_next(df, ["k"], order, F.col("id"), "next", k, parts).collect()}
+        for key in {r[0] for r in rows}:
+            members = sorted((t, i) for kk, i, t in rows if kk == key)
+            for pos, (_, i) in enumerate(members):
+                assert got[i] == [j for _, j in members[pos + 1:pos + 1 + k]], (key, i, k, parts)
