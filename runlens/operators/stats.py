@@ -1,7 +1,8 @@
 """Statistics operators: exact rank quantiles, sketches and heavy hitters.
 
-Exact quantiles rank the values of a group with a window (an external,
-spillable sort), never by collecting a group's values into one array.
+Exact quantiles rank the values of a group across range partitions (a hot
+group is cut into consecutive chunks), never by collecting a group's values
+into one array or sorting a whole group in one task.
 Approximate ones use mergeable sketches that aggregate partially on the map
 side, so their memory per group is bounded whatever the group's size.
 """
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runlens.session import shared_dir
+
 
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -28,36 +31,84 @@ def rank_at(q, n: Column) -> Column:
     return F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("long")
 
 
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                partitions: int | None = None) -> DataFrame:
+    """Add ``__rank`` (1-based position in ``order`` within the key) and ``__n`` (rows of the key).
+
+    No key is ever sorted in a single task: rows are range-partitioned on
+    (keys, order), so a hot key is cut into consecutive chunks; each chunk's
+    size is counted (a small table of one row per partition and key), the
+    sizes are turned into offsets, and a row's rank is its chunk offset plus
+    its position in the chunk.  The partitioned rows are checkpointed once so
+    that every branch sees the same partition numbers.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    key_cols = [F.col(c) for c in keys]
+    sort_cols = [c.asc_nulls_first() for c in key_cols] + list(order)
+    bits = 33
+    ranged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+              .withColumn("__mid", F.monotonically_increasing_id())
+              .withColumn("__pid", F.shiftright(F.col("__mid"), bits))
+              .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit((1 << bits) - 1)))
+              .drop("__mid")
+              .checkpoint(eager=True))
+    chunks = ranged.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__size"),
+                                                F.min("__pos").alias("__first"))
+    earlier = Window.partitionBy(*key_cols).orderBy("__pid")
+    offsets = (chunks
+               .withColumn("__offset", F.coalesce(F.sum("__size").over(
+                   earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("__n", F.sum("__size").over(
+                   earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+               .select(F.col("__pid").alias("__cpid"), *[F.col(c).alias(f"__c_{c}") for c in keys],
+                       "__first", "__offset", "__n"))
+    cond = [F.col("__pid") == F.col("__cpid")] + [F.col(c).eqNullSafe(F.col(f"__c_{c}")) for c in keys]
+    return (ranged.join(offsets, cond, "inner")
+            .withColumn("__rank", F.col("__offset") + F.col("__pos") - F.col("__first") + 1)
+            .drop("__cpid", *[f"__c_{c}" for c in keys], "__first", "__offset", "__pid", "__pos"))
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence, value: str, quantiles: dict[str, float],
                     count_alias: str = "n", extras: Sequence[Column] = ()) -> DataFrame:
     """Per group, the value at ascending rank ``ceil(q * n)`` for each named quantile.
 
     NULL values are ignored.  ``extras`` are more aggregates over the same rows
-    (for example min, max and mean).
+    (for example min, max and mean); they are computed with a plain partial
+    aggregation.  Ranks come from :func:`rank_within`, so a hot group is not
+    sorted in one task.
     """
-    rows = df.where(F.col(value).isNotNull())
-    w = (Window.partitionBy(*_cols(keys)).orderBy(F.col(value).asc())
-         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    wr = Window.partitionBy(*_cols(keys)).orderBy(F.col(value).asc())
-    ranked = (rows.withColumn("__r", F.row_number().over(wr))
-              .withColumn("__n", F.count(F.lit(1)).over(w)))
-    picks = [F.max(F.when(F.col("__r") == rank_at(q, F.col("__n")), F.col(value))).alias(name)
-             for name, q in quantiles.items()]
-    return ranked.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(count_alias), *extras, *picks)
+    key_names = [k for k in keys]
+    rows = df.select(*key_names, value).where(F.col(value).isNotNull())
+    ranked = rank_within(rows, key_names, [F.col(value).asc()])
+    targets = [rank_at(q, F.col("__n")) for q in quantiles.values()]
+    picked = ranked.where(_any_equal(F.col("__rank"), targets))
+    picks = picked.groupBy(*key_names).agg(
+        *[F.max(F.when(F.col("__rank") == t, F.col(value))).alias(name)
+          for name, t in zip(quantiles, targets)])
+    summary = rows.groupBy(*key_names).agg(F.count(F.lit(1)).alias(count_alias), *extras)
+    picks = picks.select(*[F.col(c).alias(f"__p_{c}") for c in key_names], *quantiles)
+    cond = [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in key_names]
+    return summary.join(picks, cond, "left").drop(*[f"__p_{c}" for c in key_names])
+
+
+def _any_equal(c: Column, values: Sequence[Column]) -> Column:
+    out = None
+    for v in values:
+        out = (c == v) if out is None else (out | (c == v))
+    return out
 
 
 def exact_median(df: DataFrame, keys: Sequence, value: str, alias: str = "median") -> DataFrame:
     """Per group, the median as the mean of the two middle values for even counts."""
-    rows = df.where(F.col(value).isNotNull())
-    wr = Window.partitionBy(*_cols(keys)).orderBy(F.col(value).asc())
-    w = wr.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = (rows.withColumn("__r", F.row_number().over(wr))
-              .withColumn("__n", F.count(F.lit(1)).over(w)))
+    key_names = [k for k in keys]
+    rows = df.select(*key_names, value).where(F.col(value).isNotNull())
+    ranked = rank_within(rows, key_names, [F.col(value).asc()])
     lo = F.floor((F.col("__n") + 1) / 2)
     hi = F.ceil((F.col("__n") + 1) / 2)
-    middle = ranked.where((F.col("__r") == lo) | (F.col("__r") == hi))
-    return middle.groupBy(*_cols(keys)).agg(F.avg(value).alias(alias),
-                                             F.max("__n").alias(f"{alias}_n"))
+    middle = ranked.where((F.col("__rank") == lo) | (F.col("__rank") == hi))
+    return middle.groupBy(*key_names).agg(F.avg(value).alias(alias), F.max("__n").alias(f"{alias}_n"))
 
 
 def approx_quantiles(value: Column, quantiles: Sequence[float], accuracy: int = 10_000) -> Column:

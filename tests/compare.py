@@ -32,7 +32,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return round(v, 4)
     if isinstance(v, bool):
         return v
     if isinstance(v, dict):
