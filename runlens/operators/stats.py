@@ -31,6 +31,46 @@ def rank_at(q, n: Column) -> Column:
     return F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("long")
 
 
+def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned on (keys, order), sorted, with partition number and position.
+
+    The result is checkpointed: range bounds come from a sample, and pinning
+    one partitioning lets several branches agree on partition numbers (and
+    cuts the lineage for recovery).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    sort_cols = [F.col(c).asc_nulls_first() for c in keys] + list(order)
+    bits = 33
+    return (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+            .withColumn("__mid", F.monotonically_increasing_id())
+            .withColumn("__pid", F.shiftright(F.col("__mid"), bits))
+            .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit((1 << bits) - 1)))
+            .drop("__mid")
+            .checkpoint(eager=True))
+
+
+def _chunk_offsets(chunks: DataFrame, keys: Sequence[str], measures: dict[str, str]) -> DataFrame:
+    """Per (partition, key) chunk: the sums of ``measures`` over the key's earlier chunks and in total."""
+    key_cols = [F.col(c) for c in keys]
+    earlier = Window.partitionBy(*key_cols).orderBy("__pid")
+    out = chunks
+    for name, col in measures.items():
+        out = (out.withColumn(f"__before_{name}", F.coalesce(F.sum(col).over(
+            earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .withColumn(f"__total_{name}", F.sum(col).over(
+                earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+    return out.select(F.col("__pid").alias("__cpid"), *[F.col(c).alias(f"__c_{c}") for c in keys],
+                      *[c for c in out.columns if c.startswith("__before_") or c.startswith("__total_")
+                        or c == "__first"])
+
+
+def _join_chunks(ranged: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cond = [F.col("__pid") == F.col("__cpid")] + [F.col(c).eqNullSafe(F.col(f"__c_{c}")) for c in keys]
+    return ranged.join(offsets, cond, "inner").drop("__cpid", *[f"__c_{c}" for c in keys])
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                 partitions: int | None = None) -> DataFrame:
     """Add ``__rank`` (1-based position in ``order`` within the key) and ``__n`` (rows of the key).
@@ -39,35 +79,33 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     (keys, order), so a hot key is cut into consecutive chunks; each chunk's
     size is counted (a small table of one row per partition and key), the
     sizes are turned into offsets, and a row's rank is its chunk offset plus
-    its position in the chunk.  The partitioned rows are checkpointed once so
-    that every branch sees the same partition numbers.
+    its position in the chunk.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_dir(spark)
-    key_cols = [F.col(c) for c in keys]
-    sort_cols = [c.asc_nulls_first() for c in key_cols] + list(order)
-    bits = 33
-    ranged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-              .withColumn("__mid", F.monotonically_increasing_id())
-              .withColumn("__pid", F.shiftright(F.col("__mid"), bits))
-              .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit((1 << bits) - 1)))
-              .drop("__mid")
-              .checkpoint(eager=True))
+    ranged = _ranged(df, keys, order, partitions)
     chunks = ranged.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__size"),
                                                 F.min("__pos").alias("__first"))
-    earlier = Window.partitionBy(*key_cols).orderBy("__pid")
-    offsets = (chunks
-               .withColumn("__offset", F.coalesce(F.sum("__size").over(
-                   earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("__n", F.sum("__size").over(
-                   earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-               .select(F.col("__pid").alias("__cpid"), *[F.col(c).alias(f"__c_{c}") for c in keys],
-                       "__first", "__offset", "__n"))
-    cond = [F.col("__pid") == F.col("__cpid")] + [F.col(c).eqNullSafe(F.col(f"__c_{c}")) for c in keys]
-    return (ranged.join(offsets, cond, "inner")
-            .withColumn("__rank", F.col("__offset") + F.col("__pos") - F.col("__first") + 1)
-            .drop("__cpid", *[f"__c_{c}" for c in keys], "__first", "__offset", "__pid", "__pos"))
+    joined = _join_chunks(ranged, _chunk_offsets(chunks, keys, {"size": "__size"}), keys)
+    return (joined.withColumn("__rank", F.col("__before_size") + F.col("__pos") - F.col("__first") + 1)
+            .withColumn("__n", F.col("__total_size"))
+            .drop("__before_size", "__total_size", "__first", "__pid", "__pos"))
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, alias: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``alias``: the sum of ``value`` over the key's rows up to and including this one, in ``order``.
+
+    Like :func:`rank_within`, a hot key is cut into range partitions; each
+    chunk sums locally (a window over one chunk) and adds the totals of the
+    key's earlier chunks.  ``order`` must be a total order within the key.
+    """
+    ranged = _ranged(df.withColumn("__v", value), keys, order, partitions)
+    chunk = Window.partitionBy("__pid", *[F.col(c) for c in keys]).orderBy("__pos").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("__local", F.sum("__v").over(chunk))
+    chunks = ranged.groupBy("__pid", *keys).agg(F.sum("__v").alias("__chunk"))
+    joined = _join_chunks(local, _chunk_offsets(chunks, keys, {"sum": "__chunk"}), keys)
+    return (joined.withColumn(alias, F.col("__before_sum") + F.col("__local"))
+            .drop("__before_sum", "__total_sum", "__local", "__v", "__pid", "__pos"))
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence, value: str, quantiles: dict[str, float],

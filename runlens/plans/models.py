@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions import columns as C
@@ -29,21 +29,23 @@ def run_features(runs: DataFrame) -> DataFrame:
     The feed history uses running counts over runs ordered by header time
     (strictly earlier runs only), so a run never sees its own outcome.
     """
-    done = F.col("Status").isin(*FINISHED)
-    failed = F.coalesce(F.col("Status") == "fail", F.lit(False))
-    before = Window.unboundedPreceding, -1
-
-    def history(keys, prefix):
-        w = (Window.partitionBy(*keys).orderBy(F.col("CurrentDateTime").asc_nulls_last(), F.col("Id"))
-             .rowsBetween(*before))
-        n = F.coalesce(F.sum(done.cast("int")).over(w), F.lit(0))
-        k = F.coalesce(F.sum(failed.cast("int")).over(w), F.lit(0))
+    done = F.coalesce(F.col("Status").isin(*FINISHED), F.lit(False)).cast("long")
+    failed = F.coalesce(F.col("Status") == "fail", F.lit(False)).cast("long")
+    order = [F.col("CurrentDateTime").asc_nulls_first(), F.col("Id").asc_nulls_first()]
+
+    def history(df, keys, prefix):
+        # Running totals include the run itself; subtract it to keep strictly earlier runs.
+        df = ST.running_total(df, keys, order, done, "__done_upto")
+        df = ST.running_total(df, keys, order, failed, "__failed_upto")
+        n = F.col("__done_upto") - done
+        k = F.col("__failed_upto") - failed
         # Smoothed towards 10% so that a new feed does not get an extreme rate.
-        return [n.cast("double").alias(f"{prefix}prior_runs"),
-                ((k + F.lit(0.1)) / (n + F.lit(1.0))).alias(f"{prefix}prior_fail_rate")]
+        return (df.withColumn(f"{prefix}prior_runs", n.cast("double"))
+                .withColumn(f"{prefix}prior_fail_rate", (k + F.lit(0.1)) / (n + F.lit(1.0)))
+                .drop("__done_upto", "__failed_upto"))
 
-    with_feed = runs.select("*", *history(["Name"], ""))
-    with_version = with_feed.select("*", *history(["Name", "Version"], "version_"))
+    with_feed = history(runs, ["Name"], "")
+    with_version = history(with_feed, ["Name", "Version"], "version_")
     return with_version.select(
         "*",
         F.coalesce(F.datediff("EndDate", "StartDate") + 1, F.lit(0)).cast("double").alias("range_days"),

@@ -111,3 +111,29 @@ def test_collect_next_matches_brute_force_with_a_hot_key(spark):
             members = sorted((t, i) for kk, i, t in rows if kk == key)
             for pos, (_, i) in enumerate(members):
                 assert got[i] == [j for _, j in members[pos + 1:pos + 1 + k]], (key, i, k, parts)
+
+
+def test_running_total_matches_brute_force(spark):
+    rng = random.Random(5)
+    # made-up rows: one hot key and NULL keys
+    rows = [(rng.choice(["hot"] * 6 + ["x", None]), i, rng.randint(-3, 5)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, i int, v int")
+    for parts in (2, 50):
+        got = {r["i"]: r["total"] for r in
+               ST.running_total(df, ["k"], [F.col("i").asc()], F.col("v"), "total", parts).collect()}
+        for key in {r[0] for r in rows}:
+            acc = 0
+            for kk, i, v in sorted((r for r in rows if r[0] == key), key=lambda r: r[1]):
+                acc += v
+                assert got[i] == acc
+
+
+def test_rank_within_matches_brute_force(spark):
+    rows = [("hot" if i % 5 else "cold", i, (i * 37) % 101) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, i int, v int")
+    got = {r["i"]: (r["__rank"], r["__n"]) for r in
+           ST.rank_within(df, ["k"], [F.col("v").asc(), F.col("i").asc()], 30).collect()}
+    for key in ("hot", "cold"):
+        members = sorted((v, i) for k, i, v in rows if k == key)
+        for pos, (_, i) in enumerate(members, start=1):
+            assert got[i] == (pos, len(members))
