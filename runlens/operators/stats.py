@@ -135,29 +135,15 @@ def exact_quantiles(df: DataFrame, keys: Sequence, value: str, quantiles: dict[s
     """Per group, the value at ascending rank ``ceil(q * n)`` for each named quantile.
 
     NULL values are ignored.  ``extras`` are more aggregates over the same rows
-    (for example min, max and mean); they are computed with a plain partial
-    aggregation.  Ranks come from :func:`rank_within`, so a hot group is not
-    sorted in one task.
+    (for example min, max and mean).  Ranks come from :func:`rank_within`, so
+    a hot group is not sorted in one task.
     """
-    key_names = [k for k in keys]
-    rows = df.select(*key_names, value).where(F.col(value).isNotNull())
+    key_names = list(keys)
+    rows = df.where(F.col(value).isNotNull())
     ranked = rank_within(rows, key_names, [F.col(value).asc()])
-    targets = [rank_at(q, F.col("__n")) for q in quantiles.values()]
-    picked = ranked.where(_any_equal(F.col("__rank"), targets))
-    picks = picked.groupBy(*key_names).agg(
-        *[F.max(F.when(F.col("__rank") == t, F.col(value))).alias(name)
-          for name, t in zip(quantiles, targets)])
-    summary = rows.groupBy(*key_names).agg(F.count(F.lit(1)).alias(count_alias), *extras)
-    picks = picks.select(*[F.col(c).alias(f"__p_{c}") for c in key_names], *quantiles)
-    cond = [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in key_names]
-    return summary.join(picks, cond, "left").drop(*[f"__p_{c}" for c in key_names])
-
-
-def _any_equal(c: Column, values: Sequence[Column]) -> Column:
-    out = None
-    for v in values:
-        out = (c == v) if out is None else (out | (c == v))
-    return out
+    picks = [F.max(F.when(F.col("__rank") == rank_at(q, F.col("__n")), F.col(value))).alias(name)
+             for name, q in quantiles.items()]
+    return ranked.groupBy(*key_names).agg(F.count(F.lit(1)).alias(count_alias), *extras, *picks)
 
 
 def exact_median(df: DataFrame, keys: Sequence, value: str, alias: str = "median") -> DataFrame:
