@@ -349,13 +349,14 @@ def step_attempts(reports: DataFrame) -> DataFrame:
     """Finished step attempts (run, step, start) with their latest end, duration and feed name.
 
     Exact duplicate rows count once; when an attempt has several outcome
-    reports the latest end is used and the feed name is that report's.
+    reports the latest end is used and the feed name is that report's (the
+    greatest name among reports with that end).
     """
     done = reports.where(F.col("Event.EndDateTime").isNotNull())
     attempts = done.groupBy("Id", F.col("Event.Name").alias("step"),
                             F.col("Event.StartDateTime").alias("started")).agg(
         F.max("Event.EndDateTime").alias("ended"),
-        F.max_by("Name", F.col("Event.EndDateTime")).alias("Name"))
+        F.max_by("Name", F.struct(F.col("Event.EndDateTime"), F.coalesce(F.col("Name"), F.lit("")))).alias("Name"))
     return attempts.withColumn("duration_s", C.diff_seconds("ended", "started"))
 
 

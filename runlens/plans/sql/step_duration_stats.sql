@@ -4,7 +4,7 @@ r AS (SELECT s.Id AS Id, s.Name AS Name, s.Event AS Event FROM i
       UNION ALL SELECT s.Id, s.Name, s.Event FROM e),
 a AS (
   SELECT Id, Event.Name AS step, Event.StartDateTime AS started, max(Event.EndDateTime) AS ended,
-    arg_max_null(Name, Event.EndDateTime) AS Name
+    arg_max_null(Name, (Event.EndDateTime, coalesce(Name, ''))) AS Name
   FROM r WHERE Event.EndDateTime IS NOT NULL
   GROUP BY Id, Event.Name, Event.StartDateTime
 ),
