@@ -189,7 +189,12 @@ def failed_runs_report(events: DataFrame) -> DataFrame:
         "Id", F.col("ExecutionName").alias("feed"), "Version",
         F.col("Event.Name").alias("step"), F.col("Event.StartDateTime").alias("started"),
         F.col("Event.EndDateTime").alias("ended"), F.col("Event.Traceback").alias("traceback"))
-    return failed.dropDuplicates(["Id", "step", "started"])
+    # Among differing reports of one attempt keep the latest-ending one (then the greatest traceback).
+    pick = F.struct(F.coalesce(F.col("ended"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
+                    F.coalesce(F.col("traceback"), F.lit("")))
+    return (failed.groupBy("Id", "step", "started")
+            .agg(F.max_by(F.struct("feed", "Version", "ended", "traceback"), pick).alias("__r"))
+            .select("Id", "__r.feed", "__r.Version", "step", "started", "__r.ended", "__r.traceback"))
 
 
 def reversed_date_ranges(init_log: DataFrame) -> DataFrame:
