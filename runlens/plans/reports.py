@@ -64,7 +64,9 @@ def first_executions(exec_log: DataFrame) -> DataFrame:
         "CurrentDatetime": "StructField.CurrentDateTime",
         "Event": "StructField.Event",
     })
-    return R.earliest_per_key(flat, ["Id"], ["CurrentDatetime"])
+    order = [F.col(c).asc_nulls_last() for c in ["CurrentDatetime", "ExecutionName", "EndDate", "Event.Status",
+                                                   "Event.EndDateTime", "Event.Traceback", "Event.Description"]]
+    return R.earliest_per_key(flat, ["Id"], order)
 
 
 def _reports(log: DataFrame) -> DataFrame:
