@@ -112,9 +112,12 @@ def test_stream_reports_equal_batch_after_restart(spark, sf001, tmp_path):
     for p in init_parts[:2] + exec_parts[:2]:
         shutil.copy(p, src_init if p in init_parts else src_exec)
     SR.run_until_caught_up(spark, str(src_init), str(src_exec), store, max_files_per_trigger=1)
+    for kind in ("init", "exec"):
+        SR.compact_summary(spark, store, kind)
     for p in init_parts[2:] + exec_parts[2:]:
         shutil.copy(p, src_init if p in init_parts else src_exec)
     SR.run_until_caught_up(spark, str(src_init), str(src_exec), store, max_files_per_trigger=1)
+    assert len(SR.live_folders(spark, store, "init")) == 3  # one compaction and two later micro-batches
     s_init, s_exec = SR.summary_logs(spark, store)
     b_init, b_exec = logs.read_init_log(spark, sf001), logs.read_exec_log(spark, sf001)
     assert s_init.count() + s_exec.count() < b_init.count() + b_exec.count()
