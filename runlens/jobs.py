@@ -228,12 +228,8 @@ def unknown_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with NULL required fields, naming the fields."""
     init, execs = _logs(spark, data_dir)
-    init_req = ["Id", "Name", "Version", "StartDate", "EndDate", "CurrentDateTime", "Event",
-                "Event.Name", "Event.StartDateTime", "Event.Status"]
-    exec_req = ["Id", "Name", "CurrentDateTime", "EndDate", "Event", "Event.Name",
-                "Event.StartDateTime", "Event.Status"]
-    return (monitoring.null_required_fields(init, "init", init_req)
-            .unionByName(monitoring.null_required_fields(execs, "exec", exec_req)))
+    return (monitoring.null_required_fields(init, "init", schemas.INIT_DECLARED_NOT_NULL)
+            .unionByName(monitoring.null_required_fields(execs, "exec", schemas.EXEC_DECLARED_NOT_NULL)))
 
 
 def duplicate_run_ids(spark: SparkSession, data_dir: str) -> DataFrame:

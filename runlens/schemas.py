@@ -50,12 +50,18 @@ EXEC_LOG = T.StructType([
 
 LOG_SCHEMAS = {"init": INIT_LOG, "exec": EXEC_LOG}
 
-# Fields each log declares NOT NULL, as paths relative to StructField.
+# Fields whose NOT NULL test each log runs, as paths relative to StructField.
 INIT_REQUIRED = ["Id", "Name", "Version", "StartDate", "EndDate", "CurrentDateTime", "Event",
                  "Event.Name", "Event.StartDateTime", "Event.EndDateTime", "Event.Status"]
 EXEC_REQUIRED = ["Id", "EndDate", "CurrentDateTime", "Event", "Event.Name",
                  "Event.StartDateTime", "Event.EndDateTime", "Event.Status"]
 
+# Fields each log's schema declares NOT NULL (an outcome's end time is legitimately NULL on a start report).
+INIT_DECLARED_NOT_NULL = ["Id", "Name", "Version", "StartDate", "EndDate", "CurrentDateTime", "Event",
+                          "Event.Name", "Event.StartDateTime", "Event.Status"]
+EXEC_DECLARED_NOT_NULL = ["Id", "Name", "CurrentDateTime", "EndDate", "Event", "Event.Name",
+                          "Event.StartDateTime", "Event.Status"]
+
 # Longest version text the init log accepts (declared STRING(14)).
 VERSION_MAX_LENGTH = 14
 
