@@ -121,5 +121,5 @@ def duration_forecast(runs: DataFrame, as_of, min_history: int = 3) -> DataFrame
     basis = F.when(use_version, F.col("v_median_n")).otherwise(F.col("f_median_n"))
     return joined.select(
         "Id", "Name", "Version", "Status", "last_step", "elapsed_s", expected.alias("expected_total_s"),
-        F.greatest(expected - F.col("elapsed_s"), F.lit(0.0)).alias("remaining_s"),
+        F.when(expected.isNotNull(), F.greatest(expected - F.col("elapsed_s"), F.lit(0.0))).alias("remaining_s"),
         F.coalesce(basis, F.lit(0)).cast("long").alias("basis_runs"))
