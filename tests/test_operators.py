@@ -152,3 +152,40 @@ def test_window_and_distributed_paths_agree(spark):
     c = R.collect_next(df, ["k"], order, F.col("i"), "n", 4).select("i", "n")
     d = R.collect_next(df, ["k"], order, F.col("i"), "n", 4, 16, None).select("i", "n")
     assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
+
+
+def test_latest_with_ties_keeps_every_tied_row(spark):
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 2, "y"), ("a", 1, "z"), ("b", 5, "w")], "k string, t int, v string")
+    got = sorted(tuple(r) for r in R.latest_with_ties(df, ["k"], [F.col("t").desc()]).collect())
+    assert got == [("a", 2, "x"), ("a", 2, "y"), ("b", 5, "w")]
+
+
+def test_spread_latest_value_copies_even_null(spark):
+    df = spark.createDataFrame([("a", 2, None), ("a", 1, "old"), ("b", 1, "only")], "k string, t int, v string")
+    got = {(r["k"], r["t"]): r["latest"] for r in
+           R.spread_latest_value(df, ["k"], [F.col("t").desc()], "v", "latest").collect()}
+    assert got == {("a", 2): None, ("a", 1): None, ("b", 1): "only"}
+
+
+def test_pivot_keeps_groups_with_only_unlisted_steps(spark):
+    df = spark.createDataFrame([("r1", "FIRST", "ok"), ("r1", "LAST", "fail"), ("r2", "OTHER", "ok")],
+                               "run string, step string, label string")
+    got = {r["run"]: (r["FIRST"], r["LAST"]) for r in
+           R.pivot_steps(df, ["run"], "step", "label", ["FIRST", "LAST"]).collect()}
+    assert got == {"r1": ("ok", "fail"), "r2": (None, None)}
+
+
+def test_nested_projection_and_filter(spark):
+    df = spark.createDataFrame([(("a", ("x", 1)),), (("b", ("y", 2)),)],
+                               "s struct<id:string, inner:struct<name:string, n:int>>")
+    out = R.filter_nested(R.project_nested(df, {"Id": "s.id", "N": "s.inner.n"}), F.col("N") > 1)
+    assert [tuple(r) for r in out.collect()] == [("b", 2)]
+    assert R.expand_struct(df, "s").columns == ["id", "inner"]
+
+
+def test_row_count_and_forbidden_checks(spark):
+    df = spark.createDataFrame([("Wrong Name",), ("ok",), ("wrong name",)], "name string")
+    assert Q.check_forbidden(df, F.col("name") == "Wrong Name").count() == 1
+    assert Q.check_row_count(df, 1, 3).count() == 0
+    assert Q.check_row_count(df, 1, 2).first()["count"] == 3
+    assert Q.check_row_count(df, 1, 1, F.col("name") == "none").first()["count"] == 0
