@@ -56,15 +56,19 @@ def build_status_reports(spark: SparkSession, init_log: DataFrame, exec_log: Dat
     """The whole scheduled build at one evaluation time.
 
     Runs the log checks (their counts are stored, failures do not stop the
-    build), publishes the staging views, writes the event table once, builds
-    the three reports from it, loads the seeds, and returns one row per built
-    object with its row count.
+    build), publishes the staging views, writes the event table once --
+    bucketed by run id, so the per-run windows of the step matrix and the
+    instance status read it without another shuffle -- builds the three
+    reports from it, loads the seeds, and returns one row per built object
+    with its row count.
     """
     TB.publish_table(checks.check_init_log(init_log), root, "check_init_log")
     TB.publish_table(checks.check_exec_log(exec_log), root, "check_exec_log")
     TB.publish_view(reports.run_headers(init_log), "run_headers")
     TB.publish_view(reports.first_executions(exec_log), "first_executions")
-    TB.publish_table(reports.event_log(init_log, exec_log), root, "event_log", TABLE_COMMENTS["event_log"])
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    TB.publish_table(reports.event_log(init_log, exec_log), root, "event_log", TABLE_COMMENTS["event_log"],
+                     bucket_by=(buckets, "Id"))
     events = spark.table("event_log")
     TB.publish_table(reports.step_matrix(events, as_of), root, "step_matrix", TABLE_COMMENTS["step_matrix"])
     TB.publish_table(reports.instance_status(events, as_of), root, "instance_status",

@@ -36,28 +36,49 @@ def new_version_path(root: str, name: str) -> str:
 
 
 def publish_table(df: DataFrame, root: str, name: str, comment: str | None = None,
-                  column_comments: dict[str, str] | None = None, version_path: str | None = None) -> str:
+                  column_comments: dict[str, str] | None = None, version_path: str | None = None,
+                  bucket_by: tuple[int, str] | None = None) -> str:
     """Replace a catalog table in full with ``df`` and store its descriptions.
 
     The data goes to a new version folder below ``root`` (or to an already
     written ``version_path``); then the catalog entry is created or moved to
-    it.  Returns the version folder.
+    it.  ``bucket_by=(n, column)`` writes the version hash-bucketed on that
+    column, so that later joins, windows and groupings on it read the table
+    without a shuffle.  Returns the version folder.
     """
     spark = df.sparkSession
     path = version_path or new_version_path(root, name)
+    ident = _quote(name)
+    if bucket_by is not None:
+        n, column = bucket_by
+        staging = f"{name}__v_{uuid.uuid4().hex[:12]}"
+        (df.write.mode("errorifexists").format("parquet").bucketBy(int(n), column).sortBy(column)
+         .option("path", path).saveAsTable(staging))
+        if not spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {ident}")
+        else:
+            spark.sql(f"ALTER TABLE {ident} SET LOCATION {_text(path)}")
+            spark.sql(f"REFRESH TABLE {ident}")
+            # The staging entry points at the same files; dropping an external entry keeps them.
+            spark.sql(f"DROP TABLE {_quote(staging)}")
+        _describe(spark, ident, comment, column_comments)
+        return path
     if version_path is None:
         df.write.mode("errorifexists").parquet(path)
-    ident = _quote(name)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {ident} SET LOCATION {_text(path)}")
         spark.sql(f"REFRESH TABLE {ident}")
     else:
         spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION {_text(path)}")
+    _describe(spark, ident, comment, column_comments)
+    return path
+
+
+def _describe(spark: SparkSession, ident: str, comment: str | None, column_comments: dict[str, str] | None) -> None:
     if comment:
         spark.sql(f"COMMENT ON TABLE {ident} IS {_text(comment)}")
     for column, text in (column_comments or {}).items():
         spark.sql(f"ALTER TABLE {ident} ALTER COLUMN {_quote(column)} COMMENT {_text(text)}")
-    return path
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
