@@ -97,6 +97,10 @@ def build_session(app_name: str = "runlens", master: str | None = None) -> Spark
     builder = (builder
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Scan splits and post-shuffle partitions of about 256 MB keep tasks few but spill-free.
+               .config("spark.sql.files.maxPartitionBytes", str(256 * 1024 * 1024))
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(256 * 1024 * 1024))
                .config("spark.ui.enabled", "false"))
     return builder.getOrCreate()

@@ -187,3 +187,17 @@ def test_append_log_rejects_a_bad_batch_and_keeps_the_table(spark, tmp_path):
         with pytest.raises(ValueError):
             TB.append_log(bad, path, schemas.INIT_LOG, required, {"Version": 14}, ok)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_load_seed_reads_csv_with_type_overrides(spark, tmp_path):
+    path = tmp_path / "day_intervals.csv"
+    path.write_text("name,interval,start_time,end_time\nMorning,0600-1200,06:00:00,12:00:00\n"
+                    "Night,2001-0000,20:01:00,00:00:00\n")
+    seed = logs.load_seed(spark, str(path), {"name": "string"})
+    from runlens.plans import fetches
+    got = {r["name"]: (r["start_s"], r["end_s"], r["wraps"]) for r in fetches.load_day_intervals(seed).collect()}
+    assert got == {"Morning": (21600, 43200, False), "Night": (72060, 0, True)}
+    salary = tmp_path / "job_salary.csv"
+    salary.write_text("job_title,salary\nAnalyst,10000\nBroken,n/a\n")
+    typed = {r["job_title"]: r["salary"] for r in logs.load_seed(spark, str(salary), {"salary": "bigint"}).collect()}
+    assert typed == {"Analyst": 10000, "Broken": None}
