@@ -56,21 +56,22 @@ def publish_table(df: DataFrame, root: str, name: str, comment: str | None = Non
          .option("path", path).saveAsTable(staging))
         if not spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {ident}")
+            _describe(spark, ident, comment, column_comments)
         else:
             spark.sql(f"ALTER TABLE {ident} SET LOCATION {_text(path)}")
             spark.sql(f"REFRESH TABLE {ident}")
             # The staging entry points at the same files; dropping an external entry keeps them.
             spark.sql(f"DROP TABLE {_quote(staging)}")
-        _describe(spark, ident, comment, column_comments)
         return path
     if version_path is None:
         df.write.mode("errorifexists").parquet(path)
     if spark.catalog.tableExists(name):
+        # Moving the location keeps the stored descriptions.
         spark.sql(f"ALTER TABLE {ident} SET LOCATION {_text(path)}")
         spark.sql(f"REFRESH TABLE {ident}")
     else:
         spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION {_text(path)}")
-    _describe(spark, ident, comment, column_comments)
+        _describe(spark, ident, comment, column_comments)
     return path
 
 
