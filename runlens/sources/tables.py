@@ -52,7 +52,7 @@ def publish_table(df: DataFrame, root: str, name: str, comment: str | None = Non
     if bucket_by is not None:
         n, column = bucket_by
         staging = f"{name}__v_{uuid.uuid4().hex[:12]}"
-        (df.write.mode("errorifexists").format("parquet").bucketBy(int(n), column).sortBy(column)
+        (df.write.mode("errorifexists").format("parquet").bucketBy(int(n), column)
          .option("path", path).saveAsTable(staging))
         if not spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {ident}")
