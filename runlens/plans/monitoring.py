@@ -231,7 +231,7 @@ def orphan_exec_runs(init_log: DataFrame, exec_log: DataFrame) -> DataFrame:
                             F.col("StructField.CurrentDateTime").alias("CurrentDateTime"))
     orphans = execs.join(init_ids, "Id", "left_anti")
     return orphans.groupBy("Id").agg(
-        F.min_by("Name", "CurrentDateTime").alias("Name"),
+        F.min_by("Name", F.struct(F.col("CurrentDateTime"), F.coalesce(F.col("Name"), F.lit("")))).alias("Name"),
         F.count(F.lit(1)).alias("exec_rows"),
         F.min("CurrentDateTime").alias("first_seen"),
         F.max("CurrentDateTime").alias("last_seen"))
@@ -399,7 +399,7 @@ def stuck_steps(exec_reports: DataFrame, as_of, timeout_s: int = 3600) -> DataFr
                                        F.col("Event.StartDateTime").alias("started")).agg(
         _count_if(F.col("Event.Status") == "start").alias("__starts"),
         _count_if(F.col("Event.EndDateTime").isNotNull()).alias("__ends"),
-        F.first(F.when(F.col("Event.Status") == "start", F.col("Name")), ignorenulls=True).alias("Name"))
+        F.min(F.when(F.col("Event.Status") == "start", F.col("Name"))).alias("Name"))
     waited_us = F.timestamp_diff("MICROSECOND", F.col("started"), t)
     return (per_attempt.where((F.col("__starts") > 0) & (F.col("__ends") == 0)
                               & (waited_us > F.lit(timeout_s * 1_000_000)))

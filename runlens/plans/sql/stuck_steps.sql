@@ -1,5 +1,5 @@
 SELECT StructField.Id AS Id,
-  first(StructField.Name) FILTER (WHERE StructField.Event.Status = 'start') AS Name,
+  min(StructField.Name) FILTER (WHERE StructField.Event.Status = 'start') AS Name,
   StructField.Event.Name AS step, StructField.Event.StartDateTime AS started,
   date_sub('second', StructField.Event.StartDateTime, TIMESTAMP '2026-08-30 00:00:00') AS waited_seconds
 FROM exec_log
