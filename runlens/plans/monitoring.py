@@ -385,7 +385,8 @@ def approx_step_duration_quantiles(attempts: DataFrame, accuracy: int = 10_000)
 
 def step_retries(exec_reports: DataFrame) -> DataFrame:
     """Steps started more than once within a run, with the newest report's status."""
-    newest = F.struct(F.col("Event.StartDateTime"), F.col("Event.EndDateTime"))
+    newest = F.struct(F.col("Event.StartDateTime"), F.col("Event.EndDateTime"),
+                      F.coalesce(F.col("Event.Status"), F.lit("")))
     return (exec_reports.groupBy("Id", F.col("Event.Name").alias("step"))
             .agg(F.countDistinct("Event.StartDateTime").alias("attempts"),
                  F.max_by(F.col("Event.Status"), newest).alias("final_status"))
