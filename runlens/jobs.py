@@ -126,6 +126,11 @@ def status_changes_between(spark: SparkSession, data_dir: str, as_of_1="2026-08-
     return monitoring.status_changes_between(_runs(spark, data_dir, as_of_2), as_of_1, as_of_2)
 
 
+def feed_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per feed, its newest success, the last date fetched, the lag in days and runs since."""
+    return monitoring.feed_freshness(_runs(spark, data_dir, as_of), as_of)
+
+
 def date_refetch_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Successful fetches of each date of each feed version."""
     return fetches.date_refetch_counts(_runs(spark, data_dir, as_of))

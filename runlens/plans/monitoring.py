@@ -505,3 +505,30 @@ def approx_ingestion_lag_quantiles(reports: DataFrame, accuracy: int = 10_000) -
                            .alias("hour"))
             .agg(F.count(F.lit(1)).alias("rows"), q.alias("__q"))
             .select("log", "hour", "rows", F.col("__q")[0].alias("p50_s"), F.col("__q")[1].alias("p99_s")))
+
+
+def feed_freshness(runs: DataFrame, as_of) -> DataFrame:
+    """Per feed: its newest successful run, the last date it fetched, how far that lags, and runs since.
+
+    ``days_behind`` is the evaluation date minus the latest end date fetched
+    by a successful run; ``runs_since_success`` counts the feed's runs
+    written after its newest success (all runs when it never succeeded).
+    """
+    success = F.coalesce(F.col("Status") == "success", F.lit(False))
+    fetched_end = F.when(success & (F.col("StartDate") <= F.col("EndDate")), F.col("EndDate"))
+    per_feed = runs.groupBy("Name").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.max_by(F.when(success, F.col("Id")), F.when(success, F.struct("CurrentDateTime", "Id")))
+        .alias("last_success_id"),
+        F.max(F.when(success, F.col("CurrentDateTime"))).alias("last_success_at"),
+        F.max(fetched_end).alias("last_fetched_date"))
+    marks = per_feed.select(F.col("Name").alias("__n"), F.col("last_success_at").alias("__t"))
+    since = (runs.join(marks, F.col("Name").eqNullSafe(F.col("__n")), "inner")
+             .groupBy(F.col("__n").alias("__sn"))
+             .agg(F.count_if(F.col("__t").isNull() | (F.col("CurrentDateTime") > F.col("__t")))
+                  .cast("long").alias("runs_since_success")))
+    today = F.to_date(C.as_of_literal(as_of))
+    return (per_feed.join(since, F.col("Name").eqNullSafe(F.col("__sn")), "left")
+            .select("Name", "runs", "last_success_id", "last_success_at", "last_fetched_date",
+                    F.datediff(today, F.col("last_fetched_date")).alias("days_behind"),
+                    F.coalesce(F.col("runs_since_success"), F.lit(0)).cast("long").alias("runs_since_success")))
