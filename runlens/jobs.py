@@ -270,6 +270,12 @@ def approx_step_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return monitoring.approx_step_duration_quantiles(monitoring.step_attempts(execs))
 
 
+def run_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, its step attempts in order with outcome, duration and gap to the previous attempt."""
+    init, execs = _logs(spark, data_dir)
+    return monitoring.run_timeline(monitoring.both_logs(init, execs))
+
+
 def step_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps attempted more than once within a run."""
     use_utc(spark)

@@ -532,3 +532,30 @@ def feed_freshness(runs: DataFrame, as_of) -> DataFrame:
             .select("Name", "runs", "last_success_id", "last_success_at", "last_fetched_date",
                     F.datediff(today, F.col("last_fetched_date")).alias("days_behind"),
                     F.coalesce(F.col("runs_since_success"), F.lit(0)).cast("long").alias("runs_since_success")))
+
+
+def run_timeline(reports: DataFrame) -> DataFrame:
+    """Per run, its step attempts in start order, with outcome, duration and the gap to the previous one.
+
+    One row per attempt (run, step, start), numbered within the run by start
+    time (then step name).  The outcome is the status of the attempt's
+    latest-ending report.  The numbering uses a distributed rank, and the
+    previous attempt is found by an equi-join on (run, number - 1), so a run
+    with very many attempts is never gathered into one task or one array.
+    """
+    attempts = (reports.groupBy("Id", F.col("Event.Name").alias("step"),
+                                F.col("Event.StartDateTime").alias("started"))
+                .agg(F.max("Event.EndDateTime").alias("ended"),
+                     F.max_by(F.col("Event.Status"),
+                              F.struct(F.col("Event.EndDateTime"),
+                                       F.coalesce(F.col("Event.Status"), F.lit("")))).alias("outcome")))
+    numbered = (ST.rank_within(attempts, ["Id"], [F.col("started").asc_nulls_last(),
+                                                  F.col("step").asc_nulls_last()])
+                .withColumnRenamed("__rank", "attempt_no").drop("__n"))
+    previous = numbered.select(F.col("Id").alias("__pid"), (F.col("attempt_no") + 1).alias("__next"),
+                               F.col("ended").alias("__prev_end"))
+    joined = numbered.join(previous, (F.col("Id") == F.col("__pid")) & (F.col("attempt_no") == F.col("__next")),
+                           "left")
+    return joined.select("Id", F.col("attempt_no").cast("long"), "step", "started", "ended", "outcome",
+                         C.diff_seconds("ended", "started").alias("duration_s"),
+                         C.diff_seconds("started", "__prev_end").alias("gap_s"))
