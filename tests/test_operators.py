@@ -189,3 +189,20 @@ def test_row_count_and_forbidden_checks(spark):
     assert Q.check_row_count(df, 1, 3).count() == 0
     assert Q.check_row_count(df, 1, 2).first()["count"] == 3
     assert Q.check_row_count(df, 1, 1, F.col("name") == "none").first()["count"] == 0
+
+
+def test_exclusive_ranges_across_partitions_match_lead(spark):
+    rng = random.Random(2)
+    rows = [(rng.randint(0, 500), rng.randint(0, 500)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "lo int, hi int")
+    got = sorted(tuple(r) for r in Q.check_exclusive_ranges(df, "lo", "hi").collect())
+    ordered = sorted(rows)
+    want = sorted(r for i, r in enumerate(ordered)
+                  if r[0] >= r[1] or (i + 1 < len(ordered) and r[1] >= ordered[i + 1][0]))
+    assert got == want
+    big = R.collect_next(df.withColumn("g", F.lit(0)), ["g"], [F.col("lo").asc(), F.col("hi").asc()],
+                         F.col("lo"), "n", 1, 16, None)
+    small = R.collect_next(df.withColumn("g", F.lit(0)), ["g"], [F.col("lo").asc(), F.col("hi").asc()],
+                           F.col("lo"), "n", 1)
+    assert sorted((r["lo"], r["hi"], tuple(r["n"])) for r in big.collect()) == \
+        sorted((r["lo"], r["hi"], tuple(r["n"])) for r in small.collect())
