@@ -339,8 +339,9 @@ def overlapping_step_ranges(exec_log: DataFrame) -> DataFrame:
             .select(F.col("StructField.Id").alias("Id"), F.col("StructField.Event.Name").alias("step"),
                     F.col("StructField.Event.StartDateTime").alias("start"),
                     F.col("StructField.Event.EndDateTime").alias("end")))
-    w = Window.partitionBy("Id").orderBy("start", "end")
-    nxt = done.withColumn("next_start", F.lead("start").over(w))
+    following = R.collect_next(done, ["Id"], [F.col("start").asc(), F.col("end").asc()], F.col("start"),
+                               "__following", 1)
+    nxt = following.withColumn("next_start", F.try_element_at(F.col("__following"), F.lit(1)))
     bad = (F.col("start") >= F.col("end")) | (F.col("next_start").isNotNull()
                                               & (F.col("end") >= F.col("next_start")))
     return nxt.where(bad).select("Id", "step", "start", "end", "next_start")
@@ -416,11 +417,12 @@ def step_transition_counts(exec_log: DataFrame) -> DataFrame:
                     F.col("StructField.Event.Status").alias("status"),
                     F.col("StructField.Event.StartDateTime").alias("start"),
                     F.col("StructField.Event.EndDateTime").alias("end")))
-    w = Window.partitionBy("Id").orderBy("end", "start", "step", "status")
-    pairs = (done.withColumn("to_step", F.lead("step").over(w))
-             .withColumn("to_status", F.lead("status").over(w))
-             .withColumn("__has_next", F.lead(F.lit(True)).over(w))
-             .where(F.col("__has_next")))
+    order = [F.col("end").asc(), F.col("start").asc(), F.col("step").asc(), F.col("status").asc()]
+    nxt = F.struct(F.col("step").alias("step"), F.col("status").alias("status"))
+    following = R.collect_next(done, ["Id"], order, nxt, "__following", 1)
+    pairs = (following.where(F.size("__following") == 1)
+             .withColumn("to_step", F.col("__following")[0]["step"])
+             .withColumn("to_status", F.col("__following")[0]["status"]))
     return (pairs.groupBy(F.col("step").alias("from_step"), F.col("status").alias("from_status"),
                           "to_step", "to_status")
             .agg(F.count(F.lit(1)).alias("count")))
