@@ -90,6 +90,12 @@ def event_log(init_log: DataFrame, exec_log: DataFrame) -> DataFrame:
     return joined.select(*HEADER_COLUMNS, "Name", "Event", "Details")
 
 
+def _newest_key(prefix: str = ""):
+    """Ordering struct whose maximum is the newest report (same order as ``newest_first``)."""
+    fields = ["Event.StartDateTime", "Event.EndDateTime", *EVENT_TIEBREAK]
+    return F.struct(*[F.col(f"{prefix}{f}").alias(f"k{i}") for i, f in enumerate(fields)])
+
+
 def step_matrix(events: DataFrame, as_of, steps=MATRIX_STEPS, timeout_s: int = 600) -> DataFrame:
     """One row per (run, reported name) with one status column per listed step.
 
@@ -97,23 +103,27 @@ def step_matrix(events: DataFrame, as_of, steps=MATRIX_STEPS, timeout_s: int = 6
     ``PipelineExecutionDuration`` runs from the header time to the newest
     report's end (or ``as_of`` while open).  Both are computed over all of a
     run's reports before the newest report per step is kept.
+
+    The logs are reduced once, by a partial (map-side) aggregation per (run,
+    step): the step's newest report, its newest-report key and its latest
+    end.  The per-run values then come from a window over that small table
+    (a few rows per run), so a run with very many reports is never sorted in
+    one task and the logs are read once.
     """
-    newest = R.newest_first(tiebreak=EVENT_TIEBREAK)
-    by_run = Window.partitionBy("Id")
-    w_newest = by_run.orderBy(*newest).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    w_end = by_run.orderBy(F.col("Event.EndDateTime").desc_nulls_last(),
-                           F.col("Event.Name").desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    w_step = Window.partitionBy("Id", F.col("Event.Name")).orderBy(*newest)
-    staged = (events
-              .withColumn("ErrorMessage", F.first(F.col("Event.Name")).over(w_end))
-              .withColumn("__newest_end", F.first(F.col("Event.EndDateTime")).over(w_newest))
-              .withColumn("__rn", F.row_number().over(w_step))
-              .where(F.col("__rn") == 1)
-              .withColumn("PipelineExecutionDuration",
-                          C.elapsed("CurrentDatetime", "__newest_end", as_of))
-              .withColumn("__label", S.classify_step("Event", as_of, timeout_s))
-              .withColumn("__step", F.col("Event.Name")))
+    row = F.struct("Id", "Name", "Version", "StartDate", "EndDate", "CurrentDatetime", "Event")
+    newest = _newest_key()
+    per_step = (events.groupBy("Id", F.col("Event.Name").alias("__step"))
+                .agg(F.max_by(row, newest).alias("__r"),
+                     F.max(F.struct(newest.alias("k"), F.col("Event.EndDateTime").alias("end"))).alias("__nk"),
+                     F.max(F.struct(F.col("Event.EndDateTime").alias("end"), F.col("Event.Name").alias("name")))
+                     .alias("__ek")))
+    run = Window.partitionBy("Id")
+    staged = (per_step
+              .withColumn("ErrorMessage", F.max("__ek").over(run)["name"])
+              .withColumn("__newest_end", F.max("__nk").over(run)["end"])
+              .select("__step", "__r.*", "ErrorMessage", "__newest_end")
+              .withColumn("PipelineExecutionDuration", C.elapsed("CurrentDatetime", "__newest_end", as_of))
+              .withColumn("__label", S.classify_step("Event", as_of, timeout_s)))
     keys = ["Id", "Name", "Version", "StartDate", "EndDate", "CurrentDatetime", "ErrorMessage",
             "PipelineExecutionDuration"]
     pivoted = R.pivot_steps(staged, keys, "__step", "__label", steps)
