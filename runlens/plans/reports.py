@@ -146,7 +146,9 @@ def instance_status(events: DataFrame, as_of, terminal: str = "FINAL_EVENT", sta
     map-side) joined back null-safely, instead of a window over the
     instance, so that one busy instance is never sorted in a single task.
     """
-    newest = R.latest_per_key(events, ["Id"], R.newest_first(tiebreak=EVENT_TIEBREAK))
+    # The run's newest report as a partial aggregation (reduced map-side, never one sorted task per run).
+    row = F.struct(*[F.col(c) for c in events.columns])
+    newest = events.groupBy(F.col("Id").alias("__id")).agg(F.max_by(row, _newest_key()).alias("__r")).select("__r.*")
     inst_max = (events.groupBy("Name", "Version", "EndDate")
                 .agg(F.max("CurrentDatetime").alias("__inst_max"))
                 .select(F.col("Name").alias("__n"), F.col("Version").alias("__v"),
