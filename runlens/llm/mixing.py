@@ -54,8 +54,9 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000
     At most ``max_labelled`` labelled documents, chosen by a hash of their
     ids, are read, and the ``max_words`` words that tell the domains apart
     best are kept; both bound what is broadcast or reaches the driver.  Words
-    that more than a fifth of the documents hold are left out: they tell
-    languages apart rather than domains, and they come together.
+    that more than a fifth of the documents hold are left out, as they tell
+    languages apart rather than domains, and so are rare words and those that no domain holds
+    three times as often as all documents do.
     """
     chosen = (labelled.where("doc_id is not null and domain is not null").dropDuplicates(["doc_id"])
               .select(F.col("doc_id").alias("id"), "domain").orderBy(F.xxhash64("id"), "id").limit(max_labelled))
@@ -72,15 +73,11 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000
     gain = sum((F.lit(sizes[d] / total) * (s * F.log(s / overall) + (1 - s) * F.log((1 - s) / (1 - overall)))
                 for d, s in zip(domains, shares)), F.lit(0.0))
     words = (rows.select("domain", F.explode("words").alias("word")).groupBy("word").agg(F.array(*counts).alias("n"))
-             .where(F.col("word").startswith("#") | (overall < 0.2))
+             .where(F.col("word").startswith("#") | (overall.between(0.005, 0.2) & (F.greatest(*shares, F.lit(0.0)) > 3 * overall)))
              .orderBy(F.desc(gain), "word").limit(max_words).collect())
-    bias = [math.log(sizes[d] / total) for d in domains]
-    weights = {}
-    for word, found in words:
-        share = [(n + 0.5) / (sizes[d] + 1.0) for n, d in zip(found, domains)]
-        bias = [b + math.log(1 - s) for b, s in zip(bias, share)]
-        weights[word] = [math.log(s / (1 - s)) for s in share]
-    return DomainModel(domains, bias, weights)
+    # Only present words count: an absent one mostly tells that a text is short.
+    weights = {word: [math.log((n + 0.5) / (sizes[d] + 1.0)) for n, d in zip(found, domains)] for word, found in words}
+    return DomainModel(domains, [math.log(sizes[d] / total) for d in domains], weights)
 
 
 def posteriors(text: Column, model: DomainModel) -> Column:
