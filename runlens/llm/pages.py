@@ -1,8 +1,8 @@
 """Main text of web pages, found with a graphical model over the page's element tree.
 
-Every block element is a node that is main text or not.  Its tag, class words
-and share of linked text speak for one or the other, and parents and children
-tend to agree.  Messages passed up and then down the tree give each node's
+Every block element is a node that is main text or not.  Its class words, what
+it lies in and its share of linked text speak for one or the other, and how far
+it agrees with its parent depends on its tag.  Messages passed up and then down the tree give each node's
 exact probability.  All potentials are counted on labelled pages.
 
 Defined results for odd input: a NULL or empty page has an empty text; pages
@@ -39,7 +39,9 @@ class Tree(HTMLParser):
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
-        self.parents, self.features, self.labels = [-1], [["root"]], [False]
+        self.parents, self.tags, self.labels = [-1], [""], [False]
+        self.words: list[set[str]] = [set()]
+        self.around: list[set[str]] = [set()]
         self.open: list[tuple[str, int]] = [("", 0)]
         self.blocks: list[tuple[int, str]] = []
         self.chars, self.linked = [0], [0]
@@ -74,7 +76,9 @@ class Tree(HTMLParser):
         words = re.findall("[a-z]+", f"{found.get('class') or ''} {found.get('id') or ''} {found.get('role') or ''}".lower())
         parent = self.open[-1][1]
         self.parents.append(parent)
-        self.features.append([f"<{tag}>", *sorted(set(words))])
+        self.tags.append(tag)
+        self.words.append(set(words))
+        self.around.append(self.around[parent] | {f"in {w}" for w in self.words[parent]} | {f"in <{self.tags[parent]}>"})
         self.labels.append("data-main" in found or (self.labels[parent] and "data-rest" not in found))
         self.chars.append(0)
         self.linked.append(0)
@@ -102,13 +106,13 @@ class Tree(HTMLParser):
             self.chars[self.open[-1][1]] += len(data)
             self.linked[self.open[-1][1]] += len(data) * self.links
 
-    def evidence(self) -> list[list[str]]:
+    def evidence(self) -> list[set[str]]:
         """Features of each node, with a mark for those whose whole text is linked."""
         chars, linked = self.chars[:], self.linked[:]
         for i in range(len(chars) - 1, 0, -1):
             chars[self.parents[i]] += chars[i]
             linked[self.parents[i]] += linked[i]
-        return [f + ["links"] if 2 * k > n else f for f, n, k in zip(self.features, chars, linked)]
+        return [w | a | ({"links"} if 2 * k > n else set()) for w, a, n, k in zip(self.words, self.around, chars, linked)]
 
 
 class Model:
@@ -118,13 +122,23 @@ class Model:
         nodes, pairs, features = Counter(), Counter(), (Counter(), Counter())
         for page in pages:
             tree = Tree(page)
-            for parent, label, found in zip(tree.parents, tree.labels, tree.evidence()):
+            for parent, tag, label, found in zip(tree.parents, tree.tags, tree.labels, tree.evidence()):
                 nodes[label] += 1
                 features[label].update(found)
                 if parent >= 0:
                     pairs[tree.labels[parent], label] += 1
-        self.pair = [[(pairs[p, c] + 0.5) / (pairs[p, False] + pairs[p, True] + 1) for c in (False, True)]
-                     for p in (False, True)]
+                    pairs[tree.labels[parent], label, tag] += 1
+
+        def agree(tag: str | None) -> list[list[float]]:
+            """Chances of a child's label given its parent's; those of a tag lean on those of all tags."""
+            if tag is None:
+                return [[(pairs[p, c] + 0.5) / (pairs[p, False] + pairs[p, True] + 1) for c in (False, True)]
+                        for p in (False, True)]
+            return [[(pairs[p, c, tag] + self.pair[p][c]) / (pairs[p, False, tag] + pairs[p, True, tag] + 1)
+                     for c in (False, True)] for p in (False, True)]
+
+        self.pair = agree(None)
+        self.pairs = {key[2]: agree(key[2]) for key in pairs if len(key) == 3}
         # How much more likely a feature is on main text; one never seen says nothing.
         self.odds = {f: (features[1][f] + 0.05) / (nodes[True] + 0.1) * (nodes[False] + 0.1) / (features[0][f] + 0.05)
                      for f in features[0] | features[1]}
@@ -132,10 +146,10 @@ class Model:
     def marginals(self, tree: Tree) -> list[float]:
         """Each node's probability of being main text, by one pass up the tree and one down."""
         own = [[1.0, math.prod(self.odds.get(f, 1.0) for f in found)] for found in tree.evidence()]
-        pair, n = self.pair, len(own)
+        pairs, n = [self.pairs.get(tag, self.pair) for tag in tree.tags], len(own)
         up = [[1.0, 1.0] for _ in own]
         for i in range(n - 1, 0, -1):  # children come after their parents
-            a, b = own[i]
+            (a, b), pair = own[i], pairs[i]
             up[i] = message = [pair[0][0] * a + pair[0][1] * b, pair[1][0] * a + pair[1][1] * b]
             total = message[0] + message[1]
             parent = own[tree.parents[i]]
@@ -146,7 +160,7 @@ class Model:
         belief = own
         belief[0] = [1.0, 0.0]  # the page as a whole is not main text
         for i in range(1, n):
-            above = belief[tree.parents[i]]
+            above, pair = belief[tree.parents[i]], pairs[i]
             rest = [above[0] / up[i][0], above[1] / up[i][1]]  # the parent without this child's message
             a = own[i][0] * (rest[0] * pair[0][0] + rest[1] * pair[1][0])
             b = own[i][1] * (rest[0] * pair[0][1] + rest[1] * pair[1][1])
