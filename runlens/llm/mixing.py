@@ -40,11 +40,11 @@ def _features(text: Column) -> Column:
     """The different words of a text, with marks for its shares of symbols and of capitals."""
     text = F.coalesce(text, F.lit(""))
 
-    def mark(name: str, ignored: str) -> Column:
-        share = 100 * F.length(F.regexp_replace(text, ignored, "")) / (F.length(text) + 1)
+    def mark(name: str, counted: str) -> Column:
+        share = 100 * F.regexp_count(text, F.lit(counted)) / (F.length(text) + 1)
         return F.concat(F.lit(name), F.length(F.bin(share.cast("long"))).cast("string"))
 
-    return F.concat(F.array(mark("#symbols ", "[\\p{L}\\s.,]+"), mark("#capitals ", "[^\\p{Lu}]+")),
+    return F.concat(F.array(mark("#symbols ", "[^\\p{L}\\s.,]"), mark("#capitals ", "\\p{Lu}")),
                     F.split(F.lower(text), "[^\\p{L}]+"))
 
 
@@ -102,13 +102,15 @@ def rate(chances: Column, steps: list[list[float]]) -> Column:
         F.zip_with(chances, step, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)))
 
 
-def fit_rates(scored: DataFrame, domains: list[str], targets: dict[str, float], max_steps: int = 60,
+def fit_rates(scored: DataFrame, domains: list[str], targets: dict[str, float], max_steps: int = 40,
               tolerance: float = 1e-3) -> list[list[float]]:
     """Projected gradient steps that bring the expected token shares to ``targets``.
 
     ``scored`` has (n_tokens, chances).  The error of a domain is weighted by
     the inverse of its share, which keeps a step of length one stable.  A step
-    is one scan with one sum per domain.
+    is one scan with one sum per domain.  The steps end when one moves no
+    share by more than ``tolerance``; targets that no rates reach are met as
+    closely as least squares allow.
     """
     def sums(steps: list[list[float]]) -> list[float]:
         used = F.col("n_tokens") * rate(F.col("chances"), steps)
@@ -120,9 +122,11 @@ def fit_rates(scored: DataFrame, domains: list[str], targets: dict[str, float],
     wanted = [targets.get(d, 0.0) / sum(targets.values()) for d in domains]
     steps: list[list[float]] = []
     now = shares = sums(steps)
-    while len(steps) < max_steps and max(abs(a - b) for a, b in zip(now, wanted)) > tolerance and sum(shares):
+    moved = 1.0
+    while len(steps) < max_steps and moved > tolerance and sum(shares):
         steps.append([(a - b) / max(s, 1e-9) for a, b, s in zip(now, wanted, shares)])
-        now = sums(steps)
+        before, now = now, sums(steps)
+        moved = max(abs(a - b) for a, b in zip(before, now))
     return steps
 
 

@@ -25,6 +25,7 @@ BASE = 0xD6E8FEB86659FD93
 PIECE = 20
 LAST = np.iinfo(np.int64).max
 CHUNK = 2_000_000
+PART = 20_000
 LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))  # a random-looking number for each byte
 
 
@@ -114,6 +115,11 @@ def digests(strings: np.ndarray) -> np.ndarray:
     return mixed(total)
 
 
+def anchors(strings: np.ndarray) -> np.ndarray:
+    """A 64-bit number for the anchor of each string."""
+    return digests(strings[np.arange(len(strings))[:, None], strings[:, -2, None].astype(np.int64) + np.arange(PIECE)])
+
+
 class Suffixes:
     """Suffixes of one text, compared through prefix hashes up to ``length`` bytes."""
 
@@ -190,8 +196,7 @@ def first_owners(strings: np.ndarray, ids: np.ndarray, window: int) -> tuple[np.
     np.minimum.at(owner, place, ids)
     table = np.frombuffer(rows.tobytes(), np.uint8).reshape(-1, width)
     lead, count = table[:, -2].astype(np.int64), table[:, -1].astype(np.int64)
-    anchor = digests(table[np.arange(len(table))[:, None], lead[:, None] + np.arange(PIECE)])
-    _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
+    _, group, size = np.unique(anchors(table), return_inverse=True, return_counts=True)
     shared = np.flatnonzero(size[group] > 1)
     # Equal windows have their anchor in the same place, so a group is an anchor and its place.
     row = np.repeat(shared, count[shared])
@@ -227,7 +232,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     def short(keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(16) & np.uint64(2**24 - 1)).astype(np.uint32)
 
-    def anchors(table: pa.Table) -> pa.Table:
+    def probes(table: pa.Table) -> pa.Table:
         """Each different anchor of a shard, marked if it comes again."""
         keys, counts = np.unique(Anchored(table, window).keys, return_counts=True)
         rows = []
@@ -274,7 +279,15 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         strings = np.concatenate([np.frombuffer(pa.decompress(s, len(i) * width, "zstd"), np.uint8).reshape(-1, width)
                                   for s, i in zip(table.column("strings").to_pylist(), ids)])
         every = np.concatenate(ids)
-        owner, held = first_owners(strings, every, window)
+        owner, held = np.empty(len(every), np.int64), np.empty(len(every), np.uint64)
+        names = anchors(strings)
+        order = np.argsort(names, kind="stable")
+        at = 0
+        while at < len(order):  # whole groups of one anchor, some at a time, bound the memory of the sort
+            to = int(np.searchsorted(names, names[order[min(at + PART, len(order)) - 1]], side="right", sorter=order))
+            some = order[at:to]
+            owner[some], held[some] = first_owners(strings[some], every[some], window)
+            at = to
         cuts = np.cumsum([len(i) for i in ids])[:-1]
         rows = []
         for s, o, h in zip(np.split(digests(strings), cuts), np.split(owner, cuts), np.split(held, cuts)):
@@ -313,7 +326,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                          *(pa.array([r[i] for r in out], k) for i, k in enumerate(kinds))],
                         ["doc_id", "n_bytes", "n_removed", "starts", "ends", "kept"])
 
-    found = texts.groupBy("shard").applyInArrow(anchors, "bucket int, shard int, keys binary, again binary")
+    found = texts.groupBy("shard").applyInArrow(probes, "bucket int, shard int, keys binary, again binary")
     twice = found.groupBy("bucket").applyInArrow(repeated, "bucket int, shard int, keys binary")
     around = texts.groupBy("shard").cogroup(twice.groupBy("shard")).applyInArrow(
         gathered, "bucket int, shard int, ids binary, strings binary")
