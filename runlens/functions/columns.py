@@ -100,14 +100,13 @@ def parse_log_date(c) -> Column:
 def parse_log_datetime(c) -> Column:
     """``yyyy-MM-ddTHH:mm:ss[.fraction]Z`` text to a zone-less time, without a zone shift.
 
-    The trailing ``Z`` is a literal: the wall-clock time is kept as written.
+    The trailing ``Z`` is a literal: the wall-clock time is kept as written,
+    to the microsecond.
     Offsets such as ``+02:00``, missing ``Z`` or impossible values give NULL.
     """
     text = _col(c)
-    shape = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
-    return F.when(text.rlike(shape),
-                  F.try_to_timestamp(F.regexp_replace(text, "Z$", ""),
-                                     F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]")).cast("timestamp_ntz"))
+    shape = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)\d*Z$"
+    return F.when(text.rlike(shape), F.regexp_extract(text, shape, 1).try_cast("timestamp_ntz"))
 
 
 def number_to_id(c, scale: float = 1.0) -> Column:

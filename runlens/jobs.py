@@ -77,7 +77,7 @@ def run_overview_bounded_history(spark: SparkSession, data_dir: str, as_of=DEFAU
 
 def _runs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     init, execs = _logs(spark, data_dir)
-    return reports.latest_runs(init, execs, as_of)
+    return reports.latest_runs(init, execs, as_of, whole=False)
 
 
 def lost_runs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -260,13 +260,13 @@ def overlapping_step_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def step_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact duration statistics per feed and step."""
     init, execs = _logs(spark, data_dir)
-    return monitoring.step_duration_stats(monitoring.step_attempts(monitoring.both_logs(init, execs, True)))
+    return monitoring.step_duration_stats(monitoring.step_attempts(monitoring.both_logs(init, execs, False)))
 
 
 def approx_step_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate duration quantiles per feed and step of the exec log."""
     use_utc(spark)
-    execs = monitoring.flat_reports(logs.read_exec_log(spark, data_dir), "exec", True)
+    execs = monitoring.flat_reports(logs.read_exec_log(spark, data_dir), "exec", False)
     return monitoring.approx_step_duration_quantiles(monitoring.step_attempts(execs))
 
 
@@ -467,7 +467,7 @@ def gated_publish_run_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT
     """Publish the run overview only when its gate checks pass."""
     init, execs = _logs(spark, data_dir)
     return publish.gated_publish(reports.run_overview(init, execs, as_of), new_work_dir(spark, "gate"),
-                                 "run_overview", publish.overview_gate)
+                                 "run_overview", publish.overview_gate, publish.OVERVIEW_COLUMN_COMMENTS)
 
 
 def upsert_run_overview(spark: SparkSession, data_dir: str, as_of="2026-09-01T00:00:00",

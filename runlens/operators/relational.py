@@ -124,7 +124,7 @@ def filter_nested(df: DataFrame, predicate: Column | str) -> DataFrame:
 
 
 def collect_next(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, alias: str,
-                 k: int, partitions: int | None = None, single_task_rows: int | None = 2_000_000) -> DataFrame:
+                 k: int, partitions: int | None = None, small_groups: bool = False) -> DataFrame:
     """Array of ``value`` over the (at most) k rows that follow each row in ``order`` within its key.
 
     Nearest first.  Unlike a window partitioned by ``keys``, this never puts
@@ -135,17 +135,14 @@ def collect_next(df: DataFrame, keys: Sequence[str], order: Sequence[Column], va
     found with small tables only (k rows per partition).
 
     ``order`` must be a total order within a key (add a unique column) and
-    is given ascending (use ``asc_nulls_first`` / ``asc_nulls_last``).  When
-    every key has at most ``single_task_rows`` rows (checked with one partial
-    aggregation), a plain sliding window is used instead.
+    is given ascending (use ``asc_nulls_first`` / ``asc_nulls_last``).  With
+    ``small_groups``, for keys that hold few rows by their nature, a plain
+    sliding window is used instead.
     """
     spark = df.sparkSession
-    if single_task_rows is not None:
-        biggest = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"))
-                   .agg(F.max("__c").alias("__m")).first()["__m"] or 0)
-        if biggest <= single_task_rows:
-            w = Window.partitionBy(*[F.col(c) for c in keys]).orderBy(*order).rowsBetween(1, int(k))
-            return df.withColumn(alias, F.collect_list(value).over(w))
+    if small_groups:
+        w = Window.partitionBy(*[F.col(c) for c in keys]).orderBy(*order).rowsBetween(1, int(k))
+        return df.withColumn(alias, F.collect_list(value).over(w))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared_dir(spark)
     key_cols = [F.col(c) for c in keys]

@@ -31,16 +31,6 @@ def rank_at(q, n: Column) -> Column:
     return F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("long")
 
 
-# Largest group that one task may sort on its own; bigger groups are cut into range partitions.
-SINGLE_TASK_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the biggest group (a partial aggregation; one number reaches the driver)."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c")).agg(F.max("__c").alias("__m")).first()
-    return int(row["__m"] or 0)
-
-
 def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[Column], partitions: int | None) -> DataFrame:
     """Rows range-partitioned on (keys, order), sorted, with partition number and position.
 
@@ -82,17 +72,17 @@ def _join_chunks(ranged: DataFrame, offsets: DataFrame, keys: Sequence[str]) ->
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                partitions: int | None = None, single_task_rows: int | None = SINGLE_TASK_ROWS) -> DataFrame:
+                partitions: int | None = None, small_groups: bool = False) -> DataFrame:
     """Add ``__rank`` (1-based position in ``order`` within the key) and ``__n`` (rows of the key).
 
-    When every key fits in one task (checked: at most ``single_task_rows``
-    rows), a plain window ranks each key.  Otherwise no key is sorted in a
-    single task: rows are range-partitioned on (keys, order), so a hot key is
+    With ``small_groups``, for keys that hold few rows by their nature, such as
+    one run's reports, a plain window ranks each key.  Otherwise no key is
+    sorted in a single task: rows are range-partitioned on (keys, order), so a hot key is
     cut into consecutive chunks; each chunk's size is counted (a small table
     of one row per partition and key), the sizes are turned into offsets, and
     a row's rank is its chunk offset plus its position in the chunk.
     """
-    if single_task_rows is not None and largest_group(df, keys) <= single_task_rows:
+    if small_groups:
         key_cols = [F.col(c) for c in keys]
         w = Window.partitionBy(*key_cols).orderBy(*order)
         return (df.withColumn("__rank", F.row_number().over(w))
@@ -108,15 +98,15 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, alias: str,
-                  partitions: int | None = None, single_task_rows: int | None = SINGLE_TASK_ROWS) -> DataFrame:
+                  partitions: int | None = None, small_groups: bool = False) -> DataFrame:
     """Add ``alias``: the sum of ``value`` over the key's rows up to and including this one, in ``order``.
 
-    Like :func:`rank_within`: a plain window when every key fits one task;
+    Like :func:`rank_within`: a plain window with ``small_groups``;
     otherwise a hot key is cut into range partitions, each chunk sums
     locally (a window over one chunk) and adds the totals of the key's
     earlier chunks.  ``order`` must be a total order within the key.
     """
-    if single_task_rows is not None and largest_group(df, keys) <= single_task_rows:
+    if small_groups:
         w = Window.partitionBy(*[F.col(c) for c in keys]).orderBy(*order).rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(alias, F.sum(value).over(w))

@@ -98,7 +98,8 @@ def overview_gate(candidate: DataFrame) -> DataFrame:
     }, unique=("unique:Id", F.col("Id")))
 
 
-def gated_publish(candidate: DataFrame, root: str, name: str, gate) -> DataFrame:
+def gated_publish(candidate: DataFrame, root: str, name: str, gate,
+                  column_comments: dict[str, str] | None = None) -> DataFrame:
     """Write ``candidate`` to a staging version, run ``gate`` on it, and publish only on a pass.
 
     On failure the published table keeps pointing at its previous version,
@@ -110,13 +111,11 @@ def gated_publish(candidate: DataFrame, root: str, name: str, gate) -> DataFrame
     candidate.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     results = gate(staged)
-    failures = results.agg(F.coalesce(F.sum("failures"), F.lit(0)).alias("n")).first()["n"]
-    passed = failures == 0
+    rows = [tuple(r) for r in results.collect()]  # one row per check
+    passed = not any(failures for _, failures in rows)
     if passed:
-        TB.publish_table(staged, root, name, TABLE_COMMENTS.get(name), version_path=staging)
-    flag = results.agg(F.count(F.lit(1))).select(F.lit("published").alias("check"),
-                                                  F.lit(0 if passed else 1).cast("long").alias("failures"))
-    return results.unionByName(flag)
+        TB.publish_table(staged, root, name, TABLE_COMMENTS.get(name), column_comments, version_path=staging)
+    return spark.createDataFrame([*rows, ("published", 0 if passed else 1)], "check string, failures long")
 
 
 def compact_log(log: DataFrame) -> DataFrame:

@@ -23,9 +23,11 @@ from runlens.schemas import MATRIX_STEPS
 
 HEADER_COLUMNS = ["Id", "CurrentDatetime", "ExecutionName", "Version", "StartDate", "EndDate"]
 
-# Reports with equal start and end times are ordered by these fields (descending),
-# so that the choice of "newest report" does not depend on partitioning.
-EVENT_TIEBREAK = ["Event.Status", "Event.Traceback", "Event.Description", "Name", "Details"]
+# Reports with equal start and end times are ordered by these fields (descending), so that the choice
+# of "newest report" does not depend on partitioning. The wide texts decide last: summaries, which
+# show none of them, order by the narrow fields alone and need not read them.
+STATUS_TIEBREAK = ["Event.Status", "Event.Name", "Name"]
+EVENT_TIEBREAK = [*STATUS_TIEBREAK, "Event.Traceback", "Event.Description", "Details"]
 
 # Init reports written at the same time are ordered by these fields (ascending) when picking a header.
 HEADER_TIEBREAK = ["Name", "Version", "StartDate", "EndDate"]
@@ -184,23 +186,24 @@ RUN_OVERVIEW_COLUMNS = ["Status", "Id", "CurrentDateTime", "Name", "Version", "S
 
 
 def latest_runs(init_log: DataFrame, exec_log: DataFrame, as_of, terminal: str = "LAST_EVENT",
-                timeout_s: int = 300) -> DataFrame:
+                timeout_s: int = 300, whole: bool = True) -> DataFrame:
     """Per init run: the newest init report's header and details, the newest exec
     report's event and details, the run status and duration.
 
     This is the core of the run overview without the newer-runs history and
-    keys; status summaries build on it directly.
+    keys; status summaries build on it directly, with ``whole`` off to leave
+    the reports' long texts unread.
     """
+    ties = EVENT_TIEBREAK if whole else STATUS_TIEBREAK
     init_latest = R.latest_per_key(init_log.select("StructField.*"), ["Id"],
-                                   R.newest_first(tiebreak=EVENT_TIEBREAK))
+                                   R.newest_first(tiebreak=ties))
     exec_latest = R.latest_per_key(
         exec_log.select(F.col("StructField.Id").alias("Id"),
                         F.col("StructField.Name").alias("ExecName"),
                         F.col("StructField.Event").alias("ExecEvent"),
                         F.col("StructField.Details").alias("ExecDetails")),
         ["Id"], R.newest_first("ExecEvent.StartDateTime", "ExecEvent.EndDateTime",
-                               ["ExecEvent.Status", "ExecEvent.Traceback", "ExecEvent.Description", "ExecName",
-                                "ExecDetails"])).drop("ExecName")
+                               [f"Exec{c}" for c in ties])).drop("ExecName")
     runs = R.attach_latest(init_latest, exec_latest, "Id")
     latest = F.coalesce(F.col("ExecEvent"), F.col("Event"))
     status = S.classify_run("LatestEvent", as_of, terminal, timeout_s)

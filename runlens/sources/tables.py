@@ -41,40 +41,42 @@ def publish_table(df: DataFrame, root: str, name: str, comment: str | None = Non
     """Replace a catalog table in full with ``df`` and store its descriptions.
 
     The data goes to a new version folder below ``root`` (or to an already
-    written ``version_path``); then the catalog entry is created or moved to
-    it.  ``bucket_by=(n, column)`` writes the version hash-bucketed on that
+    written ``version_path``); then the catalog entry is moved to it, or made
+    anew where columns or buckets changed.  ``bucket_by=(n, column)`` writes the version hash-bucketed on that
     column, so that later joins, windows and groupings on it read the table
     without a shuffle.  Returns the version folder.
     """
     spark = df.sparkSession
     path = version_path or new_version_path(root, name)
     ident = _quote(name)
+    staging = f"{name}__v_{uuid.uuid4().hex[:12]}"
     if bucket_by is not None:
         n, column = bucket_by
-        staging = f"{name}__v_{uuid.uuid4().hex[:12]}"
         (df.write.mode("errorifexists").format("parquet").bucketBy(int(n), column)
          .option("path", path).saveAsTable(staging))
-        if not spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {ident}")
-            _describe(spark, ident, comment, column_comments)
-        else:
-            spark.sql(f"ALTER TABLE {ident} SET LOCATION {_text(path)}")
-            spark.sql(f"REFRESH TABLE {ident}")
-            # The staging entry points at the same files; dropping an external entry keeps them.
-            spark.sql(f"DROP TABLE {_quote(staging)}")
-        return path
-    if version_path is None:
-        df.write.mode("errorifexists").parquet(path)
-    if spark.catalog.tableExists(name):
-        # Moving the location keeps the stored descriptions.
+    else:
+        if version_path is None:
+            df.write.mode("errorifexists").parquet(path)
+        spark.sql(f"CREATE TABLE {_quote(staging)} USING parquet LOCATION {_text(path)}")
+    # Both entries only point at files, so dropping one keeps the data.
+    if spark.catalog.tableExists(name) and _layout(spark, name) == _layout(spark, staging):
         spark.sql(f"ALTER TABLE {ident} SET LOCATION {_text(path)}")
+        spark.sql(f"DROP TABLE {_quote(staging)}")
         spark.sql(f"REFRESH TABLE {ident}")
     else:
-        spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION {_text(path)}")
-        _describe(spark, ident, comment, column_comments)
+        spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {ident}")
+    _describe(spark, ident, comment, column_comments)
     return path
 
 
+def _layout(spark: SparkSession, name: str) -> tuple:
+    """Columns and buckets of a table: what its catalog entry says about the files."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
+    buckets = [r["data_type"] for r in rows if r["col_name"] in ("Num Buckets", "Bucket Columns")]
+    return [(f.name, f.dataType) for f in spark.table(name).schema.fields], buckets
+
+
 def _describe(spark: SparkSession, ident: str, comment: str | None, column_comments: dict[str, str] | None) -> None:
     if comment:
         spark.sql(f"COMMENT ON TABLE {ident} IS {_text(comment)}")

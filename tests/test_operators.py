@@ -106,7 +106,7 @@ def test_collect_next_matches_brute_force_with_a_hot_key(spark):
     order = [F.col("t").asc_nulls_first(), F.col("id").asc_nulls_first()]
     for k, parts in [(1, 3), (5, 64), (20, 7)]:
         got = {r["id"]: list(r["next"]) for r in
-               R.collect_next(df, ["k"], order, F.col("id"), "next", k, parts, None).collect()}
+               R.collect_next(df, ["k"], order, F.col("id"), "next", k, parts).collect()}
         for key in {r[0] for r in rows}:
             members = sorted((t, i) for kk, i, t in rows if kk == key)
             for pos, (_, i) in enumerate(members):
@@ -120,7 +120,7 @@ def test_running_total_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "k string, i int, v int")
     for parts in (2, 50):
         got = {r["i"]: r["total"] for r in
-               ST.running_total(df, ["k"], [F.col("i").asc()], F.col("v"), "total", parts, None).collect()}
+               ST.running_total(df, ["k"], [F.col("i").asc()], F.col("v"), "total", parts).collect()}
         for key in {r[0] for r in rows}:
             acc = 0
             for kk, i, v in sorted((r for r in rows if r[0] == key), key=lambda r: r[1]):
@@ -132,7 +132,7 @@ def test_rank_within_matches_brute_force(spark):
     rows = [("hot" if i % 5 else "cold", i, (i * 37) % 101) for i in range(400)]
     df = spark.createDataFrame(rows, "k string, i int, v int")
     got = {r["i"]: (r["__rank"], r["__n"]) for r in
-           ST.rank_within(df, ["k"], [F.col("v").asc(), F.col("i").asc()], 30, None).collect()}
+           ST.rank_within(df, ["k"], [F.col("v").asc(), F.col("i").asc()], 30).collect()}
     for key in ("hot", "cold"):
         members = sorted((v, i) for k, i, v in rows if k == key)
         for pos, (_, i) in enumerate(members, start=1):
@@ -143,14 +143,14 @@ def test_window_and_distributed_paths_agree(spark):
     rows = [("hot" if i % 4 else None, i, (i * 13) % 29) for i in range(300)]
     df = spark.createDataFrame(rows, "k string, i int, v int")
     order = [F.col("v").asc(), F.col("i").asc()]
-    small = ST.rank_within(df, ["k"], order).select("i", "__rank", "__n")
-    big = ST.rank_within(df, ["k"], order, 16, None).select("i", "__rank", "__n")
+    small = ST.rank_within(df, ["k"], order, small_groups=True).select("i", "__rank", "__n")
+    big = ST.rank_within(df, ["k"], order, 16).select("i", "__rank", "__n")
     assert small.exceptAll(big).count() == 0 and big.exceptAll(small).count() == 0
-    a = ST.running_total(df, ["k"], order, F.col("v"), "t").select("i", "t")
-    b = ST.running_total(df, ["k"], order, F.col("v"), "t", 16, None).select("i", "t")
+    a = ST.running_total(df, ["k"], order, F.col("v"), "t", small_groups=True).select("i", "t")
+    b = ST.running_total(df, ["k"], order, F.col("v"), "t", 16).select("i", "t")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    c = R.collect_next(df, ["k"], order, F.col("i"), "n", 4).select("i", "n")
-    d = R.collect_next(df, ["k"], order, F.col("i"), "n", 4, 16, None).select("i", "n")
+    c = R.collect_next(df, ["k"], order, F.col("i"), "n", 4, small_groups=True).select("i", "n")
+    d = R.collect_next(df, ["k"], order, F.col("i"), "n", 4, 16).select("i", "n")
     assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
 
 
@@ -201,8 +201,8 @@ def test_exclusive_ranges_across_partitions_match_lead(spark):
                   if r[0] >= r[1] or (i + 1 < len(ordered) and r[1] >= ordered[i + 1][0]))
     assert got == want
     big = R.collect_next(df.withColumn("g", F.lit(0)), ["g"], [F.col("lo").asc(), F.col("hi").asc()],
-                         F.col("lo"), "n", 1, 16, None)
+                         F.col("lo"), "n", 1, 16)
     small = R.collect_next(df.withColumn("g", F.lit(0)), ["g"], [F.col("lo").asc(), F.col("hi").asc()],
-                           F.col("lo"), "n", 1)
+                           F.col("lo"), "n", 1, small_groups=True)
     assert sorted((r["lo"], r["hi"], tuple(r["n"])) for r in big.collect()) == \
         sorted((r["lo"], r["hi"], tuple(r["n"])) for r in small.collect())

@@ -201,3 +201,28 @@ def test_load_seed_reads_csv_with_type_overrides(spark, tmp_path):
     salary.write_text("job_title,salary\nAnalyst,10000\nBroken,n/a\n")
     typed = {r["job_title"]: r["salary"] for r in logs.load_seed(spark, str(salary), {"salary": "bigint"}).collect()}
     assert typed == {"Analyst": 10000, "Broken": None}
+
+
+def test_rebuilding_with_other_buckets_keeps_all_rows(spark, sf0001):
+    from runlens import jobs
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        first = sorted(map(tuple, jobs.build_status_reports(spark, sf0001).collect()))
+        spark.conf.set("spark.sql.shuffle.partitions", "9")
+        assert sorted(map(tuple, jobs.build_status_reports(spark, sf0001).collect())) == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_feed_without_active_runs_has_peak_zero(spark):
+    import datetime as dt
+
+    from runlens.plans import fetches
+    start = dt.datetime(2026, 8, 1)
+    rows = [("a", start, dt.timedelta(seconds=60), None), ("a", start + dt.timedelta(seconds=30), dt.timedelta(seconds=60), None),
+            ("b", start, dt.timedelta(0), None)]
+    runs = spark.createDataFrame(rows, "Name string, CurrentDateTime timestamp_ntz, PipelineDuration interval day to second, "
+                                       "LatestEvent struct<StartDateTime: timestamp_ntz, EndDateTime: timestamp_ntz>")
+    got = sorted(map(tuple, fetches.concurrent_run_peaks(runs).collect()))
+    assert got == [("a", 2, start + dt.timedelta(seconds=30)), ("b", 0, None)]
