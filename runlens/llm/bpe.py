@@ -34,7 +34,7 @@ PRE_TOKEN = regex.compile(
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 NONE = np.int64(2**62)
 ROWS = 1 << 15
-KEPT_PIECES = 2_000_000
+KEPT_PIECES = 400_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -169,7 +169,7 @@ def _known(bpe: Bpe, texts: list[str]) -> Iterator[list[str]]:
     at = 0
     while at < len(texts):
         some, size = [], 0
-        while at < len(texts) and size < 4_000_000:
+        while at < len(texts) and size < 1_000_000:
             some.append(bpe.split(texts[at]))
             size, at = size + len(texts[at]), at + 1
         bpe.forget()
@@ -245,7 +245,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, limit: int = 10
             totals, at = [], 0
             while at < len(texts):
                 some, size = [], 0
-                while at < len(texts) and size < 4_000_000:
+                while at < len(texts) and size < 1_000_000:
                     some.append(Counter(bpe.split(texts[at])))
                     size, at = size + len(texts[at]), at + 1
                 new = set().union(*some) - counts.keys()
