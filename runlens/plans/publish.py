@@ -10,7 +10,7 @@ from the raw logs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.operators import quality as Q
@@ -135,25 +135,30 @@ def flatten_log(log: DataFrame) -> DataFrame:
     return log.select(*cols, "timestamp")
 
 
-def append_batches(store: TB.LogStore, landing: DataFrame, label: str, ingested_at=None,
-                   exclude_label: bool = True) -> DataFrame:
+def append_batches(store: TB.LogStore, landing: DataFrame, label: str, ingested_at=None) -> DataFrame:
     """Append the accepted landing batches to their logs, all or nothing per batch.
 
-    Batches already recorded in the store's ledger (by another run) are
-    skipped; the rows of this run go to parts named ``label``, which makes a
-    retry of the same run replace rather than duplicate them.  Returns one
-    row per landing batch with its verdict.
+    The records of a batch may arrive over several runs.  Each run decides
+    the batches it touches over all their records so far, and its rows
+    replace those of earlier decisions; so a re-sent batch is appended once,
+    and one that turns out bad is withdrawn.  A record keeps the storage time
+    of its first arrival.  Returns one row per touched batch with its verdict.
     """
-    ledger = store.ledger()
-    if exclude_label:
-        ledger = ledger.where(F.col("label") != F.lit(label))
     stamp = F.current_timestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp")
-    records = L.accepted_records(landing, ledger)
+    store.keep_landing(landing.withColumn("ingested_at", stamp), label)
+    seen = store.landing()
+    new = seen.where(F.col("label") == label)
+    # Batch numbers rise with time, so their range spares most older files.
+    first, last = new.agg(F.min("batch_id"), F.max("batch_id")).first()
+    touched = (seen.where(F.col("batch_id").between(F.lit(first), F.lit(last)))
+               .join(new.select("batch_id").distinct(), "batch_id", "left_semi")
+               .withColumn("ingested_at", F.min("ingested_at").over(Window.partitionBy("batch_id", "record_id"))))
+    records = L.accepted_records(touched)
     for target in L.TARGETS:
-        store.append(L.as_log_rows(records, target, stamp), target, label)
-    verdicts = L.batch_verdicts(landing)
-    fresh = verdicts.where(F.col("appended")).join(ledger.select("batch_id"), "batch_id", "left_anti")
-    store.record_batches(fresh, label)
+        store.append(L.as_log_rows(records, target, F.col("ingested_at")), target, label)
+    verdicts = L.batch_verdicts(touched)
+    arrivals = touched.groupBy("batch_id").agg(F.count(F.lit(1)).alias("arrivals"))
+    store.record_batches(verdicts.join(arrivals, "batch_id"), label)
     return verdicts
 
 

@@ -14,8 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runlens.schemas import LANDING
 from runlens.session import path_exists
 
+# Columns of a log store's own folders; every one ends with the label of the run that wrote the row.
+PART_KEY = T.StructType().add("batch_id", "long").add("label", "string")
+LANDED = T.StructType([*LANDING.fields]).add("ingested_at", "timestamp").add("label", "string")
+DECISIONS = (T.StructType().add("batch_id", "long").add("target_log", "string").add("appended", "boolean")
+             .add("arrivals", "long").add("label", "string"))
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -105,13 +112,19 @@ def ensure_log_table(spark: SparkSession, path: str, schema: T.StructType) -> bo
 
 
 class LogStore:
-    """An append-only log: an optional read-only base table plus appended parts.
+    """A log that landing batches are appended to: an optional read-only base table plus appended parts.
+
+    Each run writes folders named after it, with overwrite semantics, so
+    repeating a run, or replaying a streaming micro-batch, rewrites its own
+    parts instead of appending twice:
+
+    * ``_landing``: the landing records as they came;
+    * ``_batches``: what the run decided on each landing batch it touched;
+    * one folder per log: the rows of the accepted batches.
 
-    Each append writes one part folder named after the appending run
-    (``<root>/<log>/part-<label>``) with overwrite semantics, so repeating a
-    run, or replaying a streaming micro-batch, rewrites the same part instead
-    of appending twice.  A ledger of appended landing batches lives next to
-    the parts.
+    A landing batch may reach the store over several runs.  Each of them
+    decides it anew over all its records so far, and only the rows of the
+    decision that saw most records count.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
@@ -121,42 +134,53 @@ class LogStore:
         self.schemas = schemas
         self.base = base or {}
 
-    def parts_path(self, log: str) -> str:
-        return f"{self.root}/{log}"
+    def _write(self, rows: DataFrame, folder: str, label: str) -> None:
+        rows.withColumn("label", F.lit(label)).write.mode("overwrite").parquet(f"{self.root}/{folder}/part-{label}")
+
+    def _read(self, folder: str, schema: T.StructType) -> DataFrame:
+        path = f"{self.root}/{folder}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
     def read(self, log: str) -> DataFrame:
-        """All rows of a log: the base table and every appended part."""
+        """All rows of a log: the base table and the appended rows that no later decision replaced."""
         schema = self.schemas[log]
-        frames = []
-        if log in self.base:
-            frames.append(self.spark.read.schema(schema).parquet(self.base[log]))
-        parts = self.parts_path(log)
-        if path_exists(self.spark, parts):
-            frames.append(self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-                          .parquet(parts))
-        if not frames:
-            return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        parts = self._read(log, T.StructType([*schema.fields, *PART_KEY.fields]))
+        current = parts.join(self._replaced(), PART_KEY.fieldNames(), "left_anti").select(*schema.fieldNames())
+        if log not in self.base:
+            return current
+        return self.spark.read.schema(schema).parquet(self.base[log]).unionByName(current)
 
     def append(self, rows: DataFrame, log: str, label: str) -> None:
-        """Write ``rows`` as the part of run ``label`` (replacing an earlier attempt of that run)."""
-        rows.select(*self.schemas[log].fieldNames()).write.mode("overwrite").parquet(
-            f"{self.parts_path(log)}/part-{label}")
+        """Write ``rows``, which carry their ``batch_id``, as the part of run ``label``."""
+        self._write(rows.select("batch_id", *self.schemas[log].fieldNames()), log, label)
 
-    def ledger(self) -> DataFrame:
-        """Landing batches appended so far (``batch_id``, ``target_log``, ``label``)."""
-        path = f"{self.root}/_batches"
-        schema = "batch_id bigint, target_log string, label string"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    def keep_landing(self, records: DataFrame, label: str) -> None:
+        """Store the landing records of run ``label``; ``ingested_at`` tells when they came."""
+        self._write(records.select(*LANDED.fieldNames()[:-1]), "_landing", label)
+
+    def landing(self) -> DataFrame:
+        """All landing records so far, with their ``ingested_at`` and ``label``."""
+        return self._read("_landing", LANDED)
 
     def record_batches(self, batches: DataFrame, label: str) -> None:
-        (batches.select("batch_id", "target_log", F.lit(label).alias("label"))
-         .write.mode("overwrite").parquet(f"{self.root}/_batches/part-{label}"))
+        """Store the decisions of run ``label``: (batch_id, target_log, appended, arrivals)."""
+        self._write(batches.select(*DECISIONS.fieldNames()[:-1]), "_batches", label)
+
+    def _decisions(self) -> DataFrame:
+        """Per landing batch its valid decision and the labels of all runs that decided it."""
+        row = F.struct("target_log", "appended", "label")
+        return self._read("_batches", DECISIONS).groupBy("batch_id").agg(
+            F.max_by(row, F.struct("arrivals", "label")).alias("valid"), F.collect_set("label").alias("labels"))
+
+    def _replaced(self) -> DataFrame:
+        return self._decisions().select("batch_id", F.explode(
+            F.array_remove("labels", F.col("valid.label"))).alias("label"))
+
+    def ledger(self) -> DataFrame:
+        """Landing batches whose rows are in a log: (batch_id, target_log, label)."""
+        return self._decisions().where("valid.appended").select("batch_id", "valid.target_log", "valid.label")
 
 
 def validate_log_rows(rows: DataFrame, required: list[str], max_lengths: dict[str, int] | None = None) -> DataFrame:

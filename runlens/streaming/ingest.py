@@ -1,15 +1,11 @@
 """Ingest landing records continuously into the two logs.
 
 Each micro-batch of landing records goes through the same all-or-nothing
-batch rules as the batch job.  Its rows are written to log parts named
-after the micro-batch, with overwrite semantics, and the appended landing
-batches are recorded in the store's ledger under the same name; a landing
-batch already in the ledger from an earlier micro-batch is skipped.  After
-a stop, the checkpoint resumes at the first unfinished micro-batch, and
+rules as the batch job.  A landing batch may be spread over any number of
+files and micro-batches: each micro-batch decides the batches it touches over
+all their records so far (see :func:`runlens.plans.publish.append_batches`).
+After a stop, the checkpoint resumes at the first unfinished micro-batch, and
 replaying it rewrites its own parts, so nothing is lost or appended twice.
-
-A landing batch is expected to arrive within one landing file (the sender
-writes a batch at once); a file is never split across micro-batches.
 """
 
 from __future__ import annotations

@@ -129,30 +129,38 @@ def test_stream_reports_equal_batch_after_restart(spark, sf001, tmp_path):
         assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_stream_ingest_equals_batch_append(spark, data_root, tmp_path):
-    data = str(data_root / "sf0.1")
-    src = tmp_path / "landing"
-    src.mkdir()
-    staged = tempfile.mkdtemp(dir=tmp_path)
-    # Split by whole batches so that each landing batch sits in one file.
-    table = pq.read_table(logs.table_path(data, "log_landing")).sort_by("batch_id")
-    batch_ids = sorted(set(table.column("batch_id").to_pylist()))
-    cut = batch_ids[len(batch_ids) // 2]
-    import pyarrow.compute as pc
-    first = table.filter(pc.less(table["batch_id"], cut))
-    second = table.filter(pc.greater_equal(table["batch_id"], cut))
-    pq.write_table(first, os.path.join(staged, "a.parquet"))
-    pq.write_table(second, os.path.join(staged, "b.parquet"))
+def test_stream_ingest_equals_batch_append(spark, sf001, tmp_path):
+    """Landing files cut at any row, with a restart in between, give the logs of one batch run."""
+    src, staged = tmp_path / "landing", tmp_path / "staged"
+    src.mkdir(), staged.mkdir()
+    files = _split_copy(logs.table_path(sf001, "log_landing"), str(staged), 3)
     store = TB.LogStore(spark, str(tmp_path / "stream_logs"), schemas.LOG_SCHEMAS)
-    checkpoint = str(tmp_path / "ckpt")
-    shutil.copy(os.path.join(staged, "a.parquet"), src)
-    SI.start_ingest(spark, str(src), store, checkpoint, {"availableNow": True}, ingested_at=AS_OF).awaitTermination()
-    shutil.copy(os.path.join(staged, "b.parquet"), src)
-    SI.start_ingest(spark, str(src), store, checkpoint, {"availableNow": True}, ingested_at=AS_OF).awaitTermination()
-    batch_store = TB.LogStore(spark, str(tmp_path / "batch_logs"), schemas.LOG_SCHEMAS)
-    publish.append_batches(batch_store, logs.read_landing(spark, data), "all", AS_OF)
+    for arrived in (files[:2], files[2:]):
+        for path in arrived:
+            shutil.copy(path, src)
+        SI.start_ingest(spark, str(src), store, str(tmp_path / "ckpt"), {"availableNow": True}, 1,
+                        ingested_at=AS_OF).awaitTermination()
+    whole = TB.LogStore(spark, str(tmp_path / "batch_logs"), schemas.LOG_SCHEMAS)
+    publish.append_batches(whole, logs.read_landing(spark, sf001), "all", AS_OF)
     for kind in ("init", "exec"):
-        assert _rows(store.read(kind)) == _rows(batch_store.read(kind))
+        assert _rows(store.read(kind)) == _rows(whole.read(kind))
+    assert _rows(store.ledger().drop("label")) == _rows(whole.ledger().drop("label"))
+
+
+def test_a_batch_that_turns_out_bad_is_withdrawn(spark, tmp_path):
+    """Made-up landing records: batch 1 gets a record without a name later, batch 2 is sent again."""
+    def arrived(*rows):
+        text = "2026-08-30T01:00:00Z"
+        return spark.createDataFrame([(r, b, "exec", AS_OF, f"run-{r}", name, None, None, "2026-08-30", text, "STEP", None,
+                                       text, None, "start", None, None) for r, b, name in rows], schemas.LANDING)
+
+    store = TB.LogStore(spark, str(tmp_path / "logs"), schemas.LOG_SCHEMAS)
+    publish.append_batches(store, arrived((1, 1, "feed"), (2, 2, "feed")), "a", AS_OF)
+    assert store.read("exec").count() == 2
+    publish.append_batches(store, arrived((3, 1, None), (2, 2, "feed"), (4, 2, "feed")), "b", dt.datetime(2026, 8, 31))
+    left = {r["Id"]: r["timestamp"] for r in store.read("exec").select("StructField.Id", "timestamp").collect()}
+    assert left == {"run-2": AS_OF, "run-4": dt.datetime(2026, 8, 31)}
+    assert [r["batch_id"] for r in store.ledger().collect()] == [2]
 
 
 def test_upsert_equals_full_rebuild(spark, sf001, tmp_path):
