@@ -63,3 +63,11 @@ def dealt(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     for b, (start, end) in enumerate(zip(cuts, cuts[1:])):
         if end > start:
             yield b, slice(start, end)
+
+
+def among(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is in the sorted array ``known``, and where."""
+    if not len(known):
+        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
+    place = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return known[place] == values, place

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runlens.llm.shards import dealt, mixed, pack, shard_count, sharded, unpack
+from runlens.llm.shards import among, dealt, mixed, pack, shard_count, sharded, unpack
 
 BASE = np.uint64(0xD6E8FEB86659FD93)
 LAST = np.iinfo(np.int64).max
@@ -63,14 +63,6 @@ def _short(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(16) & SHORT).astype(np.uint32)
 
 
-def _among(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value is in the sorted array ``known``, and where."""
-    if not len(known):
-        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
-    place = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return known[place] == values, place
-
-
 def remove_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False) -> DataFrame:
     """Remove each word covered by a run of ``window`` words that also starts earlier.
 
@@ -131,7 +123,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False)
         order = np.argsort(keys)
         near = np.zeros(len(words.hashes) + 1, np.int64)
         for b, part in dealt(keys[order], buckets):
-            hit = at[order[part]][_among(_short(keys[order[part]]), wanted.get(b, np.empty(0, np.uint32)))[0]]
+            hit = at[order[part]][among(_short(keys[order[part]]), wanted.get(b, np.empty(0, np.uint32)))[0]]
             np.add.at(near, np.maximum(hit - (window - block), 0), 1)
             np.add.at(near, hit + 1, -1)
         keys, at = words.windows(window)
@@ -172,7 +164,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False)
         order = np.argsort(told)
         told, first = told[order], first[order].astype(bool)
         keys, at = words.windows(window)
-        gone, place = _among(keys, told)
+        gone, place = among(keys, told)
         at, place = at[gone], place[gone]
         spared = np.unique(place, return_index=True)[1]  # the first occurrence in this shard
         repeated = np.ones(len(at), bool)

@@ -19,13 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from runlens.llm.shards import dealt, mixed, pack, shard_count, sharded, unpack
+from runlens.llm.shards import among, dealt, mixed, pack, shard_count, sharded, unpack
 
 BASE = 0xD6E8FEB86659FD93
 PIECE = 20
 LAST = np.iinfo(np.int64).max
 CHUNK = 2_000_000
 PART = 20_000
+FINER = 8  # strings take far more room than keys, so each bucket of keys has so many groups of strings
 LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))  # a random-looking number for each byte
 
 
@@ -260,11 +261,12 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         rows = []
         if table.num_rows and answer.num_rows:
             shard = Anchored(table, window)
-            wanted = dict(zip(answer.column("bucket").to_pylist(), answer.column("keys").to_pylist()))
+            wanted = {b: unpack(k, np.uint32) for b, k in zip(answer.column("bucket").to_pylist(),
+                                                              answer.column("keys").to_pylist())}
             order = np.argsort(shard.keys, kind="stable")
-            for b, part in dealt(shard.keys[order], buckets):
+            for b, part in dealt(shard.keys[order], FINER * buckets):
                 some = order[part]
-                some = np.sort(some[np.isin(short(shard.keys[some]), unpack(wanted[b], np.uint32))])
+                some = np.sort(some[among(short(shard.keys[some]), wanted[b // FINER])[0]])
                 if len(some):
                     strings = shard.strings(some)
                     first = np.unique(digests(strings), return_index=True)[1]
