@@ -542,5 +542,6 @@ def failure_risk_model(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def duration_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Expected remaining time of running runs from their feed's past successful runs."""
-    return models.duration_forecast(_runs(spark, data_dir, as_of), as_of)
+    """Expected remaining time of unfinished runs, from the step they reached and their feed's past runs."""
+    init, execs = _logs(spark, data_dir)
+    return models.duration_forecast(_runs(spark, data_dir, as_of), models.reported_steps(init, execs), as_of)
