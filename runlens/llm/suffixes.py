@@ -62,7 +62,7 @@ class Anchored:
         self.docs = [(texts[i] or "").encode() for i in order]
         self.sizes = np.array([len(d) for d in self.docs], np.int64)
         self.ends = np.cumsum(self.sizes)
-        self.text = np.frombuffer(b"".join(self.docs), np.uint8)
+        self.text = np.frombuffer(b"".join([*self.docs, bytes(2 * window)]), np.uint8)  # room behind the last string
         found, at = [], 0
         while at < len(self.docs):  # some documents at a time bound the memory of the hashes
             to = max(at + 1, int(np.searchsorted(self.ends, self.ends[at] - self.sizes[at] + CHUNK)))
@@ -99,20 +99,20 @@ class Anchored:
     def strings(self, some: np.ndarray) -> np.ndarray:
         """Strings of equal width: the bytes, zeros, the place of the anchor, and the number of windows."""
         width = 2 * self.window - PIECE
-        columns = np.arange(width)
-        at = self.starts[some, None] + columns
-        inside = columns < self.counts[some, None] + self.window - 1
+        inside = np.arange(width, dtype=np.uint8) < (self.counts[some, None] + self.window - 1).astype(np.uint8)
         out = np.zeros((len(some), width + 2), np.uint8)
-        out[:, :width] = np.where(inside, self.text[np.minimum(at, len(self.text) - 1)], 0)
+        np.multiply(np.lib.stride_tricks.sliding_window_view(self.text, width)[self.starts[some]], inside, out=out[:, :width])
         out[:, width], out[:, width + 1] = self.leads[some], self.counts[some]
         return out
 
 
 def digests(strings: np.ndarray) -> np.ndarray:
     """A 64-bit number for each row of bytes."""
+    words = np.zeros((len(strings), -(-strings.shape[1] // 8)), np.uint64)
+    words.view(np.uint8)[:, :strings.shape[1]] = strings
     total = np.zeros(len(strings), np.uint64)
-    for column in strings.T:
-        total = total * np.uint64(BASE) + LETTERS[column]
+    for word in words.T:
+        total = total * np.uint64(BASE) + mixed(word)
     return mixed(total)
 
 
