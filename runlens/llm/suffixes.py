@@ -24,8 +24,8 @@ from runlens.llm.shards import among, dealt, mixed, pack, shard_count, sharded,
 BASE = 0xD6E8FEB86659FD93
 PIECE = 20
 LAST = np.iinfo(np.int64).max
-CHUNK = 2_000_000
-PART = 20_000
+CHUNK = 200_000  # bytes hashed at a time, few enough to stay in a processor's cache
+PART = 20_000  # strings compared at a time
 FINER = 8  # strings take far more room than keys, so each bucket of keys has so many groups of strings
 LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))  # a random-looking number for each byte
 
@@ -305,8 +305,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 ("strings", np.uint64), ("owners", np.int64), ("held", np.uint64)))
             order = np.argsort(told)
             told, owner, held = told[order], owner[order], held[order]
-            for at in range(0, len(shard.keys), CHUNK // 50):
-                some = np.arange(at, min(at + CHUNK // 50, len(shard.keys)))
+            for at in range(0, len(shard.keys), PART):
+                some = np.arange(at, min(at + PART, len(shard.keys)))
                 names = digests(shard.strings(some))
                 place = np.minimum(np.searchsorted(told, names), len(told) - 1)
                 some, place = some[told[place] == names], place[told[place] == names]
