@@ -109,11 +109,6 @@ def parse_log_datetime(c) -> Column:
     return F.when(text.rlike(shape), F.regexp_extract(text, shape, 1).try_cast("timestamp_ntz"))
 
 
-def number_to_id(c, scale: float = 1.0) -> Column:
-    """A number scaled and rounded into a text id (``123457``, never ``123457.0``)."""
-    return F.round(_col(c) * F.lit(scale)).cast("long").cast("string")
-
-
 def date_range(start, end, when: Column | None = None) -> Column:
     """Inclusive array of dates from ``start`` to ``end``; ``[]`` when reversed, NULL or not ``when``."""
     s, e = _col(start), _col(end)
@@ -161,24 +156,3 @@ def seconds_since_midnight(c) -> Column:
     s = parts.getItem(2).try_cast("int")
     ok = (text.rlike(r"^\d{2}:\d{2}:\d{2}$") & (h < 24) & (m < 60) & (s < 60))
     return F.when(ok, h * 3600 + m * 60 + s).cast("int")
-
-
-def stamp_clock(df, as_of=None, datetime_col: str = "CurrentDateTime", timestamp_col: str = "timestamp"):
-    """Add the evaluation time as a zone-less write time and as a zoned storage time.
-
-    Without ``as_of`` the session clock is used (one value per query, UTC wall clock).
-    """
-    if as_of is None:
-        return df.withColumn(datetime_col, F.localtimestamp()).withColumn(timestamp_col, F.current_timestamp())
-    t = as_of_literal(as_of)
-    return df.withColumn(datetime_col, t).withColumn(timestamp_col, t.cast("timestamp"))
-
-
-def pack_struct(**fields) -> Column:
-    """A struct of named columns (nested structs allowed), e.g. ``pack_struct(Id=col("Id"))``."""
-    return F.struct(*[_col(v).alias(k) for k, v in fields.items()])
-
-
-def coalesce_struct(a, b) -> Column:
-    """The first non-NULL record as a whole; fields are never mixed between records."""
-    return F.coalesce(_col(a), _col(b))

@@ -475,12 +475,11 @@ def upsert_run_overview(spark: SparkSession, data_dir: str, as_of="2026-09-01T00
     """Merge the accepted landing reports into a stored overview, touching only affected runs."""
     init, execs = _logs(spark, data_dir)
     root = new_work_dir(spark, "upsert")
-    TB.publish_table(reports.run_overview(init, execs, as_of), root, "run_overview_stored")
-    stored = spark.table("run_overview_stored")
+    publish.store_overview(reports.run_overview(init, execs, as_of), f"{root}/overview")
     store = TB.LogStore(spark, f"{root}/new", schemas.LOG_SCHEMAS)
     publish.append_batches(store, logs.read_landing(spark, data_dir), "landing", ingested_at)
-    merged = publish.upsert_run_overview(stored, init, execs, store.read("init"), store.read("exec"), as_of)
-    TB.publish_table(merged.drop("change"), root, "run_overview_stored")
+    merged = publish.merge_stored_overview(spark, f"{root}/overview", f"{root}/merged", init, execs,
+                                           store.read("init"), store.read("exec"), as_of)
     return merged.select("Id", "Status", "PipelineDuration", "change")
 
 
@@ -497,7 +496,7 @@ def _streamed_logs(spark: SparkSession, data_dir: str):
 def stream_run_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The run overview kept by the log streams, read at ``as_of``."""
     init, execs = _streamed_logs(spark, data_dir)
-    return reports.run_overview(init, execs, as_of).select("Id", "Status", "PipelineDuration")
+    return reports.latest_runs(init, execs, as_of).select("Id", "Status", "PipelineDuration")
 
 
 def stream_instance_status(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -49,33 +49,31 @@ def latest_per_key(df: DataFrame, keys: Sequence, order: Sequence[Column] | None
     return _top_per_key(df, keys, order or newest_first(), F.row_number)
 
 
-def latest_with_ties(df: DataFrame, keys: Sequence, order: Sequence[Column]) -> DataFrame:
-    """Keep every row tied for first place per key (``rank() == 1``)."""
-    return _top_per_key(df, keys, order, F.rank)
-
-
-def spread_latest_value(df: DataFrame, keys: Sequence, order: Sequence[Column], value,
-                        alias: str) -> DataFrame:
-    """Copy the first row's ``value`` (even a NULL) to every row of its key."""
-    w = (Window.partitionBy(*_cols(keys)).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    v = F.col(value) if isinstance(value, str) else value
-    return df.withColumn(alias, F.first(v, ignorenulls=False).over(w))
-
-
-def collect_newer(df: DataFrame, keys: Sequence, order: Sequence[Column], value: Column,
-                  alias: str, max_history: int | None = None) -> DataFrame:
-    """Array of ``value`` over all rows that come before this one in ``order``.
+def collect_newer(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, alias: str,
+                  span: Column) -> DataFrame:
+    """Array of ``value`` over all rows of a key that come before this one in ``order``.
 
     With ``order`` newest first this is the history of newer rows, newest
-    first, excluding the current row; the first row gets ``[]``.
-    ``max_history=k`` keeps only the k rows just before the current one,
-    which bounds each array (the unbounded form is quadratic in the size of
-    a key).
+    first, excluding the current row; the first row gets ``[]``.  ``span``
+    cuts a key into stretches that ``order`` visits from the greatest to the
+    least, NULL last, such as the week of a time.  Each stretch is sorted by
+    itself and then takes over what the newer ones hold, so the arrays of a
+    busy key, whose size grows with its square, are built by many tasks.
     """
-    lower = Window.unboundedPreceding if max_history is None else -int(max_history)
-    w = Window.partitionBy(*_cols(keys)).orderBy(*order).rowsBetween(lower, -1)
-    return df.withColumn(alias, F.collect_list(value).over(w))
+    shared_dir(df.sparkSession)
+    parts = [*keys, "__span"]
+    rows = df.withColumn("__span", span).withColumn("__value", value).checkpoint()  # read twice below
+    within = Window.partitionBy(*parts).orderBy(*order)
+    whole = (rows.withColumn("__pos", F.row_number().over(within)).groupBy(*parts)
+             .agg(F.sort_array(F.collect_list(F.struct("__pos", "__value")))["__value"].alias("__values")))
+    before = (Window.partitionBy(*keys).orderBy(F.col("__span").desc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    newer = whole.select(*[F.col(c).alias(f"__of_{c}") for c in parts],
+                         F.flatten(F.collect_list("__values").over(before)).alias("__newer"))
+    near = F.collect_list("__value").over(within.rowsBetween(Window.unboundedPreceding, -1))
+    same = [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in parts]
+    return (rows.withColumn("__near", near).join(newer, same)
+            .select(*df.columns, F.concat("__newer", "__near").alias(alias)))
 
 
 def attach_header(events: DataFrame, headers: DataFrame, key: str = "Id") -> DataFrame:
@@ -113,16 +111,6 @@ def project_nested(df: DataFrame, fields: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(path).alias(alias) for alias, path in fields.items()])
 
 
-def expand_struct(df: DataFrame, column: str) -> DataFrame:
-    """All fields of a struct column as top-level columns."""
-    return df.select(f"{column}.*")
-
-
-def filter_nested(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Filter rows, also on nested fields; the predicate reaches the Parquet scan."""
-    return df.where(predicate)
-
-
 def collect_next(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, alias: str,
                  k: int, partitions: int | None = None, small_groups: bool = False) -> DataFrame:
     """Array of ``value`` over the (at most) k rows that follow each row in ``order`` within its key.

@@ -152,17 +152,6 @@ def approx_quantiles(value: Column, quantiles: Sequence[float], accuracy: int =
     return F.percentile_approx(value, list(quantiles), accuracy)
 
 
-def approx_distinct(value: Column, rows: Column, lg_nom_entries: int = 12) -> Column:
-    """Distinct count from a theta sketch, capped by the exact row count.
-
-    A theta sketch keeps every hash while the group has fewer distinct values
-    than its nominal size (``2**lg_nom_entries``), so small groups are exact;
-    larger ones have a relative standard error of about ``1/sqrt(2**lg)``.
-    """
-    est = F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_nom_entries))
-    return F.least(F.round(est).cast("long"), rows)
-
-
 def _misra_gries_reduce(counts: pd.Series, k: int) -> pd.Series:
     """Keep at most k counters: subtract the (k+1)-th largest count from all and drop non-positive."""
     counts = counts[counts > 0]

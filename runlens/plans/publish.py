@@ -10,7 +10,9 @@ from the raw logs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.operators import quality as Q
@@ -19,6 +21,7 @@ from runlens.sources import landing as L
 from runlens.sources import tables as TB
 
 OVERVIEW_STATUSES = ["success", "fail", "progress", "lost"]
+OVERVIEW_PARTS = 64  # partitions of a stored overview; a merge rewrites those of the feed versions it concerns
 
 TABLE_COMMENTS = {
     "event_log": "Every report of both logs whose run has a header, with the header attached.",
@@ -200,3 +203,47 @@ def upsert_run_overview(stored: DataFrame, init_log: DataFrame, exec_log: DataFr
             .withColumn("change", F.when(F.col("__sid").isNull(), "inserted")
                         .when(now.eqNullSafe(F.col("__old")), "unchanged").otherwise("updated"))
             .drop("__sid", "__old"))
+
+
+def _overview_part() -> Column:
+    return F.pmod(F.xxhash64("Name", "Version"), F.lit(OVERVIEW_PARTS)).cast("int")
+
+
+def store_overview(overview: DataFrame, path: str, parts: Iterable[int] = ()) -> None:
+    """Write overview rows to a folder partitioned by feed version.
+
+    Only partitions that get rows, and those listed in ``parts``, are
+    replaced.  A listed partition also gets a row that is not ``stored``, so
+    that it is replaced even when its last run has left it.
+    """
+    rows = overview.withColumn("part", _overview_part()).withColumn("stored", F.lit(True))
+    empty = overview.sparkSession.createDataFrame([(p, False) for p in parts], "part int, stored boolean")
+    (rows.unionByName(empty, allowMissingColumns=True).hint("rebalance", F.col("part"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path))
+
+
+def read_overview(spark: SparkSession, path: str) -> DataFrame:
+    """The overview kept by :func:`store_overview`, with the partition number as ``part``."""
+    return spark.read.parquet(path).where("stored").drop("stored")
+
+
+def merge_stored_overview(spark: SparkSession, path: str, merged_path: str, init_log: DataFrame,
+                          exec_log: DataFrame, new_init: DataFrame, new_exec: DataFrame, as_of,
+                          batch_id: int = 0) -> DataFrame:
+    """Merge new reports into the overview stored at ``path``, rewriting only partitions they concern.
+
+    The merged rows are computed once, into the new folder ``merged_path``.
+    Returns the whole overview with its ``change`` column.
+    """
+    stored = read_overview(spark, path)
+    ids = (new_init.select("StructField.Id").unionByName(new_exec.select("StructField.Id")).distinct())
+    feeds = (new_init.select("StructField.Name", "StructField.Version")
+             .unionByName(stored.join(ids, "Id", "left_semi").select("Name", "Version")))
+    parts = [r[0] for r in feeds.select(_overview_part()).distinct().collect()]  # at most OVERVIEW_PARTS numbers
+    concerned = F.col("part").isin(parts)
+    upsert_run_overview(stored.where(concerned).drop("part"), init_log, exec_log, new_init, new_exec, as_of,
+                        batch_id).write.parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+    store_overview(merged.drop("change"), path, parts)
+    rest = read_overview(spark, path).where(~concerned).drop("part").withColumn("change", F.lit("unchanged"))
+    return merged.unionByName(rest)

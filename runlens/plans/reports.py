@@ -33,12 +33,6 @@ EVENT_TIEBREAK = [*STATUS_TIEBREAK, "Event.Traceback", "Event.Description", "Det
 HEADER_TIEBREAK = ["Name", "Version", "StartDate", "EndDate"]
 
 
-def header_order(prefix: str = "") -> list:
-    """Earliest-written first; equal times ordered by the header fields."""
-    return [F.col(f"{prefix}CurrentDateTime").asc_nulls_last(),
-            *[F.col(f"{prefix}{c}").asc_nulls_last() for c in HEADER_TIEBREAK]]
-
-
 def run_headers(init_log: DataFrame) -> DataFrame:
     """One header per run: the run's earliest init report, flattened.
 
@@ -173,12 +167,6 @@ def instance_status(events: DataFrame, as_of, terminal: str = "FINAL_EVENT", sta
     return kept.select("Name", "Version", "EndDate", *fields)
 
 
-def flatten_instance_status(df: DataFrame) -> DataFrame:
-    """The published (nested) instance status with its ``Status`` fields as columns."""
-    return df.select("Name", "Version", "EndDate",
-                     *[F.col(f"Status.{f}").alias(f) for f in INSTANCE_STATUS_FIELDS])
-
-
 RUN_OVERVIEW_COLUMNS = ["Status", "Id", "CurrentDateTime", "Name", "Version", "StartDate", "EndDate",
                         "Title", "JsonValue", "LatestEvent", "RowCounts",
                         "MoreRecentSuccessfulFetchDates", "PipelineDuration", "parse_id", "CloudRunId",
@@ -231,12 +219,12 @@ def overview_columns(runs: DataFrame, batch_id: int = 0) -> DataFrame:
             .withColumn("SurrogateKey", C.surrogate_key("Id", "Version")))
 
 
-def with_history(overview: DataFrame, max_history: int | None = None) -> DataFrame:
+def with_history(overview: DataFrame) -> DataFrame:
     """Add ``MoreRecentSuccessfulFetchDates`` to overview rows (newest first per feed version)."""
     fetched = F.struct(C.date_range("StartDate", "EndDate", F.col("Status") == "success")
                        .alias("SuccessfulFetchDates"))
     return R.collect_newer(overview, ["Name", "Version"], history_order(), fetched,
-                           "MoreRecentSuccessfulFetchDates", max_history)
+                           "MoreRecentSuccessfulFetchDates", F.date_trunc("week", "CurrentDateTime"))
 
 
 def with_bounded_history(overview: DataFrame, k: int, partitions: int | None = None) -> DataFrame:
@@ -262,15 +250,14 @@ def run_overview_bounded(init_log: DataFrame, exec_log: DataFrame, as_of, k: int
 
 
 def run_overview(init_log: DataFrame, exec_log: DataFrame, as_of, batch_id: int = 0,
-                 terminal: str = "LAST_EVENT", timeout_s: int = 300,
-                 max_history: int | None = None) -> DataFrame:
+                 terminal: str = "LAST_EVENT", timeout_s: int = 300) -> DataFrame:
     """The dashboard table: one row per init run.
 
     ``MoreRecentSuccessfulFetchDates`` lists, newest first, one entry per newer
     run of the same (Name, Version): its fetched dates when it succeeded,
     else ``[]``.  The full history is quadratic in the number of runs of a
-    feed version; ``max_history=k`` keeps the k nearest newer runs.
+    feed version; :func:`run_overview_bounded` keeps the nearest newer runs only.
     """
     runs = latest_runs(init_log, exec_log, as_of, terminal, timeout_s)
-    out = with_history(overview_columns(runs, batch_id), max_history)
+    out = with_history(overview_columns(runs, batch_id))
     return out.select(*RUN_OVERVIEW_COLUMNS)

@@ -72,15 +72,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local path can be inspected from Python."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm

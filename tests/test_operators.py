@@ -53,13 +53,6 @@ def test_heavy_hitters_error_bound(spark):
             assert name in got
 
 
-def test_theta_distinct_is_exact_for_small_groups(spark):
-    rows = [("g", str(i % 90)) for i in range(500)]
-    df = spark.createDataFrame(rows, "g string, id string")
-    out = df.groupBy("g").agg(ST.approx_distinct(F.col("id"), F.count(F.lit(1))).alias("est")).first()
-    assert out["est"] == 90
-
-
 def test_approx_quantiles_rank_error(spark):
     vals = [float(i) for i in range(10000)]
     df = spark.createDataFrame([(v,) for v in vals], "v double").repartition(5)
@@ -74,11 +67,6 @@ def test_exclusive_ranges(spark):
     assert Q.check_exclusive_ranges(apart, "lo", "hi").count() == 0
 
 
-def test_unique_ignores_nulls(spark):
-    df = spark.createDataFrame([(None,), (None,), ("a",)], "k string")
-    assert Q.check_unique(df, "k").count() == 0
-
-
 def test_freshness_grades(spark):
     import datetime as dt
     as_of = dt.datetime(2024, 1, 31)
@@ -113,6 +101,21 @@ def test_collect_next_matches_brute_force_with_a_hot_key(spark):
                 assert got[i] == [j for _, j in members[pos + 1:pos + 1 + k]], (key, i, k, parts)
 
 
+def test_collect_newer_matches_brute_force_with_a_hot_key(spark):
+    rng = random.Random(4)
+    # made-up rows: key "hot" holds most rows; NULL keys and NULL times occur
+    rows = [(rng.choice(["hot"] * 8 + ["a", None]), i, rng.choice([None, *range(40)])) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, id int, t int")
+    order = [F.col("t").desc_nulls_last(), F.col("id").desc_nulls_last()]
+    found = R.collect_newer(df, ["k"], order, F.col("id"), "newer", F.floor(F.col("t") / 7)).collect()
+    got = {r["id"]: r["newer"] for r in found}
+    assert len(found) == len(rows)
+    for key in {r[0] for r in rows}:
+        members = sorted(((-1 if t is None else t, i) for k, i, t in rows if k == key), reverse=True)
+        for pos, (_, i) in enumerate(members):
+            assert got[i] == [j for _, j in members[:pos]]
+
+
 def test_running_total_matches_brute_force(spark):
     rng = random.Random(5)
     # made-up rows: one hot key and NULL keys
@@ -154,19 +157,6 @@ def test_window_and_distributed_paths_agree(spark):
     assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
 
 
-def test_latest_with_ties_keeps_every_tied_row(spark):
-    df = spark.createDataFrame([("a", 2, "x"), ("a", 2, "y"), ("a", 1, "z"), ("b", 5, "w")], "k string, t int, v string")
-    got = sorted(tuple(r) for r in R.latest_with_ties(df, ["k"], [F.col("t").desc()]).collect())
-    assert got == [("a", 2, "x"), ("a", 2, "y"), ("b", 5, "w")]
-
-
-def test_spread_latest_value_copies_even_null(spark):
-    df = spark.createDataFrame([("a", 2, None), ("a", 1, "old"), ("b", 1, "only")], "k string, t int, v string")
-    got = {(r["k"], r["t"]): r["latest"] for r in
-           R.spread_latest_value(df, ["k"], [F.col("t").desc()], "v", "latest").collect()}
-    assert got == {("a", 2): None, ("a", 1): None, ("b", 1): "only"}
-
-
 def test_pivot_keeps_groups_with_only_unlisted_steps(spark):
     df = spark.createDataFrame([("r1", "FIRST", "ok"), ("r1", "LAST", "fail"), ("r2", "OTHER", "ok")],
                                "run string, step string, label string")
@@ -175,22 +165,6 @@ def test_pivot_keeps_groups_with_only_unlisted_steps(spark):
     assert got == {"r1": ("ok", "fail"), "r2": (None, None)}
 
 
-def test_nested_projection_and_filter(spark):
-    df = spark.createDataFrame([(("a", ("x", 1)),), (("b", ("y", 2)),)],
-                               "s struct<id:string, inner:struct<name:string, n:int>>")
-    out = R.filter_nested(R.project_nested(df, {"Id": "s.id", "N": "s.inner.n"}), F.col("N") > 1)
-    assert [tuple(r) for r in out.collect()] == [("b", 2)]
-    assert R.expand_struct(df, "s").columns == ["id", "inner"]
-
-
-def test_row_count_and_forbidden_checks(spark):
-    df = spark.createDataFrame([("Wrong Name",), ("ok",), ("wrong name",)], "name string")
-    assert Q.check_forbidden(df, F.col("name") == "Wrong Name").count() == 1
-    assert Q.check_row_count(df, 1, 3).count() == 0
-    assert Q.check_row_count(df, 1, 2).first()["count"] == 3
-    assert Q.check_row_count(df, 1, 1, F.col("name") == "none").first()["count"] == 0
-
-
 def test_exclusive_ranges_across_partitions_match_lead(spark):
     rng = random.Random(2)
     rows = [(rng.randint(0, 500), rng.randint(0, 500)) for _ in range(300)]

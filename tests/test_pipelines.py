@@ -179,6 +179,32 @@ def test_upsert_equals_full_rebuild(spark, sf001, tmp_path):
     assert changes.get("inserted", 0) > 0 and changes.get("unchanged", 0) > 0
 
 
+def test_merge_rewrites_only_the_partitions_concerned(spark, sf0001, tmp_path):
+    as_of = dt.datetime(2026, 9, 1)
+    init, execs = logs.read_init_log(spark, sf0001), logs.read_exec_log(spark, sf0001)
+    path = str(tmp_path / "overview")
+    publish.store_overview(reports.run_overview(init, execs, as_of), path)
+
+    def files():
+        return {str(f.relative_to(path)) for f in (tmp_path / "overview").rglob("*.parquet")}
+
+    before = files()
+    # Made up for the test: the only run of a feed version reports again, under another feed's name.
+    alone = publish.read_overview(spark, path).groupBy("Name", "Version").agg(
+        F.count("*").alias("n"), F.max("Id").alias("Id")).where("n = 1 and Name is not null").orderBy("Id").first()
+    report = F.col("StructField")
+    moved = init.where(report["Id"] == alone["Id"]).limit(1).withColumn("StructField", report.withField(
+        "Name", F.lit("moved")).withField("Event.StartDateTime", F.lit(as_of).cast("timestamp_ntz")))
+    merged = publish.merge_stored_overview(spark, path, str(tmp_path / "merged"), init, execs, moved,
+                                           execs.limit(0), as_of)
+    full = reports.run_overview(init.unionByName(moved), execs, as_of)
+    for now in (merged.drop("change"), publish.read_overview(spark, path).drop("part")):
+        assert now.exceptAll(full).count() == 0 and full.exceptAll(now).count() == 0
+    assert {r["Id"] for r in merged.where("change != 'unchanged'").collect()} == {alone["Id"]}
+    parts = {f.split("/")[0] for f in before ^ files()}
+    assert 1 <= len(parts) <= 2 < len({f.split("/")[0] for f in before})
+
+
 def test_append_log_rejects_a_bad_batch_and_keeps_the_table(spark, tmp_path):
     path = str(tmp_path / "init_log")
     TB.ensure_log_table(spark, path, schemas.INIT_LOG)
