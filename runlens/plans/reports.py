@@ -259,5 +259,5 @@ def run_overview(init_log: DataFrame, exec_log: DataFrame, as_of, batch_id: int
     feed version; :func:`run_overview_bounded` keeps the nearest newer runs only.
     """
     runs = latest_runs(init_log, exec_log, as_of, terminal, timeout_s)
-    out = with_history(overview_columns(runs, batch_id))
+    out = overview_columns(with_history(runs), batch_id)
     return out.select(*RUN_OVERVIEW_COLUMNS)
