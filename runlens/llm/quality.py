@@ -58,40 +58,46 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return starts.withColumn("n_repeat_words", covered).drop("h", "mask")
 
 
-def _keyed_lines(docs: DataFrame) -> DataFrame:
-    """One row per document and line with words: (doc_id, content, line, n_chars)."""
-    lines = docs.select("doc_id", "source", F.xxhash64("text").alias("content"),
-                        F.explode(_lines(F.col("text"))).alias("text"))
-    return lines.select("doc_id", "content", _line_key(F.col("source"), F.col("text")).alias("line"),
-                        F.length("text").alias("n_chars"))
-
-
-def frequent_lines(docs: DataFrame, max_docs: int = 100) -> DataFrame:
-    """Lines held by more than ``max_docs`` different documents of one host: (line, first_doc).
-
-    Exact copies of a text count once, so a page copied many times does not
-    make its own lines frequent.  Both counts combine before the shuffle, so
-    a line held by a third of all documents costs a few rows per task.
+def frequent_lines(docs: DataFrame, max_docs: int = 4, max_pct: int = 5) -> DataFrame:
+    """Lines that stand in a large share of one host's documents: (line, first_doc).
+
+    A line is frequent when more than ``max_docs`` documents and more than
+    ``max_pct`` percent of all documents of its host hold it, so the verdict
+    doesn't depend on how many documents a host has.  Every row counts, exact
+    copies too: a page that fills such a share of its host is boilerplate
+    itself.  The counts combine before the shuffle, so a line held by a third
+    of all documents costs a few rows per task.
     """
-    return (_keyed_lines(docs).groupBy("line", "content").agg(F.min("doc_id").alias("first_doc"))
-            .groupBy("line").agg(F.count("*").alias("n_docs"), F.min("first_doc").alias("first_doc"))
-            .where(F.col("n_docs") > max_docs).select("line", "first_doc"))
-
-
-def repeated_lines(docs: DataFrame, max_docs: int = 100) -> DataFrame:
+    host = F.xxhash64("source")
+    # Case and blanks go from the whole text at once, so that each document counts once for a line.
+    lines = F.array_distinct(_lines(F.replace(F.lower("text"), F.lit(" "))))
+    counted = (docs.select("doc_id", "source", F.explode(lines).alias("text"))
+               .select("doc_id", host.alias("host"), _line_key(F.col("source"), F.col("text")).alias("line"))
+               .groupBy("host", "line")
+               .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc")).where(F.col("n_docs") > max_docs))
+    hosts = docs.groupBy(host.alias("host")).agg(F.count("*").alias("n_host"))
+    return (counted.join(hosts, "host").where(100 * F.col("n_docs") > max_pct * F.col("n_host"))
+            .select("line", "first_doc"))
+
+
+def repeated_lines(docs: DataFrame, max_docs: int = 4, max_pct: int = 5) -> DataFrame:
     """Per document the frequent lines to remove: (doc_id, n_removed_chars, removed).
 
     The first document that holds a frequent line keeps it, so that a group
-    of near copies leaves one whole text behind.
+    of copies or near copies leaves one whole text behind.
     """
-    held = _keyed_lines(docs).where(F.col("doc_id").isNotNull())
-    found = (held.join(frequent_lines(docs, max_docs), "line").where(F.col("doc_id") != F.col("first_doc"))
-             .groupBy("doc_id", "content", "line").agg(F.sum("n_chars").alias("n")))
-    return found.groupBy("doc_id").agg(F.sum("n").alias("n_removed_chars"), F.collect_set("line").alias("removed"))
+    lines = docs.where("doc_id is not null").select("doc_id", "source", F.xxhash64("text").alias("content"),
+                                                    F.posexplode(_lines(F.col("text"))).alias("at", "text"))
+    held = lines.select("doc_id", "content", "at", _line_key(F.col("source"), F.col("text")).alias("line"),
+                        F.length("text").alias("n_chars"))
+    # Repeated rows hold the same lines at the same places, which count once.
+    found = (held.join(frequent_lines(docs, max_docs, max_pct), "line").where(F.col("doc_id") != F.col("first_doc"))
+             .select("doc_id", "content", "at", "line", "n_chars").distinct())
+    return found.groupBy("doc_id").agg(F.sum("n_chars").alias("n_removed_chars"), F.collect_set("line").alias("removed"))
 
 
-def judge(docs: DataFrame, max_docs: int = 100, min_words: int = 50, max_repeat_pct: int = 50,
-          max_lost_pct: int = 80) -> DataFrame:
+def judge(docs: DataFrame, max_docs: int = 4, min_words: int = 50, max_repeat_pct: int = 50,
+          max_lost_pct: int = 80, max_pct: int = 5) -> DataFrame:
     """Statistics and verdict of each document.
 
     ``base_failed``: too few words, or too many of them in repeated windows.
@@ -99,7 +105,7 @@ def judge(docs: DataFrame, max_docs: int = 100, min_words: int = 50, max_repeat_
     ``max_lost_pct`` percent of its characters; ``kept`` is true for documents
     that pass the base rules and are not depleted.
     """
-    lost = repeated_lines(docs, max_docs).select(F.col("doc_id").alias("id"), "n_removed_chars")
+    lost = repeated_lines(docs, max_docs, max_pct).select(F.col("doc_id").alias("id"), "n_removed_chars")
     stats = text_statistics(docs)
     joined = stats.join(lost, F.col("doc_id") == F.col("id"), "left").drop("id")
     removed = F.coalesce("n_removed_chars", F.lit(0))
@@ -110,10 +116,10 @@ def judge(docs: DataFrame, max_docs: int = 100, min_words: int = 50, max_repeat_
                          failed.alias("base_failed"), kept.alias("kept"), removed.alias("n_removed_chars"))
 
 
-def clean(docs: DataFrame, max_docs: int = 100, **rules: int) -> DataFrame:
+def clean(docs: DataFrame, max_docs: int = 4, max_pct: int = 5, **rules: int) -> DataFrame:
     """The kept documents, without their host's frequent lines; columns as in ``docs``."""
-    kept = judge(docs, max_docs, **rules).where("kept").select("doc_id").distinct()
-    lines = repeated_lines(docs, max_docs).select("doc_id", "removed")
+    kept = judge(docs, max_docs, max_pct=max_pct, **rules).where("kept").select("doc_id").distinct()
+    lines = repeated_lines(docs, max_docs, max_pct).select("doc_id", "removed")
     left = docs.join(kept, "doc_id", "left_semi").join(
         lines.withColumnRenamed("doc_id", "id_of_lines").withColumnRenamed("removed", "lines_removed"),
         F.col("doc_id") == F.col("id_of_lines"), "left")

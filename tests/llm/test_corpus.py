@@ -54,6 +54,24 @@ def test_frequent_lines_leave_the_first_document_whole(spark):
     assert quality.clean(found, max_docs=3).columns == found.columns
 
 
+def test_a_line_in_a_tenth_of_a_host_is_frequent_at_every_size(spark):
+    sizes = {"small": 50, "middle": 500, "large": 8000}
+    # Every tenth document is little more than the line "menu ...", every hundredth also holds a line of its own group.
+    menu = " ".join(f"menu{i}" for i in range(60))
+    own = " ".join(f"word{i}" for i in range(60))
+    table = [(1000000 * k + i, f"{menu}\nno {i}" if i % 10 == 0 else f"{own} {i}\nrare" if i % 100 == 1 else f"{own} {i}",
+              host, "en", None) for k, (host, n) in enumerate(sizes.items()) for i in range(n)]
+    found = spark.createDataFrame(table + table[10:11], DOCS)
+    left = defaultdict(list)
+    for r in quality.judge(found).where("not kept").collect():
+        assert r["n_removed_chars"] == len(menu)
+        left[r["doc_id"] // 1000000].append(r["doc_id"] % 1000000)
+    assert {k: sorted(set(ids)) for k, ids in left.items()} == {
+        k: list(range(10, n, 10)) for k, n in enumerate(sizes.values())}
+    cleaned = quality.clean(found)
+    assert cleaned.where("text like '%menu%'").count() == 3 and cleaned.where("text like '%rare'").count() == 1 + 5 + 80
+
+
 def test_simhash_groups(docs, rows):
     got = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     prints = np.array([simhash.fingerprint(t) for _, t, *_ in rows], np.int64)
