@@ -22,6 +22,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = "(?s)^.*?://([^/?#]*)([^?#]*)"
 CANONICAL = """(?is)<link\\b(?=[^>]*\\brel\\s*=\\s*["']?canonical\\b)[^>]*\\bhref\\s*=\\s*["']?([^"'\\s>]+)"""
 REFRESH = """(?is)<meta\\b(?=[^>]*\\bhttp-equiv\\s*=\\s*["']?refresh\\b)[^>]*\\burl\\s*=\\s*["']?([^"'\\s>]+)"""
+BASE = """(?is)<base\\b[^>]*\\bhref\\s*=\\s*["']?([^"'\\s>]+)"""
 
 
 def host(url: Column) -> Column:
@@ -45,15 +46,40 @@ def best_rule(url: Column, rules: list[tuple[str, str]]) -> Column:
     return F.coalesce(*(F.when(fits(rule), rule) for _, rule in ranked), F.lit(None).cast("string"))
 
 
+def resolve(page: Column, to: Column) -> Column:
+    """The whole URL of ``to`` as written on a page; NULL if it is relative and the page's URL has no site.
+
+    Follows RFC 3986: a target may start with a scheme, a host, a path from
+    the root or from the page's folder, a query or a fragment.
+    """
+    site = F.regexp_extract(page, "(?s)^[^/?#]*://[^/?#]*", 0)
+    folder = F.regexp_extract(path(page), "(?s)^.*/", 0)
+    start = F.regexp_extract(to, "(?s)^[^?#]*", 0)
+    # Each ".." leaves the folder before it; one at the end, like ".", names a folder.
+    full = F.when(start.startswith("/"), start).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), start))
+    parts = F.split(F.regexp_replace(full, "(/\\.\\.?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == ".", done).when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(part)))))
+    inside = F.concat(F.lit("/"), F.array_join(kept, "/"), F.substring(to, F.length(start) + 1, F.length(to)))
+    return (F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), to).when(site == "", None)
+            .when(to.startswith("//"), F.concat(F.regexp_extract(site, "^[^:]*:", 0), to))
+            .when(to.startswith("?"), F.concat(site, path(page), to))
+            .when(to.startswith("#"), F.concat(F.regexp_extract(page, "(?s)^[^#]*", 0), to))
+            .otherwise(F.concat(site, inside)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(a, b): each page's URL with the one it redirects to or names as canonical."""
-    found = pages.where("url is not null").select("url", F.explode(F.array(
-        F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))).alias("to")).where("to != ''")
-    to = F.replace("to", F.lit("&amp;"), F.lit("&"))
-    site = F.regexp_extract("url", "(?s)^.*?://[^/?#]*", 0)
-    whole = (F.when(to.startswith("//"), F.concat(F.regexp_extract("url", "^[^:]*:", 0), to))
-             .when(to.startswith("/"), F.concat(site, to)).otherwise(to))
-    return found.select(F.col("url").alias("a"), whole.alias("b"))
+    # The base goes through the explode too, so that no later filter searches the page for it again.
+    base, *targets = (F.replace(F.regexp_extract("html", pattern, 1), F.lit("&amp;"), F.lit("&"))
+                      for pattern in (BASE, CANONICAL, REFRESH))
+    found = (pages.where("url is not null")
+             .select("url", F.explode(F.array(*(F.struct(base.alias("base"), to.alias("to")) for to in targets))).alias("link"))
+             .select("url", "link.base", "link.to").where("to != ''"))
+    start = F.when(F.col("base") == "", F.col("url")).otherwise(resolve(F.col("url"), F.col("base")))
+    return found.select("url", "to", start.alias("base")).select(
+        F.col("url").alias("a"), resolve(F.col("base"), F.col("to")).alias("b"))
 
 
 def judge(pages: DataFrame, rules: list[tuple[str, str]], links: DataFrame | None = None) -> DataFrame:

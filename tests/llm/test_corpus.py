@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import defaultdict
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -163,6 +164,29 @@ def test_url_rules_follow_aliases(spark):
                    5: ("", None, "allow"), 6: ("", None, "allow")}
 
 
+def test_relative_redirects_stay_on_their_own_host(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url=index.html">'
+    found = spark.createDataFrame([
+        (1, "http://a.net/x/old", refresh), (2, "http://b.org/x/old", refresh), (3, "http://b.org/x/index.html", None),
+        (4, "no site", refresh)], "page_id long, url string, html string")
+    assert {(r["a"], r["b"]) for r in urls.page_links(found).collect()} == {
+        ("http://a.net/x/old", "http://a.net/x/index.html"), ("http://b.org/x/old", "http://b.org/x/index.html"),
+        ("no site", None)}
+    got = {r["page_id"]: r["verdict"] for r in urls.judge(found, [("block", "a.net/"), ("block", "b.org/x/index")]).collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "allow"}
+    assert urls.judge(found, [("block", "a.net/")]).where("verdict = 'block'").count() == 1
+
+
+def test_link_targets_resolve_as_in_a_browser(spark):
+    page = "http://h.org/a/b/c?q=1#f"
+    targets = ["d", "./d", "../d?x=/../y", "../../../d", "..", ".", "/r/./s", "?z", "//o.org/p", "https://o.org/p", "d/", "d//e"]
+    # urljoin drops empty folders, which RFC 3986 and browsers keep.
+    kept = {("d//e", page): "http://h.org/a/b/d//e", ("d//e", "http://h.org"): "http://h.org/d//e"}
+    found = spark.createDataFrame([(t, p) for t in targets for p in (page, "http://h.org")], "t string, p string")
+    for r in found.select("t", "p", urls.resolve(found["p"], found["t"]).alias("whole")).collect():
+        assert r["whole"] == kept.get((r["t"], r["p"]), urljoin(r["p"], r["t"]))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for result in (quality.clean(none), simhash.keep_one(none), substrings.clean(none), bpe.encode(none),
