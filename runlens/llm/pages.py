@@ -1,8 +1,8 @@
 """Main text of web pages, found with a graphical model over the page's element tree.
 
 Every block element is a node that is main text or not.  Its class words, what
-it lies in and its share of linked text speak for one or the other, and how far
-it agrees with its parent depends on its tag.  Messages passed up and then down the tree give each node's
+it lies in, the length of its text and its share of linked text speak for one
+or the other, and how far it agrees with its parent depends on its tag.  Messages passed up and then down the tree give each node's
 exact probability.  All potentials are counted on labelled pages.
 
 Defined results for odd input: a NULL or empty page has an empty text; pages
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -33,6 +33,10 @@ ENDS = {"p": {"p", "div", "ul", "ol", "dl", "table", "section", "article", "asid
               "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figure", "hr"},
         "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 
+# Characters outside links from which a block's own text counts as long, and as very long.
+LONG = (60, 160)
+TELLING = {"article", "main", "aside", "nav", "header", "footer", "form"}
+
 
 class Tree(HTMLParser):
     """Block elements in page order, and the text blocks between their borders."""
@@ -103,16 +107,27 @@ class Tree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)
-            self.chars[self.open[-1][1]] += len(data)
-            self.linked[self.open[-1][1]] += len(data) * self.links
-
-    def evidence(self) -> list[set[str]]:
-        """Features of each node, with a mark for those whose whole text is linked."""
+            size = len(data.strip())
+            self.chars[self.open[-1][1]] += size
+            self.linked[self.open[-1][1]] += size * self.links
+
+    def evidence(self, known: Container[str] | None = None) -> list[set[str]]:
+        """Features of each node, with marks for much text of its own and for text that is mostly linked.
+
+        The length of a text counts where no name and no telling element says what it is: comments and notices are
+        as long as main text.  Names that aren't among the ``known`` ones say nothing; without these, all do.
+        """
+        named = [False]
+        for parent, tag, words in zip(self.parents[1:], self.tags[1:], self.words[1:]):
+            named.append(named[parent] or tag in TELLING or any(known is None or w in known for w in words))
+        long = [{f"text of {n}" for n in LONG if size - links >= n and not name}
+                for name, size, links in zip(named, self.chars, self.linked)]
         chars, linked = self.chars[:], self.linked[:]
         for i in range(len(chars) - 1, 0, -1):
             chars[self.parents[i]] += chars[i]
             linked[self.parents[i]] += linked[i]
-        return [w | a | ({"links"} if 2 * k > n else set()) for w, a, n, k in zip(self.words, self.around, chars, linked)]
+        return [w | a | t | ({"links"} if 2 * k > n else set())
+                for w, a, t, n, k in zip(self.words, self.around, long, chars, linked)]
 
 
 class Model:
@@ -145,7 +160,7 @@ class Model:
 
     def marginals(self, tree: Tree) -> list[float]:
         """Each node's probability of being main text, by one pass up the tree and one down."""
-        own = [[1.0, math.prod(self.odds.get(f, 1.0) for f in found)] for found in tree.evidence()]
+        own = [[1.0, math.prod(self.odds.get(f, 1.0) for f in found)] for found in tree.evidence(self.odds)]
         pairs, n = [self.pairs.get(tag, self.pair) for tag in tree.tags], len(own)
         up = [[1.0, 1.0] for _ in own]
         for i in range(n - 1, 0, -1):  # children come after their parents

@@ -152,6 +152,22 @@ def test_main_text(spark):
     assert {r["page_id"]: r["text"] for r in pages.extract(found).collect()} == {1: "A & B one two three four", 2: "", 3: ""}
 
 
+def test_main_text_of_pages_without_telling_elements():
+    # Made-up pages, unlike those that the model learns from.
+    a = "The lighthouse keeper wrote down the weather four times a day, and his books now help those who study storms."
+    b = ("Most of the pages are dry lists of wind and cloud, but now and then he adds a line about a ship in trouble, a "
+         "birthday, or the price of lamp oil on the mainland.")
+    model = pages.Model(pages.PAGES)
+    for page, text in (
+            (f"<body><h1>Lamp</h1><div>{a}</div><div>{b}</div><div><a href=/>Home</a> <a href=/k>All</a></div>", f"Lamp {a} {b}"),
+            (f"<body><div><p><a href=/>Home</a></p></div><div><h3>Lamp</h3><p>{a}</p><p>He kept on.</p><p>{b}</p></div>",
+             f"Lamp {a} He kept on. {b}"),
+            (f"<body><div class=wrap7><div><h1>Lamp</h1></div><div class=x><p>{b}</p><p>{a}</p></div></div><div>Imprint</div>", f"Lamp {b} {a}"),
+            (f"<body><ul><li><a href=/>Home</a></li></ul><p>{b}</p><ul><li>Wind</li><li>Rain</li></ul><p>{a}</p>",
+             f"{b} Wind Rain {a}")):
+        assert model.main_text(page) == text
+
+
 def test_url_rules_follow_aliases(spark):
     found = spark.createDataFrame([
         (1, "http://A.x/1?q", '<link href="http://b.net/2" rel=canonical>'), (2, "http://b.net/2", None),
