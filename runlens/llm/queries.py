@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import bpe, mixing, neighbours, pages, quality, simhash, substrings, suffixes, urls
+from runlens.llm import bpe, mixing, neighbours, pages, quality, scanned_bpe, simhash, substrings, suffixes, urls
 
 # Target shares of all tokens; good documents are used at least once as long as they hold less than theirs.
 DOMAIN_SHARES = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
@@ -41,6 +41,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.round_trip(_table(spark, data_dir, "documents"))
 
 
+def scanned_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same digests from the tokenizer that cuts texts by array scans and merges by a file of ranks."""
+    return scanned_bpe.round_trip(_table(spark, data_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 1024 tokens."""
     return bpe.count_tokens(_table(spark, data_dir, "documents"))
