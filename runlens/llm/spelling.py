@@ -33,7 +33,8 @@ LEAF = 64  # words that a node of the trie may hold without being split further
 WEIGHT = np.random.default_rng(7).integers(1, 2**63, GROUPS + 1, np.uint64)  # for sums that stand for counts
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 BUCKET = 20_000  # words stored in a bucket, on average
-PAIRS = 1 << 21  # letters compared at a time
+VISITORS = 1 << 15  # words that search a trie at a time
+PAIRS = 1 << 20  # letters compared at a time
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -103,11 +104,12 @@ def _nearest(counted: DataFrame) -> DataFrame:
                                   ["bucket", "own", "word", "n"])
 
     def search(table: pa.Table) -> pa.Table:
-        names, n, own = table["word"].to_pylist(), table["n"].to_numpy(), table["own"].to_numpy()
-        visitor, stored = near_pairs(names, np.flatnonzero(own))
-        # Of each visitor's finds the most frequent comes first, then the first in code point order.
-        order = sorted(range(len(visitor)), key=lambda i: (visitor[i], -n[stored[i]], names[stored[i]]))
-        visitor, stored = visitor[order], stored[order]
+        names, n, own = table["word"].to_pylist(), table["n"].to_numpy(), np.flatnonzero(table["own"].to_numpy())
+        # The most frequent comes first, then the first in code point order.
+        preferred = np.array(sorted(own.tolist(), key=lambda i: (-n[i], names[i])), np.int64)
+        visitor, stored = near_pairs(names, preferred)
+        order = np.lexsort((stored, visitor))
+        visitor, stored = visitor[order], preferred[stored[order]]
         first, count = np.unique(visitor, return_index=True, return_counts=True)[1:]
         return pa.table({"word": table["word"].take(pa.array(visitor[first])), "n_near": pa.array(count, pa.int64()),
                          "best": table["word"].take(pa.array(stored[first])),
@@ -130,7 +132,7 @@ def _counts(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Per word the number of its letters in each group."""
     word = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     flat = np.bincount(word * GROUPS + points % GROUPS, minlength=(len(starts) - 1) * GROUPS)
-    return flat.reshape(-1, GROUPS).astype(np.int32)
+    return flat.reshape(-1, GROUPS).astype(np.uint32)
 
 
 def _changes(places: int) -> np.ndarray:
@@ -165,34 +167,47 @@ def _visits(counts: np.ndarray, levels: int, buckets: int) -> tuple[np.ndarray,
 
 
 def near_pairs(names: list[str], stored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All (i, j) with word ``j`` among ``stored`` and one edit from word ``i``, found by a search of their trie."""
+    """All (i, j) with word ``stored[j]`` one edit from word ``i``, found by a search of the stored words' trie."""
     points, starts = _letters(names)
-    counts = _counts(points, starts)
-    stored = stored[np.lexsort(counts[stored].T[::-1])]
-    tree, sums = counts[stored], (counts.astype(np.uint64) * WEIGHT[:GROUPS]).sum(1, dtype=np.uint64)
-    known = sums[stored]
+    tree = _counts(*_letters([names[i] for i in stored]))
+    order = np.lexsort(tree.T[::-1])
+    tree = tree[order]
+    sums = (tree * WEIGHT[:GROUPS]).sum(1, dtype=np.uint64)
+    pairs = [np.empty((2, 0), np.int64)]
+    for at in range(0, len(names), VISITORS):
+        own = starts[at:at + VISITORS + 1]
+        visitor, word = _search(tree, sums, _counts(points[own[0]:own[-1]], own - own[0]))
+        visitor, word = visitor + at, order[word]
+        real = one_edit(points, starts, visitor, stored[word])
+        pairs.append(np.stack([visitor[real], word[real]]))
+    return tuple(np.concatenate(pairs, axis=1))
+
+
+def _search(tree: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(visitor, word) for the leaves that visitors with these counts reach, and the words there that may fit."""
+    own_sums = (counts * WEIGHT[:GROUPS]).sum(1, dtype=np.uint64)
     visitors, finds = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     # A node: its level, its words in the sorted table, who comes, and how much surplus and deficit they have spent.
-    nodes = [(0, 0, len(stored), np.arange(len(names)), np.zeros(len(names), np.int8), np.zeros(len(names), np.int8))]
+    spent = np.zeros(len(counts), np.int8)
+    nodes = [(0, 0, len(tree), np.arange(len(counts)), spent, spent)]
     while nodes:
         level, low, high, who, more, less = nodes.pop()
         if high - low <= LEAF or level == GROUPS:
-            visitor, word = np.nonzero(NEAR[_slot(known[low:high] - sums[who, None])])
-            visitors.append(who[visitor])
-            finds.append(stored[low + word])
+            for word in range(low, high, LEAF):  # more than so many only where their counts are all equal
+                visitor, place = np.nonzero(NEAR[_slot(sums[word:min(word + LEAF, high)] - own_sums[who, None])])
+                visitors.append(who[visitor])
+                finds.append(word + place)
             continue
         column = tree[low:high, level]
         cuts = [0, *(np.flatnonzero(np.diff(column)) + 1).tolist(), high - low]
         own = counts[who, level]
         for start, end in zip(cuts, cuts[1:]):
-            gap = column[start] - own
+            gap = column[start].astype(np.int64) - own.astype(np.int64)
             goes = np.flatnonzero((np.abs(gap) <= 1) & (more + (gap == 1) <= 1) & (less + (gap == -1) <= 1))
             if len(goes):
                 nodes.append((level + 1, low + start, low + end, who[goes], more[goes] + (gap[goes] == 1),
                               less[goes] + (gap[goes] == -1)))
-    a, b = np.concatenate(visitors), np.concatenate(finds)
-    real = one_edit(points, starts, a, b)
-    return a[real], b[real]
+    return np.concatenate(visitors), np.concatenate(finds)
 
 
 def one_edit(points: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -202,10 +217,12 @@ def one_edit(points: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarra
     gap = size[longer] - size[shorter]
     out = np.zeros(len(a), bool)
     # One edit leaves either the first two letters or the last two as they are, in words of four letters or more.
-    wide = np.append(points, np.zeros(2, np.uint32)).astype(np.uint64)
-    twos = wide[:-1] << np.uint64(32) | wide[1:]
-    head, tail = twos[starts[:-1]], twos[np.maximum(starts[1:] - 2, 0)]
-    order = np.flatnonzero((gap <= 1) & ((size[shorter] < 4) | (head[a] == head[b]) | (tail[a] == tail[b])))
+    def alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return (points.take(x, mode="clip") == points.take(y, mode="clip")) & (
+            points.take(x + 1, mode="clip") == points.take(y + 1, mode="clip"))
+
+    order = np.flatnonzero((gap <= 1) & ((size[shorter] < 4) | alike(starts[a], starts[b])
+                                         | alike(starts[a + 1] - 2, starts[b + 1] - 2)))
     order = order[np.argsort(size[longer[order]], kind="stable")]
     at = 0
     while at < len(order):

@@ -45,8 +45,9 @@ def test_forms_and_roots(spark, counted):
 def test_the_search_finds_the_same_pairs_at_every_leaf_size(counted, monkeypatch):
     names = sorted(counted)
     want = {(a, b) for a in names for b in names if one_edit(a, b)}
-    for leaf in (1, 7, 5000):
+    for leaf, visitors in ((1, 100), (7, 1), (5000, 5000)):
         monkeypatch.setattr(spelling, "LEAF", leaf)
+        monkeypatch.setattr(spelling, "VISITORS", visitors)
         i, j = spelling.near_pairs(names, np.arange(len(names)))
         assert sorted(zip([names[x] for x in i], [names[x] for x in j])) == sorted(want)
 
