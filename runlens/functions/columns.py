@@ -94,7 +94,7 @@ def run_title(run_id, start_date) -> Column:
 def parse_log_date(c) -> Column:
     """ISO ``yyyy-MM-dd`` text to a date; impossible or non-ISO text gives NULL."""
     text = _col(c)
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_log_datetime(c) -> Column:
@@ -105,7 +105,7 @@ def parse_log_datetime(c) -> Column:
     Offsets such as ``+02:00``, missing ``Z`` or impossible values give NULL.
     """
     text = _col(c)
-    shape = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)\d*Z$"
+    shape = r"\A(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d+)?Z\z"
     return F.when(text.rlike(shape), F.regexp_extract(text, shape, 1).try_cast("timestamp_ntz"))
 
 
@@ -154,5 +154,5 @@ def seconds_since_midnight(c) -> Column:
     h = parts.getItem(0).try_cast("int")
     m = parts.getItem(1).try_cast("int")
     s = parts.getItem(2).try_cast("int")
-    ok = (text.rlike(r"^\d{2}:\d{2}:\d{2}$") & (h < 24) & (m < 60) & (s < 60))
+    ok = (text.rlike(r"\A\d{2}:\d{2}:\d{2}\z") & (h < 24) & (m < 60) & (s < 60))
     return F.when(ok, h * 3600 + m * 60 + s).cast("int")

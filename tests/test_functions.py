@@ -57,6 +57,14 @@ def test_parse_log_datetime_keeps_wall_clock(spark):
     assert one(spark, C.parse_log_date(F.col("x")), value="08/14/2026") is None
 
 
+def test_malformed_times_and_dates_are_null(spark):
+    for text in ("2026-08-30T01:02:03999Z", "2026-08-30T01:02:03Z\n", "2026-08-30T01:02:03.Z", "2026-08-30T01:02:03.12 Z"):
+        assert one(spark, C.parse_log_datetime(F.col("x")), value=text) is None, text
+    assert one(spark, C.parse_log_datetime(F.col("x")), value="2026-08-30T01:02:03.1234567Z").microsecond == 123456
+    assert one(spark, C.parse_log_date(F.col("x")), value="2026-08-30\n") is None
+    assert one(spark, C.seconds_since_midnight(F.col("x")), value="06:00:00\n") is None
+
+
 def test_date_range(spark):
     d = dt.date(2024, 1, 5)
     schema = "s date, e date"
