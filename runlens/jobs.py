@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.functions import columns as C
-from runlens.plans import checks, fetches, models, monitoring, publish, reports
-from runlens.session import DEFAULT_AS_OF, new_work_dir, use_utc
+from runlens.plans import checks, fetches, intake, models, monitoring, publish, release, replay, reports
+from runlens.session import DEFAULT_AS_OF, new_work_dir, path_exists, use_utc
 from runlens.sources import landing, logs
 from runlens.sources import tables as TB
+from runlens.sources.store import ReportStore
 from runlens.streaming import ingest as stream_ingest
 from runlens.streaming import reports as stream_reports
 
@@ -126,6 +127,12 @@ def status_changes_between(spark: SparkSession, data_dir: str, as_of_1="2026-08-
     return monitoring.status_changes_between(_runs(spark, data_dir, as_of_2), as_of_1, as_of_2)
 
 
+def status_replay(spark: SparkSession, data_dir: str, first="2026-06-01T00:00:00", last=DEFAULT_AS_OF) -> DataFrame:
+    """Runs per status as the dashboard showed them at every five-minute refresh."""
+    init, execs = _logs(spark, data_dir)
+    return replay.status_replay(init, execs, first, last)
+
+
 def feed_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per feed, its newest success, the last date fetched, the lag in days and runs since."""
     return monitoring.feed_freshness(_runs(spark, data_dir, as_of), as_of)
@@ -422,6 +429,27 @@ def append_log_batches(spark: SparkSession, data_dir: str, ingested_at=None) ->
     return verdicts
 
 
+def _lasting_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> ReportStore:
+    """The store at ``store_dir`` (default: a new one), begun with the folder's logs; a store as data folder is used itself."""
+    use_utc(spark)
+    if ReportStore.exists(spark, data_dir):
+        return ReportStore(spark, data_dir)
+    return ReportStore.over(spark, store_dir or new_work_dir(spark, "store"), logs.table_path(data_dir, "init_log"),
+                         logs.table_path(data_dir, "exec_log"))
+
+
+def daily_log_intake(spark: SparkSession, data_dir: str, store_dir: str | None = None, ingested_at=None) -> DataFrame:
+    """Append each day's landed batches to one lasting store and report on the store after each day."""
+    store = _lasting_store(spark, data_dir, store_dir)
+    return intake.daily_intake(store, logs.read_landing(spark, data_dir), new_work_dir(spark, "intake"), ingested_at)
+
+
+def archive_finished_runs(spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of=DEFAULT_AS_OF,
+                          keep_days: int = 30) -> DataFrame:
+    """Move the reports of runs that have long been silent from a lasting store's live logs to its archive."""
+    return intake.archive_finished_runs(_lasting_store(spark, data_dir, store_dir), as_of, keep_days)
+
+
 def ensure_log_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the two logs with their declared schema where absent; report their row counts."""
     use_utc(spark)
@@ -463,6 +491,25 @@ def build_status_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
         logs.read_seed_table(spark, data_dir, "job_salary"), new_work_dir(spark, "build"), as_of, batch_id)
 
 
+def promote_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, seeds_dir: str | None = None,
+                    dev: str = "dev", prod: str = "prod") -> DataFrame:
+    """Build all reports in the dev database and release them to prod if their checks pass.
+
+    The seeds are CSV files, ``<seeds_dir>/<name>.csv``; missing ones are first written from the seed tables.
+    """
+    init, execs = _logs(spark, data_dir)
+    root = new_work_dir(spark, "release")
+    seeds = {}
+    for name in ("day_intervals", "job_salary"):
+        path = f"{seeds_dir or f'{root}/seeds'}/{name}.csv"
+        if not path_exists(spark, path):
+            logs.write_seed(logs.read_seed_table(spark, data_dir, name), path)
+        seeds[name] = logs.load_seed(spark, path, schemas.SEED_TYPES[name])
+    publish.build_status_reports(spark, init, execs, seeds["day_intervals"], seeds["job_salary"], root, as_of, database=dev)
+    release.promote(spark, dev, prod)
+    return release.contents(spark, [dev, prod])
+
+
 def gated_publish_run_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Publish the run overview only when its gate checks pass."""
     init, execs = _logs(spark, data_dir)

@@ -24,6 +24,8 @@ OVERVIEW_STATUSES = ["success", "fail", "progress", "lost"]
 OVERVIEW_PARTS = 64  # partitions of a stored overview; a merge rewrites those of the feed versions it concerns
 
 TABLE_COMMENTS = {
+    "run_headers": "One header per run: its earliest init report.",
+    "first_executions": "Per run of the exec log its earliest report.",
     "event_log": "Every report of both logs whose run has a header, with the header attached.",
     "step_matrix": "Per run and reported name, the status of each standard step.",
     "instance_status": "Latest report of the newest run of each feed instance, with a final status.",
@@ -48,14 +50,13 @@ OVERVIEW_COLUMN_COMMENTS = {
 }
 
 
-def _count_rows(spark: SparkSession, name: str, kind: str) -> DataFrame:
-    return spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("object"), F.lit(kind).alias("kind"), "row_count")
+BUILT = {"run_headers": "view", "first_executions": "view", "event_log": "table", "step_matrix": "table",
+         "instance_status": "table", "run_overview": "table", "day_intervals": "table", "job_salary": "table"}
 
 
 def build_status_reports(spark: SparkSession, init_log: DataFrame, exec_log: DataFrame,
                          bands: DataFrame, salary: DataFrame, root: str, as_of,
-                         batch_id: int = 0) -> DataFrame:
+                         batch_id: int = 0, database: str | None = None) -> DataFrame:
     """The whole scheduled build at one evaluation time.
 
     Runs the log checks (their counts are stored, failures do not stop the
@@ -63,29 +64,35 @@ def build_status_reports(spark: SparkSession, init_log: DataFrame, exec_log: Dat
     bucketed by run id, so the per-run windows of the step matrix and the
     instance status read it without another shuffle -- builds the three
     reports from it, loads the seeds, and returns one row per built object
-    with its row count.
+    with its row count.  In a named ``database`` the staging views become
+    tables too, since views over the logs would end with the session.
     """
-    TB.publish_table(checks.check_init_log(init_log), root, "check_init_log")
-    TB.publish_table(checks.check_exec_log(exec_log), root, "check_exec_log")
-    TB.publish_view(reports.run_headers(init_log), "run_headers")
-    TB.publish_view(reports.first_executions(exec_log), "first_executions")
+    def place(name: str) -> str:
+        return f"{database}.{name}" if database else name
+
+    def table(df: DataFrame, name: str, **layout) -> None:
+        columns = OVERVIEW_COLUMN_COMMENTS if name == "run_overview" else None
+        TB.publish_table(df, root, place(name), TABLE_COMMENTS.get(name), columns, **layout)
+
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    table(checks.check_init_log(init_log), "check_init_log")
+    table(checks.check_exec_log(exec_log), "check_exec_log")
+    stage = table if database else TB.publish_view
+    stage(reports.run_headers(init_log), "run_headers")
+    stage(reports.first_executions(exec_log), "first_executions")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    TB.publish_table(reports.event_log(init_log, exec_log), root, "event_log", TABLE_COMMENTS["event_log"],
-                     bucket_by=(buckets, "Id"))
-    events = spark.table("event_log")
-    TB.publish_table(reports.step_matrix(events, as_of), root, "step_matrix", TABLE_COMMENTS["step_matrix"])
-    TB.publish_table(reports.instance_status(events, as_of), root, "instance_status",
-                     TABLE_COMMENTS["instance_status"])
-    TB.publish_table(reports.run_overview(init_log, exec_log, as_of, batch_id), root, "run_overview",
-                     TABLE_COMMENTS["run_overview"], OVERVIEW_COLUMN_COMMENTS)
-    TB.publish_table(fetches.load_day_intervals(bands), root, "day_intervals", TABLE_COMMENTS["day_intervals"])
-    TB.publish_table(checks.load_job_salary(salary), root, "job_salary", TABLE_COMMENTS["job_salary"])
-    built = [("run_headers", "view"), ("first_executions", "view"), ("event_log", "table"),
-             ("step_matrix", "table"), ("instance_status", "table"), ("run_overview", "table"),
-             ("day_intervals", "table"), ("job_salary", "table")]
+    table(reports.event_log(init_log, exec_log), "event_log", bucket_by=(buckets, "Id"))
+    events = spark.table(place("event_log"))
+    table(reports.step_matrix(events, as_of), "step_matrix")
+    table(reports.instance_status(events, as_of), "instance_status")
+    table(reports.run_overview(init_log, exec_log, as_of, batch_id), "run_overview")
+    table(fetches.load_day_intervals(bands), "day_intervals")
+    table(checks.load_job_salary(salary), "job_salary")
     out = None
-    for name, kind in built:
-        part = _count_rows(spark, name, kind)
+    for name, kind in BUILT.items():
+        part = spark.table(place(name)).agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("object"), F.lit("table" if database else kind).alias("kind"), "row_count")
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -97,5 +97,8 @@ JOB_SALARY = T.StructType([
     T.StructField("salary", T.LongType()),
 ])
 
+# Types of the seeds' CSV columns that are not text.
+SEED_TYPES = {"day_intervals": {}, "job_salary": {"salary": "bigint"}}
+
 # Steps that get a column of their own in the step matrix, in column order.
 MATRIX_STEPS = ["INITIALIZATION_EVENT", "FIRST_EVENT", "MIDDLE_EVENT", "LAST_EVENT"]

@@ -25,7 +25,8 @@ DECISIONS = (T.StructType().add("batch_id", "long").add("target_log", "string").
 
 
 def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    """A table name, with or without its database, for use in SQL."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
 def _text(value: str) -> str:
@@ -47,7 +48,7 @@ def publish_table(df: DataFrame, root: str, name: str, comment: str | None = Non
                   bucket_by: tuple[int, str] | None = None) -> str:
     """Replace a catalog table in full with ``df`` and store its descriptions.
 
-    The data goes to a new version folder below ``root`` (or to an already
+    ``name`` may carry its database.  The data goes to a new version folder below ``root`` (or to an already
     written ``version_path``); then the catalog entry is moved to it, or made
     anew where columns or buckets changed.  ``bucket_by=(n, column)`` writes the version hash-bucketed on that
     column, so that later joins, windows and groupings on it read the table
@@ -55,7 +56,6 @@ def publish_table(df: DataFrame, root: str, name: str, comment: str | None = Non
     """
     spark = df.sparkSession
     path = version_path or new_version_path(root, name)
-    ident = _quote(name)
     staging = f"{name}__v_{uuid.uuid4().hex[:12]}"
     if bucket_by is not None:
         n, column = bucket_by
@@ -65,7 +65,19 @@ def publish_table(df: DataFrame, root: str, name: str, comment: str | None = Non
         if version_path is None:
             df.write.mode("errorifexists").parquet(path)
         spark.sql(f"CREATE TABLE {_quote(staging)} USING parquet LOCATION {_text(path)}")
-    # Both entries only point at files, so dropping one keeps the data.
+    swap_in(spark, staging, name, path)
+    describe(spark, name, comment, column_comments)
+    return path
+
+
+def swap_in(spark: SparkSession, staging: str, name: str, path: str) -> None:
+    """Let ``name`` show what the catalog entry ``staging`` shows, and drop that entry.
+
+    With equal columns and buckets this is one change, and readers always find
+    the table.  Otherwise it is missing for a moment between two changes.
+    Both entries only point at files, so dropping one keeps the data.
+    """
+    ident = _quote(name)
     if spark.catalog.tableExists(name) and _layout(spark, name) == _layout(spark, staging):
         spark.sql(f"ALTER TABLE {ident} SET LOCATION {_text(path)}")
         spark.sql(f"DROP TABLE {_quote(staging)}")
@@ -73,8 +85,6 @@ def publish_table(df: DataFrame, root: str, name: str, comment: str | None = Non
     else:
         spark.sql(f"DROP TABLE IF EXISTS {ident}")
         spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {ident}")
-    _describe(spark, ident, comment, column_comments)
-    return path
 
 
 def _layout(spark: SparkSession, name: str) -> tuple:
@@ -84,7 +94,9 @@ def _layout(spark: SparkSession, name: str) -> tuple:
     return [(f.name, f.dataType) for f in spark.table(name).schema.fields], buckets
 
 
-def _describe(spark: SparkSession, ident: str, comment: str | None, column_comments: dict[str, str] | None) -> None:
+def describe(spark: SparkSession, name: str, comment: str | None, column_comments: dict[str, str] | None = None) -> None:
+    """Store the descriptions of a table and of its columns."""
+    ident = _quote(name)
     if comment:
         spark.sql(f"COMMENT ON TABLE {ident} IS {_text(comment)}")
     for column, text in (column_comments or {}).items():
