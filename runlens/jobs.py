@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.functions import columns as C
-from runlens.plans import checks, fetches, intake, models, monitoring, publish, release, replay, reports
+from runlens.plans import checks, feeds, fetches, intake, models, monitoring, publish, release, replay, reports
 from runlens.session import DEFAULT_AS_OF, new_work_dir, path_exists, use_utc
 from runlens.sources import landing, logs
 from runlens.sources import tables as TB
@@ -169,6 +169,28 @@ def runs_per_day_interval(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     return fetches.runs_per_day_interval(runs, logs.read_seed_table(spark, data_dir, "day_intervals"))
 
 
+def duration_shifts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per feed, the run from which on its runs were most clearly slower or faster."""
+    return feeds.duration_shifts(_runs(spark, data_dir, as_of))
+
+
+def feed_outages(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each unbroken series of a feed's failed runs, and the run that ended it."""
+    return feeds.feed_outages(_runs(spark, data_dir, as_of))
+
+
+def co_failing_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of feeds that fail in the same hours, and how much more often than by chance."""
+    init, execs = _logs(spark, data_dir)
+    return feeds.co_failing_feeds(monitoring.both_logs(init, execs))
+
+
+def schedule_gaps(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, factor: float = 5.0) -> DataFrame:
+    """Times in which a feed was not started for far longer than usual."""
+    use_utc(spark)
+    return feeds.schedule_gaps(reports.run_headers(logs.read_init_log(spark, data_dir)), as_of, factor)
+
+
 # --- audits of the raw logs --------------------------------------------------
 
 def failed_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,49 +102,70 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], v
     """Add ``alias``: the sum of ``value`` over the key's rows up to and including this one, in ``order``.
 
     Like :func:`rank_within`: a plain window with ``small_groups``;
-    otherwise a hot key is cut into range partitions, each chunk sums
-    locally (a window over one chunk) and adds the totals of the key's
-    earlier chunks.  ``order`` must be a total order within the key.
+    otherwise :func:`running_totals`.
     """
     if small_groups:
         w = Window.partitionBy(*[F.col(c) for c in keys]).orderBy(*order).rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(alias, F.sum(value).over(w))
-    ranged = _ranged(df.withColumn("__v", value), keys, order, partitions)
+    return running_totals(df, keys, order, {alias: value}, partitions).drop(f"{alias}_total")
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], values: dict[str, Column],
+                   partitions: int | None = None) -> DataFrame:
+    """Per named value its sum over the key's rows up to and including this one, and over all (``<name>_total``).
+
+    A hot key is cut into range partitions: each chunk sums locally (a window
+    over one chunk) and adds the totals of the key's earlier chunks.
+    ``order`` must be a total order within the key.
+    """
+    for name, value in values.items():
+        df = df.withColumn(f"__v_{name}", value)
+    ranged = _ranged(df, keys, order, partitions)
     chunk = Window.partitionBy("__pid", *[F.col(c) for c in keys]).orderBy("__pos").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("__local", F.sum("__v").over(chunk))
-    chunks = ranged.groupBy("__pid", *keys).agg(F.sum("__v").alias("__chunk"))
-    joined = _join_chunks(local, _chunk_offsets(chunks, keys, {"sum": "__chunk"}), keys)
-    return (joined.withColumn(alias, F.col("__before_sum") + F.col("__local"))
-            .drop("__before_sum", "__total_sum", "__local", "__v", "__pid", "__pos"))
+    local = ranged.select("*", *[F.sum(f"__v_{name}").over(chunk).alias(f"__local_{name}") for name in values])
+    chunks = ranged.groupBy("__pid", *keys).agg(*[F.sum(f"__v_{name}").alias(f"__chunk_{name}") for name in values])
+    joined = _join_chunks(local, _chunk_offsets(chunks, keys, {name: f"__chunk_{name}" for name in values}), keys)
+    return joined.select(
+        *[c for c in df.columns if not c.startswith("__v_")],
+        *[(F.col(f"__before_{name}") + F.col(f"__local_{name}")).alias(name) for name in values],
+        *[F.col(f"__total_{name}").alias(f"{name}_total") for name in values])
+
+
+def _counted(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each different value of a group once, with ``weight`` (its rows), ``upto`` (rows up to it) and ``upto_total``.
+
+    Equal values are counted before they are sorted, so one that a third of
+    all rows hold costs a row a task.
+    """
+    once = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("weight"))
+    return running_totals(once, keys, [F.col(value).asc()], {"upto": F.col("weight")})
+
+
+def _at_rank(value: str, rank: Column) -> Column:
+    here = (F.col("upto") >= rank) & (F.col("upto") - F.col("weight") < rank)
+    return F.max(F.when(here, F.col(value)))
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence, value: str, quantiles: dict[str, float],
                     count_alias: str = "n", extras: Sequence[Column] = ()) -> DataFrame:
     """Per group, the value at ascending rank ``ceil(q * n)`` for each named quantile.
 
-    NULL values are ignored.  ``extras`` are more aggregates over the same rows
-    (for example min, max and mean).  Ranks come from :func:`rank_within`, so
-    a hot group is not sorted in one task.
+    NULL values are ignored.  ``extras`` are more aggregates over the group's
+    different values, each with its ``weight`` (for example min, max and a
+    weighted mean).
     """
-    key_names = list(keys)
-    rows = df.where(F.col(value).isNotNull())
-    ranked = rank_within(rows, key_names, [F.col(value).asc()])
-    picks = [F.max(F.when(F.col("__rank") == rank_at(q, F.col("__n")), F.col(value))).alias(name)
-             for name, q in quantiles.items()]
-    return ranked.groupBy(*key_names).agg(F.count(F.lit(1)).alias(count_alias), *extras, *picks)
+    picks = [_at_rank(value, rank_at(q, F.col("upto_total"))).alias(name) for name, q in quantiles.items()]
+    return _counted(df, list(keys), value).groupBy(*keys).agg(F.sum("weight").alias(count_alias), *extras, *picks)
 
 
 def exact_median(df: DataFrame, keys: Sequence, value: str, alias: str = "median") -> DataFrame:
     """Per group, the median as the mean of the two middle values for even counts."""
-    key_names = [k for k in keys]
-    rows = df.select(*key_names, value).where(F.col(value).isNotNull())
-    ranked = rank_within(rows, key_names, [F.col(value).asc()])
-    lo = F.floor((F.col("__n") + 1) / 2)
-    hi = F.ceil((F.col("__n") + 1) / 2)
-    middle = ranked.where((F.col("__rank") == lo) | (F.col("__rank") == hi))
-    return middle.groupBy(*key_names).agg(F.avg(value).alias(alias), F.max("__n").alias(f"{alias}_n"))
+    n = F.col("upto_total")
+    middle = [_at_rank(value, F.floor((n + k) / 2)) for k in (1, 2)]
+    return _counted(df, list(keys), value).groupBy(*keys).agg(
+        ((middle[0] + middle[1]) / 2).alias(alias), F.sum("weight").alias(f"{alias}_n"))
 
 
 def approx_quantiles(value: Column, quantiles: Sequence[float], accuracy: int = 10_000) -> Column:

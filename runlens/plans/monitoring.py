@@ -371,7 +371,7 @@ def step_duration_stats(attempts: DataFrame) -> DataFrame:
     out = ST.exact_quantiles(attempts, ["Name", "step"], "duration_s",
                              {"median_s": 0.5, "p95_s": 0.95}, count_alias="attempts",
                              extras=[F.min("duration_s").alias("min_s"), F.max("duration_s").alias("max_s"),
-                                     F.avg("duration_s").alias("mean_s")])
+                                     (F.sum(F.col("duration_s") * F.col("weight")) / F.sum("weight")).alias("mean_s")])
     return out.select("Name", "step", "attempts", "min_s", "max_s", "mean_s", "median_s", "p95_s")
 
 
