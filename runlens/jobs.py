@@ -563,9 +563,11 @@ def _streamed_logs(spark: SparkSession, data_dir: str):
 
 
 def stream_run_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The run overview kept by the log streams, read at ``as_of``."""
+    """The run overview built at ``as_of`` from what the log streams keep; its statuses and durations."""
     init, execs = _streamed_logs(spark, data_dir)
-    return reports.latest_runs(init, execs, as_of).select("Id", "Status", "PipelineDuration")
+    path = new_work_dir(spark, "overview")
+    reports.run_overview(init, execs, as_of).write.parquet(path)
+    return spark.read.parquet(path).select("Id", "Status", "PipelineDuration")
 
 
 def stream_instance_status(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

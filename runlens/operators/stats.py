@@ -72,22 +72,14 @@ def _join_chunks(ranged: DataFrame, offsets: DataFrame, keys: Sequence[str]) ->
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                partitions: int | None = None, small_groups: bool = False) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Add ``__rank`` (1-based position in ``order`` within the key) and ``__n`` (rows of the key).
 
-    With ``small_groups``, for keys that hold few rows by their nature, such as
-    one run's reports, a plain window ranks each key.  Otherwise no key is
-    sorted in a single task: rows are range-partitioned on (keys, order), so a hot key is
+    No key is sorted in a single task: rows are range-partitioned on (keys, order), so a hot key is
     cut into consecutive chunks; each chunk's size is counted (a small table
     of one row per partition and key), the sizes are turned into offsets, and
     a row's rank is its chunk offset plus its position in the chunk.
     """
-    if small_groups:
-        key_cols = [F.col(c) for c in keys]
-        w = Window.partitionBy(*key_cols).orderBy(*order)
-        return (df.withColumn("__rank", F.row_number().over(w))
-                .withColumn("__n", F.count(F.lit(1)).over(
-                    w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
     ranged = _ranged(df, keys, order, partitions)
     chunks = ranged.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__size"),
                                                 F.min("__pos").alias("__first"))
@@ -98,16 +90,8 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, alias: str,
-                  partitions: int | None = None, small_groups: bool = False) -> DataFrame:
-    """Add ``alias``: the sum of ``value`` over the key's rows up to and including this one, in ``order``.
-
-    Like :func:`rank_within`: a plain window with ``small_groups``;
-    otherwise :func:`running_totals`.
-    """
-    if small_groups:
-        w = Window.partitionBy(*[F.col(c) for c in keys]).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(alias, F.sum(value).over(w))
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``alias``: the sum of ``value`` over the key's rows up to and including this one, in ``order``."""
     return running_totals(df, keys, order, {alias: value}, partitions).drop(f"{alias}_total")
 
 

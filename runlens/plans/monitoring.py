@@ -340,7 +340,7 @@ def overlapping_step_ranges(exec_log: DataFrame) -> DataFrame:
                     F.col("StructField.Event.StartDateTime").alias("start"),
                     F.col("StructField.Event.EndDateTime").alias("end")))
     following = R.collect_next(done, ["Id"], [F.col("start").asc(), F.col("end").asc()], F.col("start"),
-                               "__following", 1, small_groups=True)
+                               "__following", 1)
     nxt = following.withColumn("next_start", F.try_element_at(F.col("__following"), F.lit(1)))
     bad = (F.col("start") >= F.col("end")) | (F.col("next_start").isNotNull()
                                               & (F.col("end") >= F.col("next_start")))
@@ -419,7 +419,7 @@ def step_transition_counts(exec_log: DataFrame) -> DataFrame:
                     F.col("StructField.Event.EndDateTime").alias("end")))
     order = [F.col("end").asc(), F.col("start").asc(), F.col("step").asc(), F.col("status").asc()]
     nxt = F.struct(F.col("step").alias("step"), F.col("status").alias("status"))
-    following = R.collect_next(done, ["Id"], order, nxt, "__following", 1, small_groups=True)
+    following = R.collect_next(done, ["Id"], order, nxt, "__following", 1)
     pairs = (following.where(F.size("__following") == 1)
              .withColumn("to_step", F.col("__following")[0]["step"])
              .withColumn("to_status", F.col("__following")[0]["status"]))
@@ -552,7 +552,7 @@ def run_timeline(reports: DataFrame) -> DataFrame:
                               F.struct(F.col("Event.EndDateTime"),
                                        F.coalesce(F.col("Event.Status"), F.lit("")))).alias("outcome")))
     numbered = (ST.rank_within(attempts, ["Id"], [F.col("started").asc_nulls_last(),
-                                                  F.col("step").asc_nulls_last()], small_groups=True)
+                                                  F.col("step").asc_nulls_last()])
                 .withColumnRenamed("__rank", "attempt_no").drop("__n"))
     previous = numbered.select(F.col("Id").alias("__pid"), (F.col("attempt_no") + 1).alias("__next"),
                                F.col("ended").alias("__prev_end"))

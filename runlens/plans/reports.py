@@ -86,10 +86,9 @@ def event_log(init_log: DataFrame, exec_log: DataFrame) -> DataFrame:
     return joined.select(*HEADER_COLUMNS, "Name", "Event", "Details")
 
 
-def _newest_key(prefix: str = ""):
+def _newest_key(ties=EVENT_TIEBREAK):
     """Ordering struct whose maximum is the newest report (same order as ``newest_first``)."""
-    fields = ["Event.StartDateTime", "Event.EndDateTime", *EVENT_TIEBREAK]
-    return F.struct(*[F.col(f"{prefix}{f}").alias(f"k{i}") for i, f in enumerate(fields)])
+    return F.struct(*[F.col(f).alias(f"k{i}") for i, f in enumerate(["Event.StartDateTime", "Event.EndDateTime", *ties])])
 
 
 def step_matrix(events: DataFrame, as_of, steps=MATRIX_STEPS, timeout_s: int = 600) -> DataFrame:
@@ -104,10 +103,11 @@ def step_matrix(events: DataFrame, as_of, steps=MATRIX_STEPS, timeout_s: int = 6
     step): the step's newest report, its newest-report key and its latest
     end.  The per-run values then come from a window over that small table
     (a few rows per run), so a run with very many reports is never sorted in
-    one task and the logs are read once.
+    one task and the logs are read once.  Long texts are neither read nor moved.
     """
-    row = F.struct("Id", "Name", "Version", "StartDate", "EndDate", "CurrentDatetime", "Event")
-    newest = _newest_key()
+    event = F.struct("Event.Status", "Event.StartDateTime").alias("Event")
+    row = F.struct("Id", "Name", "Version", "StartDate", "EndDate", "CurrentDatetime", event)
+    newest = _newest_key(STATUS_TIEBREAK)
     per_step = (events.groupBy("Id", F.col("Event.Name").alias("__step"))
                 .agg(F.max_by(row, newest).alias("__r"),
                      F.max(F.struct(newest.alias("k"), F.col("Event.EndDateTime").alias("end"))).alias("__nk"),

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from runlens.operators import quality as Q
@@ -146,13 +147,14 @@ def test_window_and_distributed_paths_agree(spark):
     rows = [("hot" if i % 4 else None, i, (i * 13) % 29) for i in range(300)]
     df = spark.createDataFrame(rows, "k string, i int, v int")
     order = [F.col("v").asc(), F.col("i").asc()]
-    small = ST.rank_within(df, ["k"], order, small_groups=True).select("i", "__rank", "__n")
+    key = Window.partitionBy("k")
+    small = df.select("i", F.row_number().over(key.orderBy(*order)), F.count("*").over(key))
     big = ST.rank_within(df, ["k"], order, 16).select("i", "__rank", "__n")
     assert small.exceptAll(big).count() == 0 and big.exceptAll(small).count() == 0
-    a = ST.running_total(df, ["k"], order, F.col("v"), "t", small_groups=True).select("i", "t")
+    a = df.select("i", F.sum("v").over(key.orderBy(*order)))
     b = ST.running_total(df, ["k"], order, F.col("v"), "t", 16).select("i", "t")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    c = R.collect_next(df, ["k"], order, F.col("i"), "n", 4, small_groups=True).select("i", "n")
+    c = df.select("i", F.collect_list("i").over(key.orderBy(*order).rowsBetween(1, 4)))
     d = R.collect_next(df, ["k"], order, F.col("i"), "n", 4, 16).select("i", "n")
     assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
 
@@ -176,7 +178,6 @@ def test_exclusive_ranges_across_partitions_match_lead(spark):
     assert got == want
     big = R.collect_next(df.withColumn("g", F.lit(0)), ["g"], [F.col("lo").asc(), F.col("hi").asc()],
                          F.col("lo"), "n", 1, 16)
-    small = R.collect_next(df.withColumn("g", F.lit(0)), ["g"], [F.col("lo").asc(), F.col("hi").asc()],
-                           F.col("lo"), "n", 1, small_groups=True)
+    small = df.select("lo", "hi", F.collect_list("lo").over(Window.orderBy("lo", "hi").rowsBetween(1, 1)).alias("n"))
     assert sorted((r["lo"], r["hi"], tuple(r["n"])) for r in big.collect()) == \
         sorted((r["lo"], r["hi"], tuple(r["n"])) for r in small.collect())
