@@ -82,6 +82,8 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000
 
 def posteriors(text: Column, model: DomainModel) -> Column:
     """Array of the domains' probabilities, in the order of ``model.domains``."""
+    if not model.domains:
+        return F.array().cast("array<double>")
     vocabulary = F.array(*map(F.lit, model.weights)) if model.weights else F.array().cast("array<string>")
     present = F.array_intersect(_features(text), vocabulary)
     table = F.array(*(F.array(*map(F.lit, w)) for w in model.weights.values()))

@@ -93,9 +93,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, deviations: flo
     Both tables have (vec_id, embedding).  Queries are dealt into groups of
     about a thousand; every block of vectors meets every group once.
     ``deviations`` sets how many standard errors the bounds allow.
+    Of query rows with one id, that with the smallest vector is asked.
     Returns (query_id, rank, vec_id, score), nearest first, ties to smaller ids.
     """
-    asked = _valid(queries)
+    asked = _valid(queries).groupBy("id").agg(F.min("v").alias("v"))
     groups = max(1, -(-asked.count() // QUERIES))
     asked = _blocks(asked.repartition(groups, F.xxhash64("id")), QUERIES).select(
         "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),

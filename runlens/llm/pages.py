@@ -28,6 +28,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
           "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 UNSEEN = {"script", "style", "template", "noscript", "textarea", "select", "button", "iframe", "object", "svg", "title"}
+FOREIGN = {"svg", "math"}  # in these, a slash at the end of a start tag closes the element
 # An open element of the first kind ends where one of the second kind begins.
 ENDS = {"p": {"p", "div", "ul", "ol", "dl", "table", "section", "article", "aside", "nav", "header", "footer", "form", "main",
               "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figure", "hr"},
@@ -50,7 +51,7 @@ class Tree(HTMLParser):
         self.blocks: list[tuple[int, str]] = []
         self.chars, self.linked = [0], [0]
         self.parts: list[str] = []
-        self.hidden, self.links = 0, 0
+        self.hidden, self.links, self.foreign = 0, 0, 0
         self.feed(page)
         self.close()
         self.flush()
@@ -65,6 +66,7 @@ class Tree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in UNSEEN:
             self.hidden += 1
+        self.foreign += tag in FOREIGN
         if tag == "br":
             self.parts.append(" ")
         if tag == "a":
@@ -89,11 +91,15 @@ class Tree(HTMLParser):
         self.open.append((tag, len(self.parents) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a slash at the end of a start tag means nothing in HTML
+        self.handle_starttag(tag, attrs)
+        if self.foreign:  # elsewhere the slash means nothing
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in UNSEEN and self.hidden:
             self.hidden -= 1
+        if tag in FOREIGN and self.foreign:
+            self.foreign -= 1
         if tag == "a":
             self.links = 0
         if tag in INLINE:

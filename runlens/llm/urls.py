@@ -33,6 +33,14 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, PARTS, 2), F.lit(""))
 
 
+def same_page(url: Column) -> Column:
+    """One spelling for URLs of the same page: scheme and host in lower case, no default port, no fragment."""
+    scheme = F.translate(F.regexp_extract(url, "^([^/?#:]+)://", 1), UPPER, LOWER)
+    site = F.regexp_replace(F.concat(scheme, F.lit("://"), host(url)), "^(http://.*):80$|^(https://.*):443$", "$1$2")
+    rest = F.regexp_extract(url, "(?s)^.*?://[^/?#]*([^#]*)", 1)
+    return F.when(scheme == "", url).otherwise(F.concat(site, F.when(rest.startswith("/"), "").otherwise("/"), rest))
+
+
 def best_rule(url: Column, rules: list[tuple[str, str]]) -> Column:
     """The longest rule, written as host and path, that fits; NULL if none does.
 
@@ -89,11 +97,12 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], links: DataFrame | Non
     """
     verdicts = F.create_map(*(F.lit(x) for verdict, rule in rules for x in (rule, verdict)))
     edges = page_links(pages) if links is None else page_links(pages).unionByName(links.select("a", "b"))
+    edges = edges.select(same_page(F.col("a")).alias("a"), same_page(F.col("b")).alias("b"))
     members = connected_components(edges).withColumn("verdict", verdicts[best_rule(F.col("node"), rules)])
     # "allow" sorts before "block".
     groups = members.groupBy("component").agg(F.min("verdict").alias("inherited")).where("inherited is not null")
     aliases = members.select("node", "component").join(groups, "component").select("node", "inherited")
-    judged = pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"),
+    judged = pages.select("page_id", same_page(F.col("url")).alias("url"), host(F.col("url")).alias("host"), path(F.col("url")).alias("path"),
                           best_rule(F.col("url"), rules).alias("rule"))
     return judged.join(aliases, F.col("url") == F.col("node"), "left").select(
         "page_id", "host", "path", "rule", F.coalesce(verdicts[F.col("rule")], "inherited", F.lit("allow")).alias("verdict"))

@@ -145,6 +145,14 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert set(got) == set(range(0, 300, 20)) and hits >= 0.95 * 75
 
 
+def test_repeated_queries_and_vectors(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [2.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 5.0]), (3, [0.5, 0.0])]
+    found = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in neighbours.nearest(found, found.where("vec_id = 0"), 2).collect()]
+    assert got == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
+    assert neighbours.nearest(found.limit(0), found).count() == neighbours.nearest(found, found.limit(0)).count() == 0
+
+
 def test_main_text(spark):
     page = ("<html><body><nav><p>Menu</p></nav><article><h1>A &amp; B</h1><p>one<br>two <b>th</b>ree<aside><p>no</p></aside>"
             "<p>four</p><div class='comments'><p>Reader</p></div></article><footer>End")
@@ -152,6 +160,12 @@ def test_main_text(spark):
     assert {r["page_id"]: r["text"] for r in pages.extract(found).collect()} == {1: "A & B one two three four", 2: "", 3: ""}
 
 
+def test_icons_do_not_hide_the_rest_of_a_page():
+    page = ("<article><p>one <svg class='i'/> two</p><svg><title/><g><path d='M0'/></g><text>no</text></svg><p>three <br/>four</p>"
+            "<p>five</p></article>")
+    assert pages.Model(pages.PAGES).main_text(page) == "one two three four five"
+
+
 def test_main_text_of_pages_without_telling_elements():
     # Made-up pages, unlike those that the model learns from.
     a = "The lighthouse keeper wrote down the weather four times a day, and his books now help those who study storms."
@@ -193,6 +207,16 @@ def test_relative_redirects_stay_on_their_own_host(spark):
     assert urls.judge(found, [("block", "a.net/")]).where("verdict = 'block'").count() == 1
 
 
+def test_spellings_of_one_url_are_one_page(spark):
+    link = "<link rel=canonical href='{}'>"
+    found = spark.createDataFrame([
+        (1, "HTTP://A.org/x", None), (2, "http://b.org/1", link.format("http://a.org/x")), (3, "http://b.org/2", link.format("http://A.org:80/x#top")),
+        (4, "http://b.org/3", link.format("http://a.org/X")), (5, "https://a.org:443", None), (6, "http://b.org/4", link.format("https://a.org/"))],
+        "page_id long, url string, html string")
+    got = {r["page_id"] for r in urls.judge(found, [("block", "a.org/x"), ("block", "b.org/4")]).where("verdict = 'block'").collect()}
+    assert got == {1, 2, 3, 5, 6}
+
+
 def test_link_targets_resolve_as_in_a_browser(spark):
     page = "http://h.org/a/b/c?q=1#f"
     targets = ["d", "./d", "../d?x=/../y", "../../../d", "..", ".", "/r/./s", "?z", "//o.org/p", "https://o.org/p", "d/", "d//e"]
@@ -203,6 +227,12 @@ def test_link_targets_resolve_as_in_a_browser(spark):
         assert r["whole"] == kept.get((r["t"], r["p"]), urljoin(r["p"], r["t"]))
 
 
+def test_mixing_without_documents_or_labels(spark, docs):
+    labels = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, domain string")
+    assert mixing.mix(docs.limit(0), labels, {"a": 1.0})[0].count() == 0
+    assert {r["rate"] for r in mixing.mix(docs, labels.limit(0), {"a": 1.0})[0].collect()} == {1.0}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for result in (quality.clean(none), simhash.keep_one(none), substrings.clean(none), bpe.encode(none),
