@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.functions import columns as C
-from runlens.plans import checks, feeds, fetches, intake, models, monitoring, publish, release, replay, reports
+from runlens.plans import audit, checks, dictionary, feeds, fetches, intake, models, monitoring, publish, release, replay, reports
 from runlens.session import DEFAULT_AS_OF, new_work_dir, path_exists, use_utc
 from runlens.sources import landing, logs
 from runlens.sources import tables as TB
@@ -391,6 +391,19 @@ def log_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return checks.log_freshness(init, execs, as_of)
 
 
+def log_data_dictionary(spark: SparkSession, data_dir: str, database: str = "log_dictionary") -> DataFrame:
+    """Every field of both logs with its description, kept in catalog tables over them, and its NULLs."""
+    use_utc(spark)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    out = None
+    for name, schema, texts in (("init_log", schemas.INIT_LOG, dictionary.INIT_DESCRIPTIONS),
+                                ("exec_log", schemas.EXEC_LOG, dictionary.EXEC_DESCRIPTIONS)):
+        dictionary.document_log(spark, f"{database}.{name}", logs.table_path(data_dir, name), schema, texts)
+        part = dictionary.data_dictionary(spark.table(f"{database}.{name}"), name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def load_day_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-of-day bands with seconds since midnight."""
     return fetches.load_day_intervals(logs.read_seed_table(spark, data_dir, "day_intervals"))
@@ -552,6 +565,16 @@ def upsert_run_overview(spark: SparkSession, data_dir: str, as_of="2026-09-01T00
     return merged.select("Id", "Status", "PipelineDuration", "change")
 
 
+def audit_run_overview(spark: SparkSession, data_dir: str, as_of="2026-09-01T00:00:00") -> DataFrame:
+    """What the accepted landing reports would change in each column of the run overview."""
+    init, execs = _logs(spark, data_dir)
+    store = TB.LogStore(spark, new_work_dir(spark, "audit"), schemas.LOG_SCHEMAS)
+    publish.append_batches(store, logs.read_landing(spark, data_dir), "landing")
+    old = reports.run_overview(init, execs, as_of)
+    new = reports.run_overview(init.unionByName(store.read("init")), execs.unionByName(store.read("exec")), as_of)
+    return audit.compare_versions(old, new, "Id")
+
+
 # --- streaming ---------------------------------------------------------------
 
 def _streamed_logs(spark: SparkSession, data_dir: str):
