@@ -191,6 +191,12 @@ def schedule_gaps(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, facto
     return feeds.schedule_gaps(reports.run_headers(logs.read_init_log(spark, data_dir)), as_of, factor)
 
 
+def lost_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, runs wrongly shown as lost, and the shortest timeout that would make that rare."""
+    init, execs = _logs(spark, data_dir)
+    return feeds.lost_timeouts(init, execs, reports.run_headers(init))
+
+
 # --- audits of the raw logs --------------------------------------------------
 
 def failed_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions import columns as C
+from runlens.operators import relational as R
 from runlens.operators import stats as ST
 
 FINAL_STEPS = ["LAST_EVENT", "FINAL_EVENT"]
@@ -116,3 +117,32 @@ def schedule_gaps(headers: DataFrame, as_of, factor: float = 5.0) -> DataFrame:
         F.col("Name").alias("feed"), "typical_s")
     return (gaps.join(typical, F.col("Name").eqNullSafe(F.col("feed")))
             .where(F.col("gap_s") > factor * F.col("typical_s")).select("Name", "gap_start", "gap_end", "gap_s", "typical_s"))
+
+
+def lost_timeouts(init_log: DataFrame, exec_log: DataFrame, headers: DataFrame, timeout_s: int = 300,
+                  tolerated: float = 0.01) -> DataFrame:
+    """Per feed, how many running runs the timeout showed as lost, and the timeout that would have kept that rare.
+
+    A run that later reports again was not lost, so each time between two of
+    its reports in which it could have shown as lost tells how long a silence
+    is normal.  Per run only the longest counts, and ``timeout_s`` is the first
+    whole number of seconds above all but a share ``tolerated`` of them.
+    Init reports count as long as no step has reported.
+    """
+    event = F.col("StructField.Event")
+    status = F.coalesce(event["Status"], F.lit(""))
+    over = ~status.isin("start", "success") | ((status == "success") & F.coalesce(event["Name"] == "LAST_EVENT", F.lit(False)))
+    fields = [F.col("StructField.Id").alias("Id"), F.col("StructField.CurrentDateTime").alias("time"), over.alias("over")]
+    steps = exec_log.select(*fields).where("Id is not null and time is not null")
+    first = steps.groupBy("Id").agg(F.min("time").alias("first_step"))
+    begun = (init_log.select(*fields).where("Id is not null and time is not null").join(first, "Id", "left")
+             .where("first_step is null or time < first_step").drop("first_step"))
+    times = steps.unionByName(begun).groupBy("Id", "time").agg(F.max("over").alias("over"))
+    silences = (R.collect_next(times, ["Id"], [F.col("time").asc()], F.col("time"), "next", 1)
+                .where(~F.col("over") & (F.size("next") > 0))
+                .groupBy("Id").agg(F.max(C.diff_seconds(F.col("next")[0], "time")).alias("longest")))
+    named = silences.join(headers.select("Id", F.col("ExecutionName").alias("Name")), "Id")
+    alarms = named.groupBy(F.col("Name").alias("feed")).agg(F.count_if(F.col("longest") >= timeout_s).alias("false_alarms"))
+    usual = ST.exact_quantiles(named, ["Name"], "longest", {"most": round(1 - tolerated, 9)}, "runs")
+    return usual.join(alarms, F.col("Name").eqNullSafe(F.col("feed"))).select(
+        "Name", "runs", "false_alarms", (F.floor("most") + 1).alias("timeout_s"))

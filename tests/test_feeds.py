@@ -103,3 +103,27 @@ def test_gaps(spark, data):
             want.update((name, a, b, round(g, 6), round(typical, 6)) for a, b, g in gaps if g > 5 * typical)
     got = Counter((*tuple(r)[:3], round(r["gap_s"], 6), round(r["typical_s"], 6)) for r in jobs.schedule_gaps(spark, data).collect())
     assert want and got == want
+
+
+def test_timeouts(spark, data):
+    reports = {"init_log": defaultdict(list), "exec_log": defaultdict(list)}
+    for log, found in reports.items():
+        for r in spark.read.parquet(f"{data}/{log}.parquet").selectExpr(
+                "StructField.Id i", "StructField.CurrentDateTime t", "StructField.Event.Status s", "StructField.Event.Name n").collect():
+            if r["t"] is not None:
+                found[r["i"]].append((r["t"], r["s"] not in ("start", "success") or (r["s"], r["n"]) == ("success", "LAST_EVENT")))
+    longest = defaultdict(list)
+    for h in jobs.run_headers(spark, data).collect():
+        steps = reports["exec_log"][h["Id"]]
+        known = steps + [x for x in reports["init_log"][h["Id"]] if all(x[0] < s[0] for s in steps)]
+        times = sorted({t for t, _ in known})
+        ended = {t for t, over in known if over}
+        counted = [(b - a).total_seconds() for a, b in zip(times, times[1:]) if a not in ended]
+        if h["Id"] is not None and counted:
+            longest[h["ExecutionName"]].append(max(counted))
+    want = {}
+    for name, found in longest.items():
+        timeout = next(t for t in sorted({0, *(math.floor(x) + 1 for x in found)}) if 100 * sum(x >= t for x in found) <= len(found))
+        want[name] = (len(found), sum(x >= 300 for x in found), timeout)
+    got = {r["Name"]: tuple(r)[1:] for r in jobs.lost_timeouts(spark, data).collect()}
+    assert want and got == want
