@@ -66,14 +66,20 @@ def collect_newer(df: DataFrame, keys: Sequence[str], order: Sequence[Column], v
     within = Window.partitionBy(*parts).orderBy(*order)
     whole = (rows.withColumn("__pos", F.row_number().over(within)).groupBy(*parts)
              .agg(F.sort_array(F.collect_list(F.struct("__pos", "__value")))["__value"].alias("__values")))
-    before = (Window.partitionBy(*keys).orderBy(F.col("__span").desc_nulls_last())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    newer = whole.select(*[F.col(c).alias(f"__of_{c}") for c in parts],
-                         F.flatten(F.collect_list("__values").over(before)).alias("__newer"))
+    # Each stretch goes to the older ones it belongs to, so every older one is put together in a task of its own.
+    spans = whole.groupBy(*keys).agg(F.collect_list(F.struct("__span")).alias("__spans")).select(
+        "__spans", *[F.col(c).alias(f"__for_{c}") for c in keys])
+    own = F.col("__span")
+    older = F.filter("__spans", lambda s: own.isNotNull() & (s["__span"].isNull() | (s["__span"] < own)))
+    newer = (whole.join(spans, [F.col(c).eqNullSafe(F.col(f"__for_{c}")) for c in keys])
+             .select(*[F.col(c).alias(f"__of_{c}") for c in keys], F.explode(older).alias("__to"), "__span", "__values")
+             .groupBy(*[f"__of_{c}" for c in keys], F.col("__to.__span").alias("__of___span"))
+             .agg(F.flatten(F.sort_array(F.collect_list(F.struct("__span", "__values")), asc=False)["__values"]).alias("__newer")))
     near = F.collect_list("__value").over(within.rowsBetween(Window.unboundedPreceding, -1))
     same = [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in parts]
-    return (rows.withColumn("__near", near).join(newer, same)
-            .select(*df.columns, F.concat("__newer", "__near").alias(alias)))
+    return (rows.withColumn("__near", near).join(newer, same, "left")
+            .select(*df.columns, F.when(F.col("__newer").isNull(), F.col("__near"))
+                    .otherwise(F.concat("__newer", "__near")).alias(alias)))
 
 
 def attach_header(events: DataFrame, headers: DataFrame, key: str = "Id") -> DataFrame:
