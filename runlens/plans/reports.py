@@ -86,9 +86,10 @@ def event_log(init_log: DataFrame, exec_log: DataFrame) -> DataFrame:
     return joined.select(*HEADER_COLUMNS, "Name", "Event", "Details")
 
 
-def _newest_key(ties=EVENT_TIEBREAK):
+def newest_key(ties=EVENT_TIEBREAK, prefix: str = ""):
     """Ordering struct whose maximum is the newest report (same order as ``newest_first``)."""
-    return F.struct(*[F.col(f).alias(f"k{i}") for i, f in enumerate(["Event.StartDateTime", "Event.EndDateTime", *ties])])
+    return F.struct(*[F.col(f"{prefix}{f}").alias(f"k{i}")
+                      for i, f in enumerate(["Event.StartDateTime", "Event.EndDateTime", *ties])])
 
 
 def step_matrix(events: DataFrame, as_of, steps=MATRIX_STEPS, timeout_s: int = 600) -> DataFrame:
@@ -107,7 +108,7 @@ def step_matrix(events: DataFrame, as_of, steps=MATRIX_STEPS, timeout_s: int = 6
     """
     event = F.struct("Event.Status", "Event.StartDateTime").alias("Event")
     row = F.struct("Id", "Name", "Version", "StartDate", "EndDate", "CurrentDatetime", event)
-    newest = _newest_key(STATUS_TIEBREAK)
+    newest = newest_key(STATUS_TIEBREAK)
     per_step = (events.groupBy("Id", F.col("Event.Name").alias("__step"))
                 .agg(F.max_by(row, newest).alias("__r"),
                      F.max(F.struct(newest.alias("k"), F.col("Event.EndDateTime").alias("end"))).alias("__nk"),
@@ -144,7 +145,7 @@ def instance_status(events: DataFrame, as_of, terminal: str = "FINAL_EVENT", sta
     """
     # The run's newest report as a partial aggregation (reduced map-side, never one sorted task per run).
     row = F.struct(*[F.col(c) for c in events.columns])
-    newest = events.groupBy(F.col("Id").alias("__id")).agg(F.max_by(row, _newest_key()).alias("__r")).select("__r.*")
+    newest = events.groupBy(F.col("Id").alias("__id")).agg(F.max_by(row, newest_key()).alias("__r")).select("__r.*")
     inst_max = (events.groupBy("Name", "Version", "EndDate")
                 .agg(F.max("CurrentDatetime").alias("__inst_max"))
                 .select(F.col("Name").alias("__n"), F.col("Version").alias("__v"),
