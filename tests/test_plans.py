@@ -14,7 +14,7 @@ SIDE_EFFECT_JOBS = {"quarantine_landing_records", "append_log_batches", "ensure_
                     "upsert_run_overview", "stream_run_overview", "stream_instance_status", "stream_step_matrix",
                     "stream_ingest_landing", "failure_risk_model"}
 # The only queries allowed to run Python code in tasks.
-PYTHON_ALLOWED = {"run_overview", "approx_failure_heavy_hitters"}
+PYTHON_ALLOWED = {"run_overview", "audit_run_overview", "approx_failure_heavy_hitters"}  # the audit builds two overviews
 
 
 def _job_names():
