@@ -8,12 +8,12 @@ A rate is the number of times to use a document; 1.3 means once, and once more
 with probability 0.3.
 
 Everything runs as Spark column functions.  The driver sees only the chosen
-words of the classifier and one number per domain and step.
+words of the classifier and a few sums per domain and step.
 
 Defined results for odd input: a NULL text counts as empty and gets the
 domains' prior probabilities; labels that are NULL or have no document are
-ignored; repeated rows count as often as they came; an empty table gives an
-empty result.
+ignored; repeated rows count as often as they came; NULL ids are kept; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,15 +21,19 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.llm.rows import pack, unpack
 from runlens.session import shared_dir
 
 
 @dataclass(frozen=True)
 class DomainModel:
-    """A naive Bayes model over the presence of chosen words."""
+    """A logistic model over the presence of chosen words."""
 
     domains: list[str]
     bias: list[float]
@@ -48,7 +52,8 @@ def _features(text: Column) -> Column:
                     F.split(F.lower(text), "[^\\p{L}]+"))
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000, max_words: int = 300) -> DomainModel:
+def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000, max_words: int = 300,
+                penalty: float = 0.0003) -> DomainModel:
     """Fit the classifier on ``labelled`` (doc_id, domain).
 
     At most ``max_labelled`` labelled documents, chosen by a hash of their
@@ -75,9 +80,17 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000
     words = (rows.select("domain", F.explode("words").alias("word")).groupBy("word").agg(F.array(*counts).alias("n"))
              .where(F.col("word").startswith("#") | (overall.between(0.005, 0.2) & (F.greatest(*shares, F.lit(0.0)) > 3 * overall)))
              .orderBy(F.desc(gain), "word").limit(max_words).collect())
-    # Only present words count: an absent one mostly tells that a text is short.
-    weights = {word: [math.log((n + 0.5) / (sizes[d] + 1.0)) for n, d in zip(found, domains)] for word, found in words}
-    return DomainModel(domains, [math.log(sizes[d] / total) for d in domains], weights)
+    vocabulary = [r["word"] for r in words]
+    if len(domains) == 1 or not vocabulary:
+        return DomainModel(domains, [math.log(sizes[d] / total) for d in domains], {})
+    known = F.array(*map(F.lit, vocabulary))
+    places = F.transform(F.array_intersect("words", known), lambda w: F.array_position(known, w))
+    held = F.transform(F.sequence(F.lit(1), F.lit(len(vocabulary))), lambda i: F.array_contains(places, i.cast("long")).cast("double"))
+    label = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
+    fitted = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=200).fit(
+        rows.select(label.cast("double").alias("label"), array_to_vector(held).alias("features")))
+    by_word = fitted.coefficientMatrix.toArray().T.tolist()
+    return DomainModel(domains, fitted.interceptVector.toArray().tolist(), dict(zip(vocabulary, by_word)))
 
 
 def posteriors(text: Column, model: DomainModel) -> Column:
@@ -95,57 +108,76 @@ def posteriors(text: Column, model: DomainModel) -> Column:
         x, F.lit(0.0), lambda total, b: total + F.exp(b - a))))[0]
 
 
-def rate(chances: Column, steps: list[list[float]]) -> Column:
-    """A document's rate after the given gradient steps; depends on its probabilities only."""
-    if not steps:
+def rate(chances: Column, pull: list[float]) -> Column:
+    """A document's rate: one, less the pull of its domains, but never below zero."""
+    if not pull:
         return F.lit(1.0)
-    table = F.array(*(F.array(*map(F.lit, s)) for s in steps))
-    return F.aggregate(table, F.lit(1.0), lambda r, step: F.greatest(F.lit(0.0), r - F.aggregate(
-        F.zip_with(chances, step, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)))
+    return F.greatest(F.lit(0.0), 1 - sum((chances[i] * p for i, p in enumerate(pull)), F.lit(0.0)))
 
 
-def fit_rates(scored: DataFrame, domains: list[str], targets: dict[str, float], max_steps: int = 40,
-              tolerance: float = 1e-3) -> list[list[float]]:
-    """Projected gradient steps that bring the expected token shares to ``targets``.
+def fit_rates(scored: DataFrame, domains: list[str], targets: dict[str, float], stay: float = 1e-6) -> list[float]:
+    """The pull of each domain that brings the expected token shares to ``targets``.
 
-    ``scored`` has (n_tokens, chances).  The error of a domain is weighted by
-    the inverse of its share, which keeps a step of length one stable.  A step
-    is one scan with one sum per domain.  The steps end when one moves no
-    share by more than ``tolerance``; targets that no rates reach are met as
-    closely as least squares allow.
+    ``scored`` has (n_tokens, chances).  Minimised are the squared errors of
+    the shares, each relative to its target, plus ``stay`` times the mean
+    squared distance of the rates from one, which picks the mildest of all
+    rates that do equally well.  A projected gradient step from any rates
+    gives ``max(0, 1 - chances . pull)``, where the pull follows from the
+    errors alone, so the steps need no state per document.  Their direction
+    is scaled by how the domains overlap in the documents still used; this
+    ends after a few steps at the optimum, also where the targets are out of
+    reach.  Each trial is one scan with a fixed number of sums.
     """
-    def sums(steps: list[list[float]]) -> list[float]:
-        used = F.col("n_tokens") * rate(F.col("chances"), steps)
-        row = scored.agg(F.sum("n_tokens"), *(F.sum(used * F.col("chances")[k]) for k in range(len(domains)))).first()
-        return [float(x or 0) / max(float(row[0] or 0), 1.0) for x in row[1:]]
-
-    if not domains:
+    k = range(len(domains))
+    total = float(scored.agg(F.sum("n_tokens")).first()[0] or 0)
+    if not domains or not total:
         return []
-    wanted = [targets.get(d, 0.0) / sum(targets.values()) for d in domains]
-    steps: list[list[float]] = []
-    now = shares = sums(steps)
-    moved = 1.0
-    while len(steps) < max_steps and moved > tolerance and sum(shares):
-        steps.append([(a - b) / max(s, 1e-9) for a, b, s in zip(now, wanted, shares)])
-        before, now = now, sums(steps)
-        moved = max(abs(a - b) for a, b in zip(before, now))
-    return steps
+    # Documents with equal probabilities have equal rates.
+    groups = scored.where("n_tokens > 0").groupBy("chances").agg((F.sum("n_tokens") / total).alias("n")).checkpoint()
+    wanted = np.array([targets.get(d, 0.0) for d in domains]) / sum(targets.values())
+
+    def measure(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Expected shares, the domains' overlap in documents that are used, and the mean squared rate."""
+        c, n, r = F.col("chances"), F.col("n"), F.col("rate")
+        row = groups.withColumn("rate", rate(c, pull.tolist())).agg(
+            F.sum(n * r * r), *(F.sum(n * r * c[i]) for i in k),
+            *(F.sum(F.when(r > 0, n * c[i] * c[j]).otherwise(0.0)) for i in k for j in k)).first()
+        return np.array(row[1:len(k) + 1]), np.array(row[len(k) + 1:]).reshape(len(k), len(k)), row[0]
+
+    pull = np.zeros(len(k))
+    shares, overlap, square = measure(pull)
+    slack = stay * np.where(wanted > 0, wanted, shares) ** 2 + 1e-15
+    height = square / 2
+    while True:
+        slope = wanted - shares + slack * pull
+        step = np.linalg.solve(overlap + np.diag(slack), slope)
+        gain, length = slope @ step, 1.0
+        while gain * length > 1e-12 * (1 + abs(height)):
+            tried = pull - length * step
+            shares, overlap, square = measure(tried)
+            now = square / 2 + tried @ wanted + slack @ tried**2 / 2
+            if now <= height - length * gain / 10:
+                break
+            length /= 4
+        else:
+            return pull.tolist()
+        pull, height = tried, now
 
 
 def _tokens(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit("[^\\x20\\x09-\\x0D]+")).cast("long")
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> tuple[DataFrame, DomainModel, list]:
-    """Rates of all documents, with the model and the gradient steps behind them.
+def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> tuple[DataFrame, DomainModel, list[float]]:
+    """Rates of all documents, with the model and the domains' pull behind them.
 
     The table has (doc_id, n_tokens, chances, rate); tokens are words here.
     """
     model = fit_domains(docs, labelled)
     scored = docs.select("doc_id", _tokens(F.col("text")).alias("n_tokens"),
                          posteriors(F.col("text"), model).alias("chances")).checkpoint()
-    steps = fit_rates(scored, model.domains, targets)
-    return scored.withColumn("rate", rate(F.col("chances"), steps)), model, steps
+    pull = fit_rates(scored, model.domains, targets)
+    return scored.withColumn("rate", rate(F.col("chances"), pull)), model, pull
 
 
 def resample(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
@@ -154,8 +186,7 @@ def resample(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) ->
     The part of a rate beyond its whole number is decided by a hash of the
     id, so a run can be repeated.
     """
-    _, model, steps = mix(docs, labelled, targets)
+    _, model, pull = mix(docs, labelled, targets)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
-    copies = F.floor(rate(posteriors(F.col("text"), model), steps) + chance).cast("int")
-    return docs.select(*(F.col(f"`{c}`") for c in docs.columns),
-                       F.explode(F.array_repeat(F.lit(True), copies))).select(*docs.columns)
+    copies = F.floor(rate(posteriors(F.col("text"), model), pull) + chance).cast("int")
+    return unpack(docs.select(F.explode(F.array_repeat(pack(docs), copies)).alias("row")), docs)

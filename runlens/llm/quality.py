@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.llm.rows import pack, unpack
+
 SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
@@ -27,6 +29,11 @@ def _line_key(host: Column, line: Column) -> Column:
     return F.xxhash64(host, F.replace(F.lower(line), F.lit(" ")))
 
 
+def _content() -> Column:
+    """Tells documents apart that share an id or have none."""
+    return F.xxhash64("source", "text")
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Per document the counts that the base rules use.
 
@@ -35,14 +42,18 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     high bits hold its hash, the low bits its position, so that sorting the
     integers brings equal windows together without leaving the row.
     """
-    base = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return _statistics(docs).drop("content")
+
+
+def _statistics(docs: DataFrame) -> DataFrame:
+    base = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _content().alias("content"))
     words = F.filter(F.split("text", SPACES), lambda w: w != "")
-    split = base.select("doc_id", "text", words.alias("w"), _lines(F.col("text")).alias("lines"))
+    split = base.select("doc_id", "content", "text", words.alias("w"), _lines(F.col("text")).alias("lines"))
     windows = """if(size(w) < 3, array(),
         transform(sequence(0, size(w) - 3), i -> (xxhash64(w[i], w[i + 1], w[i + 2]) & ~mask) | i))"""
     sorted_windows = (
         split.withColumn("mask", F.expr("shiftleft(1L, length(bin(size(w)))) - 1"))
-        .select("doc_id",
+        .select("doc_id", "content",
                 F.length("text").alias("n_chars"),
                 F.size("w").cast("long").alias("n_words"),
                 F.aggregate("w", F.lit(0).cast("long"), lambda n, w: n + F.length(w)).alias("word_chars"),
@@ -81,19 +92,19 @@ def frequent_lines(docs: DataFrame, max_docs: int = 4, max_pct: int = 5) -> Data
 
 
 def repeated_lines(docs: DataFrame, max_docs: int = 4, max_pct: int = 5) -> DataFrame:
-    """Per document the frequent lines to remove: (doc_id, n_removed_chars, removed).
+    """Per document the frequent lines to remove: (doc_id, content, n_removed_chars, removed).
 
     The first document that holds a frequent line keeps it, so that a group
-    of copies or near copies leaves one whole text behind.
+    of copies or near copies leaves one whole text behind.  Documents without
+    an id never count as the first, and ``content`` tells them apart.
     """
-    lines = docs.where("doc_id is not null").select("doc_id", "source", F.xxhash64("text").alias("content"),
-                                                    F.posexplode(_lines(F.col("text"))).alias("at", "text"))
+    lines = docs.select("doc_id", "source", _content().alias("content"), F.posexplode(_lines(F.col("text"))).alias("at", "text"))
     held = lines.select("doc_id", "content", "at", _line_key(F.col("source"), F.col("text")).alias("line"),
                         F.length("text").alias("n_chars"))
     # Repeated rows hold the same lines at the same places, which count once.
-    found = (held.join(frequent_lines(docs, max_docs, max_pct), "line").where(F.col("doc_id") != F.col("first_doc"))
+    found = (held.join(frequent_lines(docs, max_docs, max_pct), "line").where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
              .select("doc_id", "content", "at", "line", "n_chars").distinct())
-    return found.groupBy("doc_id").agg(F.sum("n_chars").alias("n_removed_chars"), F.collect_set("line").alias("removed"))
+    return found.groupBy("doc_id", "content").agg(F.sum("n_chars").alias("n_removed_chars"), F.collect_set("line").alias("removed"))
 
 
 def judge(docs: DataFrame, max_docs: int = 4, min_words: int = 50, max_repeat_pct: int = 50,
@@ -105,28 +116,36 @@ def judge(docs: DataFrame, max_docs: int = 4, min_words: int = 50, max_repeat_pc
     ``max_lost_pct`` percent of its characters; ``kept`` is true for documents
     that pass the base rules and are not depleted.
     """
-    lost = repeated_lines(docs, max_docs, max_pct).select(F.col("doc_id").alias("id"), "n_removed_chars")
-    stats = text_statistics(docs)
-    joined = stats.join(lost, F.col("doc_id") == F.col("id"), "left").drop("id")
+    return _verdicts(docs, repeated_lines(docs, max_docs, max_pct), min_words, max_repeat_pct, max_lost_pct).drop("content", "removed")
+
+
+def _same() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("content_of_lines"))
+
+
+def _verdicts(docs: DataFrame, lines: DataFrame, min_words: int, max_repeat_pct: int, max_lost_pct: int) -> DataFrame:
+    lost = lines.select(F.col("doc_id").alias("id"), F.col("content").alias("content_of_lines"), "n_removed_chars", "removed")
+    joined = _statistics(docs).join(lost, _same(), "left")
     removed = F.coalesce("n_removed_chars", F.lit(0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     # One expression over both sides of the join: a filter on it can't repeat the text functions below the join.
     kept = F.when(failed, False).otherwise(100 * removed <= max_lost_pct * F.col("n_chars"))
-    return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return joined.select("doc_id", "content", "removed", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), kept.alias("kept"), removed.alias("n_removed_chars"))
 
 
-def clean(docs: DataFrame, max_docs: int = 4, max_pct: int = 5, **rules: int) -> DataFrame:
+def clean(docs: DataFrame, max_docs: int = 4, min_words: int = 50, max_repeat_pct: int = 50,
+          max_lost_pct: int = 80, max_pct: int = 5) -> DataFrame:
     """The kept documents, without their host's frequent lines; columns as in ``docs``."""
-    kept = judge(docs, max_docs, max_pct=max_pct, **rules).where("kept").select("doc_id").distinct()
-    lines = repeated_lines(docs, max_docs, max_pct).select("doc_id", "removed")
-    left = docs.join(kept, "doc_id", "left_semi").join(
-        lines.withColumnRenamed("doc_id", "id_of_lines").withColumnRenamed("removed", "lines_removed"),
-        F.col("doc_id") == F.col("id_of_lines"), "left")
+    lines = repeated_lines(docs, max_docs, max_pct)
+    kept = (_verdicts(docs, lines, min_words, max_repeat_pct, max_lost_pct).where("kept")
+            .select(F.col("doc_id").alias("id"), F.col("content").alias("content_of_lines"), "removed")
+            .dropDuplicates(["id", "content_of_lines"]))
+    rows = docs.select("doc_id", "source", "text", _content().alias("content"), pack(docs).alias("row"))
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~(
-        line.rlike("[^\\x20\\x09-\\x0D]") & F.array_contains("lines_removed", _line_key(F.col("source"), line)))), "\n")
-    text = F.when(F.col("lines_removed").isNull(), F.col("text")).otherwise(rest)
-    cleaned = left.withColumn("text", text)
+        line.rlike("[^\\x20\\x09-\\x0D]") & F.array_contains("removed", _line_key(F.col("source"), line)))), "\n")
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest)
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return unpack(rows.join(kept, _same()), docs, **changed)

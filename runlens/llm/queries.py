@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from runlens.llm import bpe, mixing, neighbours, pages, quality, scanned_bpe, simhash, substrings, suffixes, urls
 
-# Target shares of all tokens; good documents are used at least once as long as they hold less than theirs.
-DOMAIN_SHARES = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
+# Target shares of all tokens.  About 3 % of the documents without a sign of it are labelled toxic, so a smaller share
+# could only be reached by leaving out most of the good ones.
+DOMAIN_SHARES = {"good": 0.92, "poor": 0.04, "toxic": 0.04}
 
 # (verdict, host and path) of the sites to leave out, and of the parts of them to keep.
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.llm.components import connected_components
+from runlens.llm.rows import pack, unpack
 from runlens.session import shared_dir
 
 HALF = 32
@@ -134,6 +135,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 
 
 def keep_one(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with only the document of smallest id of each near-duplicate group."""
-    first = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with only the document of smallest id of each near-duplicate group.
+
+    A document without an id comes after all others and is told from its like
+    by a hash of its text.
+    """
+    kind = docs.schema["doc_id"].dataType
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit("0").cast(kind)).alias("id"),
+                   F.xxhash64("text").alias("content"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return unpack(docs.select(key.alias("key"), pack(docs).alias("row")).join(first, "key", "left_semi"), docs)

@@ -134,6 +134,32 @@ def test_rates_reach_the_targets(spark):
     assert min(r for i, r in rates.items() if i % 4) > 1 > max(r for i, r in rates.items() if i % 4 == 0) >= 0
 
 
+@pytest.mark.parametrize("wanted", [(0.7, 0.2, 0.1), (0.2, 0.2, 0.6), (0.96, 0.03, 0.01), (0.0, 0.5, 0.5)])
+def test_rates_are_the_least_squares_optimum(spark, wanted):
+    rng = np.random.default_rng(4)
+    chances = rng.dirichlet([2, 1, 0.5], 60) * 0.9 + 0.1 / 3  # no document is surely of one domain
+    tokens = rng.integers(0, 300, 60)
+    table = spark.createDataFrame([(int(n), c.tolist()) for n, c in zip(tokens, chances)], "n_tokens long, chances array<double>")
+    names = ["a", "b", "c"]
+    pull = mixing.fit_rates(table, names, dict(zip(names, wanted)))
+    rates = np.array([r[0] for r in table.select(mixing.rate(table["chances"], pull)).collect()])
+    parts = chances * (tokens / tokens.sum())[:, None]
+    scale = np.where(np.array(wanted) > 0, wanted, parts.sum(0))
+    # Brute force: very many plain steps from another start.
+    a, b, r = (parts / scale).T, np.array(wanted) / scale, np.zeros(60)
+    length = 1 / np.linalg.norm(a, 2) ** 2
+    for _ in range(100_000):
+        r = np.maximum(0, r - length * a.T @ (a @ r - b))
+    assert rates.min() >= 0 and np.sum((a @ rates - b) ** 2) <= 1.02 * np.sum((a @ r - b) ** 2) + 3e-6
+
+
+def test_resampling_keeps_all_columns(spark, docs):
+    odd = docs.withColumn("col", docs["lang"]).withColumn("a.b", docs["doc_id"]).withColumn("row", docs["text"])
+    labels = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(40)], "doc_id long, domain string")
+    found = mixing.resample(odd, labels, {"a": 0.5, "b": 0.5})
+    assert found.columns == odd.columns and found.where("`a.b` = doc_id and row <=> text").count() == found.count() > 20
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     vectors = np.random.default_rng(3).standard_normal((300, 16))
     table = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16)]
@@ -233,6 +259,23 @@ def test_mixing_without_documents_or_labels(spark, docs):
     assert {r["rate"] for r in mixing.mix(docs, labels.limit(0), {"a": 1.0})[0].collect()} == {1.0}
 
 
+def test_stages_keep_documents_without_an_id_and_odd_columns(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    menu = "\n".join(["x", "menu " * 3])
+    rows = [(None, a, "s"), (None, b, "s"), (1, b, "s"), (2, f"{a} c\n{menu}", "t"), (2, f"{b} d\n{menu}", "u"), (None, "short", "s")]
+    rows += [(10 + i, f"{' '.join(f'w{i}n{j}' for j in range(60))}\n{menu}", "t") for i in range(9)]
+    odd = spark.createDataFrame([(i, t, s, i, t, t) for i, t, s in rows],
+                                "doc_id long, text string, source string, `a.b` long, removed string, id_of_lines string")
+    cleaned = quality.clean(odd)
+    assert cleaned.columns == odd.columns and cleaned.where("`a.b` <=> doc_id").count() == len(rows) - 1
+    with_menu = {(r["doc_id"], r["source"]) for r in cleaned.where("text like '%menu%'").collect()}
+    assert with_menu == {(2, "t"), (2, "u")}
+    left = simhash.keep_one(odd)
+    assert left.columns == odd.columns
+    kept = [(r["doc_id"], r["text"]) for r in left.collect()]
+    assert (1, b) in kept and (None, b) not in kept and (None, "short") in kept
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for result in (quality.clean(none), simhash.keep_one(none), substrings.clean(none), bpe.encode(none),
