@@ -9,12 +9,14 @@ ingestion, streaming) work below the shared folder named by
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.functions import columns as C
-from runlens.plans import audit, checks, dictionary, feeds, fetches, intake, models, monitoring, publish, release, replay, reports
+from runlens.plans import audit, checks, dictionary, feeds, fetches, incidents, intake, models, monitoring, publish, release, replay, reports
 from runlens.session import DEFAULT_AS_OF, new_work_dir, path_exists, use_utc
 from runlens.sources import landing, logs
 from runlens.sources import tables as TB
@@ -185,6 +187,12 @@ def co_failing_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.co_failing_feeds(monitoring.both_logs(init, execs))
 
 
+def failure_incidents(spark: SparkSession, data_dir: str, gap=dt.timedelta(minutes=5)) -> DataFrame:
+    """Failures that belong together, so that each incident gets one ticket."""
+    init, execs = _logs(spark, data_dir)
+    return incidents.failure_incidents(monitoring.both_logs(init, execs), gap)
+
+
 def schedule_gaps(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, factor: float = 5.0) -> DataFrame:
     """Times in which a feed was not started for far longer than usual."""
     use_utc(spark)

@@ -428,17 +428,17 @@ def step_transition_counts(exec_log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def _last_nonblank_line(text):
+def last_nonblank_line(text):
     strip = r"^[\s\x{1C}-\x{1F}\x{85}\p{Z}]+|[\s\x{1C}-\x{1F}\x{85}\p{Z}]+$"
     lines = F.transform(F.split(text, "\n"), lambda ln: F.regexp_replace(ln, strip, ""))
     kept = F.filter(lines, lambda ln: ln != "")
-    return F.element_at(kept, -1)
+    return F.try_element_at(kept, F.lit(-1))
 
 
 def traceback_signatures(reports: DataFrame) -> DataFrame:
     """Failures grouped by the last non-blank traceback line, across feeds."""
     failures = (reports.where((F.col("Event.Status") == "fail") & (F.col("Event.Traceback") != ""))
-                .withColumn("signature", _last_nonblank_line(F.col("Event.Traceback")))
+                .withColumn("signature", last_nonblank_line(F.col("Event.Traceback")))
                 .where(F.col("signature").isNotNull()))
     return failures.groupBy("signature").agg(
         F.count(F.lit(1)).alias("failures"), F.countDistinct("Id").alias("runs"),
