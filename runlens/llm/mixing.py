@@ -87,8 +87,9 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000
     places = F.transform(F.array_intersect("words", known), lambda w: F.array_position(known, w))
     held = F.transform(F.sequence(F.lit(1), F.lit(len(vocabulary))), lambda i: F.array_contains(places, i.cast("long")).cast("double"))
     label = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
+    # At most ``max_labelled`` short rows: few tasks keep the many passes over them quick.
     fitted = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=200).fit(
-        rows.select(label.cast("double").alias("label"), array_to_vector(held).alias("features")))
+        rows.select(label.cast("double").alias("label"), array_to_vector(held).alias("features")).coalesce(4))
     by_word = fitted.coefficientMatrix.toArray().T.tolist()
     return DomainModel(domains, fitted.interceptVector.toArray().tolist(), dict(zip(vocabulary, by_word)))
 
