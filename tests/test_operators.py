@@ -181,3 +181,18 @@ def test_exclusive_ranges_across_partitions_match_lead(spark):
     small = df.select("lo", "hi", F.collect_list("lo").over(Window.orderBy("lo", "hi").rowsBetween(1, 1)).alias("n"))
     assert sorted((r["lo"], r["hi"], tuple(r["n"])) for r in big.collect()) == \
         sorted((r["lo"], r["hi"], tuple(r["n"])) for r in small.collect())
+
+
+def test_arrays_of_newer_rows_are_not_shuffled(spark, monkeypatch):
+    """A key of n rows has n * n / 2 array entries; what moves between tasks stays in line with n."""
+    monkeypatch.setattr(R, "STRETCH_ROWS", 300, raising=False)
+    df = spark.range(3000).select(F.lit("hot").alias("k"), "id", F.xxhash64("id").alias("v"))
+
+    def moved():
+        return spark.sparkContext._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = moved()
+    newer = R.collect_newer(df, ["k"], [F.col("id").desc()], F.col("v"), "newer", F.floor(F.col("id") / 1500))
+    entries = newer.agg(F.sum(F.size("newer")), F.max(F.xxhash64("newer"))).first()[0]
+    assert entries == 3000 * 2999 // 2
+    assert moved() - before < 8 * entries / 10
