@@ -196,3 +196,12 @@ def test_arrays_of_newer_rows_are_not_shuffled(spark, monkeypatch):
     entries = newer.agg(F.sum(F.size("newer")), F.max(F.xxhash64("newer"))).first()[0]
     assert entries == 3000 * 2999 // 2
     assert moved() - before < 8 * entries / 10
+
+
+def test_digests_of_newer_rows_differ_where_the_arrays_do(spark):
+    order = [F.col("t").desc()]
+    rows = [("a", 4, []), ("a", 3, [1]), ("a", 2, []), ("b", 4, [1]), ("b", 3, []), ("b", 2, []), ("c", 4, []), ("c", 3, [1]), ("c", 2, [])]
+    df = spark.createDataFrame(rows, "k string, t int, v array<int>")
+    arrays = {(r["k"], r["t"]): tuple(map(tuple, r["n"])) for r in R.collect_newer(df, ["k"], order, F.col("v"), "n", F.col("t")).collect()}
+    digests = {(r["k"], r["t"]): r["n"] for r in R.digest_newer(df, ["k"], order, F.col("v"), "n").collect()}
+    assert all((arrays[x] == arrays[y]) == (digests[x] == digests[y]) for x in arrays for y in arrays)
