@@ -260,3 +260,12 @@ def test_feed_without_active_runs_has_peak_zero(spark):
                                        "LatestEvent struct<StartDateTime: timestamp_ntz, EndDateTime: timestamp_ntz>")
     got = sorted(map(tuple, fetches.concurrent_run_peaks(runs).collect()))
     assert got == [("a", 2, start + dt.timedelta(seconds=30)), ("b", 0, None)]
+
+
+def test_the_store_for_merges_leaves_histories_to_its_readers(spark, sf0001, tmp_path):
+    init, execs = logs.read_init_log(spark, sf0001), logs.read_exec_log(spark, sf0001)
+    overview = reports.run_overview(init, execs, AS_OF)
+    publish.store_overview(overview, str(tmp_path / "overview"))
+    assert "MoreRecentSuccessfulFetchDates" not in spark.read.parquet(str(tmp_path / "overview")).columns
+    read = publish.read_overview(spark, str(tmp_path / "overview")).drop("part")
+    assert read.exceptAll(overview).count() == 0 and overview.exceptAll(read).count() == 0
