@@ -22,3 +22,8 @@ def _compact(folder: str) -> bool:
 def test_scheduled_build(spark, sf0001):
     jobs.build_status_reports(spark, sf0001)
     assert _compact(TB.table_location(spark, "run_overview"))
+
+
+def test_gated_publish(spark, sf0001):
+    jobs.gated_publish_run_overview(spark, sf0001)
+    assert _compact(TB.table_location(spark, "run_overview"))
