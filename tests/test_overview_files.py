@@ -32,3 +32,8 @@ def test_gated_publish(spark, sf0001):
 def test_streamed_overview(spark, sf0001):
     files = jobs.stream_run_overview(spark, sf0001).inputFiles()
     assert _compact(str(Path(files[0].removeprefix("file:")).parent))
+
+
+def test_daily_intake(spark, sf0001):
+    jobs.daily_log_intake(spark, sf0001)
+    assert _compact(TB.table_location(spark, "run_overview"))
