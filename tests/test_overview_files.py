@@ -37,3 +37,8 @@ def test_streamed_overview(spark, sf0001):
 def test_daily_intake(spark, sf0001):
     jobs.daily_log_intake(spark, sf0001)
     assert _compact(TB.table_location(spark, "run_overview"))
+
+
+def test_released_overview(spark, sf0001):
+    jobs.promote_reports(spark, sf0001, dev="files_dev", prod="files_prod")
+    assert _compact(TB.table_location(spark, "files_prod.run_overview"))
