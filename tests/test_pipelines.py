@@ -269,3 +269,9 @@ def test_the_store_for_merges_leaves_histories_to_its_readers(spark, sf0001, tmp
     assert "MoreRecentSuccessfulFetchDates" not in spark.read.parquet(str(tmp_path / "overview")).columns
     read = publish.read_overview(spark, str(tmp_path / "overview")).drop("part")
     assert read.exceptAll(overview).count() == 0 and overview.exceptAll(read).count() == 0
+
+
+def test_a_micro_batch_is_moved_once(spark, sf0001):
+    for kind, log in (("init", logs.read_init_log(spark, sf0001)), ("exec", logs.read_exec_log(spark, sf0001))):
+        plan = SR.reduce_log(log, kind)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
