@@ -275,3 +275,14 @@ def test_a_micro_batch_is_moved_once(spark, sf0001):
     for kind, log in (("init", logs.read_init_log(spark, sf0001)), ("exec", logs.read_exec_log(spark, sf0001))):
         plan = SR.reduce_log(log, kind)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_stream_summaries_keep_long_texts_of_newest_reports_only(spark):
+    """Made-up reports of one step: the one that starts last ends first."""
+    def report(start, end):
+        times = [dt.datetime(2026, 8, 1, hour) for hour in (start, end)]
+        return ("run", "feed", times[0], None, ("STEP", "told", *times, "fail", f"trace {start}"), "{}"), None
+
+    log = spark.createDataFrame([report(1, 9), report(2, 8), report(3, 4)], schemas.EXEC_LOG)
+    kept = {r["StartDateTime"].hour: r["Traceback"] for r in SR.reduce_log(log, "exec").select("StructField.Event.*").collect()}
+    assert kept == {3: "trace 3", 1: None}
