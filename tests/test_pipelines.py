@@ -286,3 +286,16 @@ def test_stream_summaries_keep_long_texts_of_newest_reports_only(spark):
     log = spark.createDataFrame([report(1, 9), report(2, 8), report(3, 4)], schemas.EXEC_LOG)
     kept = {r["StartDateTime"].hour: r["Traceback"] for r in SR.reduce_log(log, "exec").select("StructField.Event.*").collect()}
     assert kept == {3: "trace 3", 1: None}
+
+
+def test_stream_summaries_keep_of_other_reports_only_what_they_decide(spark):
+    """Made-up init reports of one step: the first one written ends last."""
+    def report(hour, end):
+        times = [dt.datetime(2026, 8, 1, h) for h in (hour, end)]
+        return ("run", "feed", f"v{hour}", times[0].date(), None, times[0], ("STEP", "told", *times, "fail", None), "{}"), times[1]
+
+    log = spark.createDataFrame([report(1, 9), report(2, 8), report(3, 4)], schemas.INIT_LOG)
+    kept = SR.reduce_log(log, "init").select("StructField.*", "timestamp")
+    got = {(r["Version"], r["Event"]["EndDateTime"] and r["Event"]["EndDateTime"].hour, r["Event"]["Status"], r["timestamp"] is None)
+           for r in kept.collect()}
+    assert got == {("v3", 4, "fail", False), (None, 9, None, True), ("v1", None, None, True)}
