@@ -4,9 +4,8 @@ A string of ``window`` bytes has one anchor: of its 20-byte pieces the one with
 the smallest hash, the leftmost if several tie.  Equal strings have equal
 anchors in equal places, so only strings around anchors that occur twice in
 the corpus are gathered, each different one once a shard.  Their suffixes are
-merge-sorted; two suffixes are compared through prefix hashes, with a binary
-search for the length that they have in common.  Neighbours in the sorted order
-that share a whole window are verified byte by byte.
+sorted by the bytes of a window, eight at a time, so that equal windows become
+neighbours.
 
 Defined results for odd input: a NULL text counts as empty; documents with a
 NULL id come after all others; rows of equal id don't count against each
@@ -122,71 +121,35 @@ def anchors(strings: np.ndarray) -> np.ndarray:
 
 
 class Suffixes:
-    """Suffixes of one text, compared through prefix hashes up to ``length`` bytes."""
+    """Suffixes of one text, compared by their first ``length`` bytes."""
 
     def __init__(self, text: np.ndarray, length: int):
-        self.text, self.length = text, length
-        powers = np.full(len(text) + 1, BASE, np.uint64)
-        powers[0] = 1
-        self.powers = np.multiply.accumulate(powers)
-        self.sums = np.r_[np.uint64(0), np.cumsum(LETTERS[text] * self.powers[:-1], dtype=np.uint64)]
-
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """How many first bytes two suffixes share, found by binary search."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.length)
-        front, back = np.minimum(a, b), np.maximum(a, b)
-        shift = self.powers[back - front]
-        for _ in range(self.length.bit_length()):
-            middle = (low + high + 1) // 2
-            same = ((self.sums[front + middle] - self.sums[front]) * shift
-                    == self.sums[back + middle] - self.sums[back])
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        return low
-
-    def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether suffix a sorts before suffix b."""
-        n = self.common(a, b)
-        end = len(self.text) - 1
-        return (n < self.length) & (self.text[np.minimum(a + n, end)] < self.text[np.minimum(b + n, end)])
-
-    def sort(self, places: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        """Merge sort of the suffixes within groups; returns an order in which groups stay together.
-
-        All runs of one length are merged at once: a suffix moves behind
-        those of the neighbouring run that sort before it.
+        self.length = length
+        self.eights = np.lib.stride_tricks.sliding_window_view(np.r_[text, np.zeros(8, np.uint8)], 8)
+
+    def words(self, places: np.ndarray, at: int) -> np.ndarray:
+        """Up to eight bytes of each suffix from byte ``at`` on, as numbers that sort like the bytes."""
+        found = self.eights[places + at].view(">u8").ravel().astype(np.uint64)
+        return found >> np.uint64(8 * max(0, at + 8 - self.length))
+
+    def sort(self, places: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sort the suffixes within groups; returns their order, and where one differs from the one before it.
+
+        Eight bytes are sorted at a time, and only suffixes that are equal so
+        far go on, so the time hardly depends on the size of a group.
         """
         order = np.argsort(groups, kind="stable")
-        groups = groups[order]
-        first = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]][:len(groups)])
-        size = np.diff(np.r_[first, len(groups)])
-        begin, size = np.repeat(first, size), np.repeat(size, size)
-        run = 1
-        while (some := np.flatnonzero(size > run)).size:
-            inner = some - begin[some]
-            right = inner // run % 2 == 1
-            other = np.where(right, inner // run - 1, inner // run + 1) * run
-            low = np.minimum(other, size[some])
-            start, high = low.copy(), np.minimum(other + run, size[some])
-            mine = places[order[some]]
-            while (open_ := np.flatnonzero(low < high)).size:
-                middle = (low[open_] + high[open_]) // 2
-                theirs = places[order[begin[some[open_]] + middle]]
-                # Equal suffixes keep their order: those of the left run come first.
-                ahead = np.where(right[open_], ~self.before(mine[open_], theirs), self.before(theirs, mine[open_]))
-                low[open_] = np.where(ahead, middle + 1, low[open_])
-                high[open_] = np.where(ahead, high[open_], middle)
-            target = begin[some] + inner // (2 * run) * 2 * run + inner % run + (low - start)
-            merged = order.copy()
-            merged[target] = order[some]
-            order, run = merged, 2 * run
-        return order
-
-    def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether whole windows are equal, by their bytes."""
-        same = np.ones(len(a), bool)
-        for i in range(self.length):
-            same &= self.text[a + i] == self.text[b + i]
-        return same
+        new = np.r_[True, np.diff(groups[order]) != 0]
+        for at in range(0, self.length, 8):
+            tied = np.flatnonzero(~(new & np.r_[new[1:], True]))
+            if not len(tied):
+                break
+            run, some = np.cumsum(new)[tied], order[tied]
+            words = self.words(places[some], at)
+            sort = np.lexsort((words, run))
+            order[tied], words = some[sort], words[sort]
+            new[tied[1:]] |= words[1:] != words[:-1]
+        return order, new
 
 
 def first_owners(strings: np.ndarray, ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,13 +169,7 @@ def first_owners(strings: np.ndarray, ids: np.ndarray, window: int) -> tuple[np.
     if len(row):
         suffixes = Suffixes(table.ravel(), window)
         places, groups = row * width + offset, group[row] * window + lead[row] - offset
-        order = suffixes.sort(places, groups)
-        a, b = places[order[:-1]], places[order[1:]]
-        near = np.flatnonzero(groups[order[:-1]] == groups[order[1:]])
-        near = near[suffixes.common(a[near], b[near]) == window]
-        near = near[suffixes.equal(a[near], b[near])]
-        new = np.ones(len(order), bool)
-        new[near + 1] = False
+        order, new = suffixes.sort(places, groups)
         least = np.minimum.reduceat(owner[row[order]], np.flatnonzero(new))[np.cumsum(new) - 1]
         earlier = order[least < owner[row[order]]]
         np.bitwise_or.at(held, row[earlier], np.uint64(1) << offset[earlier].astype(np.uint64))

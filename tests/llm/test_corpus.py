@@ -112,6 +112,24 @@ def test_byte_strings(docs, rows):
         assert bytes(got[i]["kept"]) == bytes(b for b, g in zip(raw, gone) if not g)
 
 
+def test_suffixes_of_one_large_group_are_sorted_in_few_passes():
+    text = np.random.default_rng(3).integers(97, 99, 5000).astype(np.uint8)
+    text[2000:3000] = text[:1000]
+    read = []
+
+    class Counted(suffixes.Suffixes):
+        def words(self, places, at):
+            read.append(len(places))
+            return super().words(places, at)
+
+    places = np.arange(len(text) - 49)
+    order, new = Counted(text, 50).sort(places, np.zeros(len(places), np.int64))
+    windows = [text[i:i + 50].tobytes() for i in places[order]]
+    assert windows == sorted(windows)
+    assert new.tolist() == [True, *(a != b for a, b in zip(windows, windows[1:]))] and not new.all()
+    assert sum(read) <= 7 * len(places)
+
+
 def test_tokens_equal_the_library_and_decode_back(docs, rows):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoded = bpe.encode(docs)
