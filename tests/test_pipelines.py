@@ -271,6 +271,12 @@ def test_the_store_for_merges_leaves_histories_to_its_readers(spark, sf0001, tmp
     assert read.exceptAll(overview).count() == 0 and overview.exceptAll(read).count() == 0
 
 
+def test_rows_with_histories_pass_no_python_function(spark, sf0001):
+    """Spark would keep each of these long rows on disk until the function has answered."""
+    overview = reports.run_overview(logs.read_init_log(spark, sf0001), logs.read_exec_log(spark, sf0001), AS_OF)
+    assert "EvalPython" not in overview._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_micro_batch_is_moved_once(spark, sf0001):
     for kind, log in (("init", logs.read_init_log(spark, sf0001)), ("exec", logs.read_exec_log(spark, sf0001))):
         plan = SR.reduce_log(log, kind)._jdf.queryExecution().executedPlan().toString()
